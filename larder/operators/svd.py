@@ -1,0 +1,232 @@
+"""Truncated singular value decomposition of a sparse matrix whose two sides are both too long for one machine.
+
+The method is block Krylov iteration (Musco and Musco, "Randomized Block Krylov Methods for Stronger and Faster
+Approximate Singular Value Decomposition", 2015). The matrix is cut into a grid of tiles by row and by column,
+so a full row or column is spread over many tasks. Tall thin matrices are tables of `key` and `vector`, and a
+vector travels only to the tiles that hold its key. All that is ever collected is a triangular factor whose
+size depends on the rank alone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from math import ceil, sqrt
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from larder.operators.joins import lookup
+from larder.sources.scratch import materialize
+
+TILE_ENTRIES = 200_000
+
+# The iteration ends when every component's residual is within this share of its squared singular value,
+# which leaves singular values good to well under one percent.
+TOLERANCE = 0.08
+_MIN_STEPS, _MAX_STEPS = 3, 12
+
+# Directions that are iterated beyond the rank asked for; they speed up convergence.
+_SPARE_DIRECTIONS = 40
+
+# At most this many triangular factors are merged in one place.
+_MERGE_WIDTH = 16
+
+
+@dataclass(frozen=True)
+class Decomposition:
+    """`columns` holds the right singular vectors V and `rows` holds A V, both as `key` and `factors`."""
+
+    rows: DataFrame
+    columns: DataFrame
+    singular_values: list[float]
+
+
+def _unpack(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    vectors = pa.chunked_array(vectors).combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    offsets = np.frombuffer(vectors.buffers()[1], np.int32, len(vectors) + 1, 4 * vectors.offset)
+    return np.frombuffer(vectors.buffers()[2][offsets[0] : offsets[-1]], np.float64).reshape(len(vectors), -1)
+
+
+def _pack(matrix: np.ndarray) -> pa.Array:
+    """Each row as raw doubles, which Spark moves far faster than an array of numbers."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (8 * matrix.shape[1])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(matrix))]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def _weighted_sums(targets: np.ndarray, sources: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Row t is the sum of `weights[i] * vectors[sources[i]]` over all i with `targets[i] == t`."""
+    by_target = np.argsort(targets, kind="stable")
+    repeat = np.arange(len(targets)) - np.searchsorted(targets[by_target], targets[by_target])
+    sums = np.zeros((targets.max() + 1, vectors.shape[1]))
+    # A layer names each target at most once, so it can be added in one vectorised step.
+    for layer in np.split(by_target[np.argsort(repeat, kind="stable")], np.cumsum(np.bincount(repeat))[:-1]):
+        sums[targets[layer]] += weights[layer, None] * vectors[sources[layer]]
+    return sums
+
+
+def _multiply_tile(entries: pa.Table, vectors: pa.Table) -> pa.Table:
+    targets = entries["target"].combine_chunks().dictionary_encode()
+    sources = pc.index_in(entries["source"], vectors["key"].combine_chunks()).to_numpy()
+    sums = _weighted_sums(targets.indices.to_numpy(), sources, entries["value"].to_numpy(), _unpack(vectors["vector"]))
+    return pa.table({"key": targets.dictionary, "tile": pa.repeat(entries["tile"][0], len(sums)), "vector": _pack(sums)})
+
+
+def _add_parts(parts: pa.Table) -> pa.Table:
+    keys = parts["key"].combine_chunks().dictionary_encode()
+    targets = keys.indices.to_numpy()
+    sums = _weighted_sums(targets, np.arange(len(parts)), np.ones(len(parts)), _unpack(parts["vector"]))
+    offsets = np.cumsum(np.bincount(targets + 1), dtype=np.int32)
+    tiles = pa.ListArray.from_arrays(offsets, parts["tile"].to_numpy()[np.argsort(targets)])
+    return pa.table({"key": keys.dictionary, "tiles": tiles, "vector": _pack(sums)})
+
+
+@dataclass(frozen=True)
+class _TiledMatrix:
+    entries: DataFrame
+    tasks: int
+
+    @classmethod
+    def of(cls, entries: DataFrame, size: int, tile_entries: int) -> _TiledMatrix:
+        cores = entries.sparkSession.sparkContext.defaultParallelism
+        tasks = max(ceil(size / tile_entries), min(cores, ceil(10 * size / tile_entries)))
+        down = int(sqrt(tasks))
+        across = ceil(tasks / down)
+        tiled = entries.withColumn("tile", F.pmod(F.xxhash64("row"), down) * across + F.pmod(F.xxhash64("column"), across))
+        if size > 2 * tile_entries:
+            # Tiles that a full row or column swells are split again; any split of the entries gives the same sums.
+            pieces = tiled.groupBy("tile").agg(F.ceil(F.count("*") / (2 * tile_entries)).alias("pieces"))
+            piece = F.pmod(F.xxhash64("row", "column"), "pieces")
+            tiled = lookup(tiled, pieces, "tile").withColumn("tile", F.col("tile") + piece * (down * across + 1))
+            tiled = materialize(tiled.drop("pieces"))
+        return cls(tiled, down * across)
+
+    def times(self, vectors: DataFrame, source: str, target: str) -> DataFrame:
+        """Multiply vectors keyed by one side of the matrix, giving vectors keyed by the other."""
+        entries = self.entries.select(F.col(source).alias("source"), F.col(target).alias("target"), "value", F.col("tile").alias("tile"))
+        sent = vectors.select("key", "vector", F.explode("tiles").alias("tile"))
+        parts = self._by(entries, "tile").cogroup(self._by(sent, "tile")).applyInArrow(
+            _multiply_tile, "key string, tile bigint, vector binary"
+        )
+        panels = self._by(parts.withColumn("panel", F.pmod(F.hash("key"), self.tasks)), "panel")
+        return panels.applyInArrow(_add_parts, "key string, tiles array<bigint>, vector binary")
+
+    def _by(self, rows: DataFrame, group: str):
+        placed = rows.withColumn("task", F.pmod(group, self.tasks).cast("int"))
+        return placed.repartitionById(self.tasks, "task").groupBy("task", group)
+
+
+def _random_start(matrix: _TiledMatrix, width: int) -> DataFrame:
+    """A vector per column that depends only on its key, scaled up for the heavy columns that matter most."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        multipliers = np.random.default_rng(0).integers(2**63, size=(2, width), dtype=np.uint64) * 2 + 1
+        for batch in batches:
+            mixed = batch["seed"].to_numpy().view(np.uint64)[:, None] * multipliers[0]
+            noise = ((mixed ^ (mixed >> 32)) * multipliers[1]).view(np.int64) / 2**63
+            yield batch.select(["key", "tiles"]).append_column("vector", _pack(noise * batch["energy"].to_numpy()[:, None]))
+
+    columns = matrix.entries.groupBy(F.col("column").alias("key")).agg(
+        F.collect_set("tile").alias("tiles"), (1 + F.sum(F.col("value") ** 2)).alias("energy")
+    )
+    seeded = columns.withColumn("seed", F.xxhash64("key")).repartition(matrix.tasks, "seed")
+    return seeded.mapInArrow(draw, "key string, tiles array<bigint>, vector binary")
+
+
+def _triangle_of(blocks: Iterable[np.ndarray], width: int) -> np.ndarray:
+    triangle = np.empty((0, width))
+    for block in blocks:
+        triangle = np.linalg.qr(np.vstack([triangle, block.reshape(-1, width)]), mode="r")
+    return triangle
+
+
+def _triangle(tall: DataFrame, width: int) -> np.ndarray:
+    """R of the tall matrix's QR decomposition: a small matrix whose columns have the same inner products."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        triangle = _triangle_of((_unpack(batch["vector"]) for batch in batches), width)
+        yield pa.record_batch({"triangle": [triangle.tobytes()]})
+
+    def merged(parts: pa.Table) -> pa.Table:
+        return pa.table({"triangle": [_triangle_of(map(np.frombuffer, parts["triangle"].to_pylist()), width).tobytes()]})
+
+    vectors = tall.select("vector")
+    parts, count = vectors.mapInArrow(of_task, "triangle binary"), vectors.rdd.getNumPartitions()
+    while count > _MERGE_WIDTH:
+        count = ceil(count / _MERGE_WIDTH)
+        parts = parts.withColumn("group", F.pmod(F.hash("triangle"), count)).groupBy("group").applyInArrow(merged, "triangle binary")
+    return _triangle_of([np.frombuffer(b"".join(row.triangle for row in parts.collect()))], width)
+
+
+def _combine(tall: DataFrame, coefficients: np.ndarray) -> DataFrame:
+    """The tall matrix times a small one."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["key", "tiles"]).append_column("vector", _pack(_unpack(batch["vector"]) @ coefficients))
+
+    return tall.mapInArrow(multiply, tall.schema)
+
+
+def _as_factors(tall: DataFrame) -> DataFrame:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = _unpack(batch["vector"])
+            offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+            yield pa.record_batch({"key": batch["key"], "factors": pa.ListArray.from_arrays(offsets, matrix.ravel())})
+
+    return tall.select("key", "vector").mapInArrow(convert, "key string, factors array<double>")
+
+
+def _new_directions(triangle: np.ndarray, basis: np.ndarray, newest: int) -> np.ndarray:
+    """Coefficients of an orthonormal basis for what the `newest` columns add to `basis`."""
+    coefficients = np.eye(triangle.shape[1])[:, -newest:]
+    known = triangle @ basis
+    for _ in range(2):
+        coefficients = coefficients - basis @ (known.T @ (triangle @ coefficients))
+    _, sizes, turn = np.linalg.svd(triangle @ coefficients, full_matrices=False)
+    real = sizes > (1e-10 * np.linalg.norm(triangle[:, -newest:]) if basis.size else 0)
+    return coefficients @ turn[real].T / sizes[real]
+
+
+def truncated_svd(entries: DataFrame, rank: int, tile_entries: int = TILE_ENTRIES) -> Decomposition:
+    """The strongest `rank` components, or as many as exist, of distinct `row`, `column` and `value` entries."""
+    entries = materialize(entries)
+    size, height, width = entries.agg(F.count("*"), F.count_distinct("row"), F.count_distinct("column")).first()
+    rank = min(rank, height, width)
+    if not rank:
+        nothing = entries.select(F.col("row").alias("key"), F.array().cast("array<double>").alias("factors"))
+        return Decomposition(nothing, nothing, [])
+
+    # `blocks` holds the start and, after it, A'A times each basis vector. `basis` gives these vectors as
+    # combinations of its columns, so that all orthogonalisation happens on the small triangle.
+    matrix = _TiledMatrix.of(entries, size, tile_entries)
+    start_width = rank + _SPARE_DIRECTIONS
+    blocks = materialize(_random_start(matrix, start_width))
+    basis = np.empty((start_width, 0))
+    directions = _new_directions(_triangle(blocks, start_width), basis, start_width)
+    for step in range(1, _MAX_STEPS + 1):
+        image = matrix.times(matrix.times(_combine(blocks, directions), "column", "row"), "row", "column")
+        joined = image.select("key", F.col("vector").alias("image")).join(blocks.hint("shuffle_hash"), "key")
+        blocks = materialize(joined.select("key", "tiles", F.concat("vector", "image").alias("vector")))
+        added = directions.shape[1]
+        basis = np.pad(np.hstack([basis, directions]), ((0, added), (0, 0)))
+        triangle = _triangle(blocks, len(basis))
+
+        vectors, images = triangle @ basis, triangle[:, start_width:]
+        squares, mixes = np.linalg.eigh((vectors.T @ images + images.T @ vectors) / 2)
+        squares, mixes = squares[::-1][:rank].clip(min=0), mixes[:, ::-1][:, :rank]
+        residuals = np.linalg.norm(images @ mixes - vectors @ mixes * squares, axis=0)
+        if step >= _MIN_STEPS and np.all(residuals <= TOLERANCE * squares + 1e-12 * squares[0]):
+            break
+        directions = _new_directions(triangle, basis, added)
+        if not directions.size:
+            break
+
+    columns = _combine(blocks, basis @ mixes)
+    rows = matrix.times(columns, "column", "row")
+    return Decomposition(_as_factors(rows), _as_factors(columns), np.sqrt(squares).tolist())
