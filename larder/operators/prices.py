@@ -13,6 +13,7 @@ from larder.functions.numbers import or_zero
 from larder.operators.dead_stock import live, rate, rate_catalog, with_base_thresholds, with_flag
 from larder.operators.joins import lookup, stack
 from larder.operators.ranking import best_first, top_rows
+from larder.operators.sales import COUNTERS
 from larder.sources.schemas import MONEY, PERCENT
 from larder.sources.scratch import materialize
 
@@ -33,6 +34,16 @@ HIGH_URGENCY, ATTENTION_URGENCY = 0.5, 0.4
 
 # Consecutive markdown days that are chained in one plan before the result is written down.
 _DAYS_PER_PLAN = 7
+_MARKDOWN_INPUTS = (
+    "product_id",
+    "category",
+    "expiry_date",
+    "shelf_life_days",
+    "price_mrp",
+    "current_discount_percent",
+    "inventory_quantity",
+    "base_threshold",
+)
 
 
 def with_prices(rated: DataFrame) -> DataFrame:
@@ -140,7 +151,7 @@ def markdown_days(products: DataFrame, purchases: DataFrame, first_day: date, da
         raise ValueError(f"days must be at least 1, not {days}")
     in_reach = F.col("expiry_date") <= F.lit(first_day + timedelta(days + thresholds.MAX_DAYS))
     state = with_base_thresholds(products, purchases).where(is_live(first_day) & in_reach)
-    carried, changes = state.columns, []
+    carried, changes = [*_MARKDOWN_INPUTS, *COUNTERS], []
     for start in range(0, days, _DAYS_PER_PLAN):
         steps = []
         for offset in range(start, min(days, start + _DAYS_PER_PLAN)):

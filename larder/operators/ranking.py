@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import rank_score
@@ -21,6 +21,15 @@ def best_first(score: str, *tie_breakers: str) -> list[Column | str]:
     return [rank_score(score).desc(), *tie_breakers]
 
 
+def within(*group: str) -> WindowSpec:
+    """A window over each group that sorts quickly.
+
+    Spark sorts by the first eight bytes of the first key and compares whole rows where these tie. Ids share
+    long prefixes, so a hash goes first.
+    """
+    return Window.partitionBy(F.xxhash64(*group), *group)
+
+
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first `count` rows with their `rank`. Each task hands on only its own first `count`."""
     return rows.orderBy(*order).limit(count).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
@@ -31,7 +40,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: in
 
     For counts up to 1000 Spark trims every group before the shuffle, so a hot group stays small.
     """
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    rank = F.row_number().over(within(*group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 

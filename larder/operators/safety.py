@@ -61,6 +61,11 @@ class Safety:
         return F.array_intersect(allergen_set(entries), F.lit(self.relevant_allergens).cast(TEXT_LIST))
 
 
+def profile_key() -> Column:
+    """The `PROFILE` as one text, which is much cheaper to sort by than a list."""
+    return F.to_json(F.struct(*PROFILE))
+
+
 def allergen_free() -> Column:
     """On a row with a profile and a recipe: whether the recipe avoids the profile's allergies."""
     return ~F.arrays_overlap("allergies", "allergens")

@@ -17,6 +17,7 @@ from larder.functions.numbers import SCORE_STEPS, SCORE_TOLERANCE
 from larder.operators.joins import lookup, stack
 from larder.operators.ranking import best_first, top_per_group
 from larder.session import shuffle_width
+from larder.sources.scratch import materialize
 
 TILE_PROBES, TILE_ITEMS = 2048, 8192
 
@@ -33,8 +34,7 @@ def fingerprint(*columns: Column | str) -> Column:
 
 def padded_want(count: int, extra: Column) -> Column:
     """How many hits to ask for if up to `extra` will be struck off, rounded up so that probes can share work."""
-    padding = F.when(extra > 0, F.pow(4, F.ceil(F.log2(extra + 0.5) / 2)) - 1).otherwise(0)
-    return (count + F.greatest(padding, extra)).cast("bigint")
+    return (count + F.pow(2, F.ceil(F.log2(extra + 0.75))) - 1).cast("bigint")
 
 
 def in_tiles(
@@ -49,7 +49,7 @@ def in_tiles(
         F.ceil(F.count("probe") / TILE_PROBES).alias("_probe_parts"),
         F.ceil(F.count("item") / TILE_ITEMS).alias("_item_parts"),
     )
-    grid = grid.where(F.least("_probe_parts", "_item_parts") > 0)
+    grid = materialize(grid.where(F.least("_probe_parts", "_item_parts") > 0))
 
     def spread(rows: DataFrame, own: str, other: str):
         placed = lookup(rows, grid, "cell").select(

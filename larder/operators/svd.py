@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from larder.operators.joins import lookup
 from larder.sources.scratch import materialize
 
-TILE_ENTRIES = 200_000
+TILE_ENTRIES = 250_000
 
 # The iteration ends when every component's residual is within this share of its squared singular value,
 # which leaves singular values good to well under one percent.
@@ -32,6 +32,9 @@ _MIN_STEPS, _MAX_STEPS = 3, 12
 # Directions that are iterated beyond the rank asked for; they speed up convergence.
 _SPARE_DIRECTIONS = 40
 
+# Up to this many tiles' worth of entries, even a row that holds a third of them cannot swell a tile much.
+_SPLIT_ABOVE = 16
+
 # At most this many triangular factors are merged in one place.
 _MERGE_WIDTH = 16
 
@@ -93,11 +96,12 @@ class _TiledMatrix:
     @classmethod
     def of(cls, entries: DataFrame, size: int, tile_entries: int) -> _TiledMatrix:
         cores = entries.sparkSession.sparkContext.defaultParallelism
-        tasks = max(ceil(size / tile_entries), min(cores, ceil(10 * size / tile_entries)))
+        # Whole waves of tasks, unless the matrix is too small to be worth all cores.
+        tasks = min(cores * ceil(size / tile_entries / cores), ceil(10 * size / tile_entries))
         down = int(sqrt(tasks))
         across = ceil(tasks / down)
         tiled = entries.withColumn("tile", F.pmod(F.xxhash64("row"), down) * across + F.pmod(F.xxhash64("column"), across))
-        if size > 2 * tile_entries:
+        if size > _SPLIT_ABOVE * tile_entries:
             # Tiles that a full row or column swells are split again; any split of the entries gives the same sums.
             pieces = tiled.groupBy("tile").agg(F.ceil(F.count("*") / (2 * tile_entries)).alias("pieces"))
             piece = F.pmod(F.xxhash64("row", "column"), "pieces")
