@@ -1,10 +1,29 @@
 """Ready-made queries: each takes a session and a folder of Parquet tables and returns a DataFrame.
 
 Queries that run a job write its output to scratch space; call the job itself, or the command line, to keep it.
-Beside each module, `<module>_sql` states the same results in plain DuckDB SQL for the tests to compare with.
+Beside a module, `<module>_sql` states the same results in plain DuckDB SQL for the tests to compare with.
 """
 
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
 from datetime import date
+from importlib import import_module
+
+from pyspark.sql import DataFrame
 
 # The day on which the queries report unless they are given another.
 REPORT_DATE = date(2025, 7, 13)
+
+TOPICS = ("catalog", "stock", "shoppers", "risk", "pricing", "recommendations", "loading", "streams")
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+    }

@@ -23,6 +23,9 @@ from larder.sources.scratch import materialize
 # A keyed table is rewritten in full once this many sets of changes have piled up.
 COMPACT_AFTER = 32
 
+# The column that tells which version wrote a row. Its metadata holds the key, so readers need not know it.
+_VERSION = "_version"
+
 
 class _Version(NamedTuple):
     number: int
@@ -128,27 +131,29 @@ class Table:
     def add(self, rows: DataFrame, version: int) -> None:
         """Append the rows; in a keyed table they take the place of earlier rows with their key."""
         if self.key and len(self._visible(version)) > COMPACT_AFTER:
-            self.replace(self._overlay(self.read(before=version), rows), version)
+            self.replace(_overlay(self.read(before=version), rows, self.key), version)
         else:
             self._write(rows, version, is_full=False)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they stood before a version."""
-        first, *later = self._visible(before) or [None]
-        if first is None:
+        visible = self._visible(before)
+        if not visible:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        if not (self.key and later):
-            return self._scan([first, *later]).drop("_version")
-        changes = self._scan(later)
-        if len(later) > 1:
-            newest = F.max_by(F.struct(*changes.columns), "_version").alias("row")
-            changes = changes.groupBy(*self.key).agg(newest).select("row.*")
-        return self._overlay(self._scan([first]), changes).drop("_version")
+        rows, later = self._scan(visible[:1]), visible[1:]
+        if not later:
+            return rows.drop(_VERSION)
+        changes = self.spark.read.schema(rows.schema).parquet(*(version.path for version in later))
+        key = rows.schema[_VERSION].metadata["key"]
+        if key and len(later) > 1:
+            newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("row")
+            changes = changes.groupBy(*key).agg(newest).select("row.*")
+        return _overlay(rows, changes, key).drop(_VERSION)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
         written = [each for each in _versions(self.spark, self.folder) if each.number == version]
-        return self._scan(written).drop("_version")
+        return self._scan(written).drop(_VERSION)
 
     def _visible(self, before: int | None) -> list[_Version]:
         versions = _versions(self.spark, self.folder)
@@ -157,11 +162,19 @@ class Table:
     def _scan(self, versions: list[_Version]) -> DataFrame:
         return self.spark.read.parquet(*(version.path for version in versions))
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = rows.join(changes.select(*self.key), list(self.key), "left_anti")
-        return kept.select(*rows.columns).unionByName(changes)
-
     def _write(self, rows: DataFrame, version: int, is_full: bool) -> None:
         if version not in self.versions():
             with _new_version(self.spark, self.folder, is_full, version) as path:
-                rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(path)
+                stamp = F.lit(version).cast("bigint").alias(_VERSION, metadata={"key": list(self.key)})
+                rows.select("*", stamp).write.parquet(path)
+
+
+def _overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    kept = rows.join(changes.select(*key), list(key), "left_anti") if key else rows
+    return kept.select(*rows.columns).unionByName(changes)
+
+
+def read_output(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """Read the current state of a table that a job wrote to its output folder."""
+    path = current_release(spark, output).location(name) if is_published(spark, output) else f"{output}/{name}"
+    return Table(spark, path).read() if is_published(spark, path) else spark.read.parquet(path)
