@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from larder.sources.schemas import TABLES
@@ -62,3 +63,12 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     columns, rows = run_sql(statement, data_dir)
     assert result.columns == columns
     assert_rows(result, rows)
+
+
+def dense_matrix(interactions: str, data_dir: str) -> pd.DataFrame:
+    """The full shopper-by-product matrix of the purchases that a statement selects."""
+    strengths = f"""
+        SELECT user_id, product_id, sum(quantity) + coalesce(avg(user_engaged_with_deal), 0) / 2 AS strength
+        FROM ({interactions}) GROUP BY ALL"""
+    entries = pd.DataFrame(sql_records(strengths, data_dir))
+    return entries.pivot(index="user_id", columns="product_id", values="strength").fillna(0.0)
