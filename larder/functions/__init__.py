@@ -1 +1,4 @@
-"""Business rules as column expressions, shared by batch jobs and streams."""
+"""Business rules as column expressions, shared by batch jobs and streams.
+
+Building an expression takes a call to the JVM per node, so the large ones are cached.
+"""

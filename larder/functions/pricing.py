@@ -6,6 +6,7 @@ Unless they take them as arguments, they read the columns of `larder.operators.d
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ def _urgency_factors() -> list[Column]:
     ]
 
 
+@cache
 def urgency_score() -> Column:
     """How urgently a product must be sold: 0 outside its threshold, 1 once it is out of time.
 
@@ -95,6 +97,7 @@ def discounted(price: Column, discount: Column) -> Column:
     return price * (100 - discount.cast(PERCENT)) * Decimal("0.01")
 
 
+@cache
 def marked_down_discount() -> Column:
     """Today's markdown: a flagged product closes as much of the gap to 50% as of its threshold has passed."""
     old, days, threshold = F.col("current_discount"), F.col("days_until_expiry"), F.col("threshold")

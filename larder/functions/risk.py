@@ -5,6 +5,8 @@ They read a product's stored columns and those that `larder.operators.sales.with
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,10 +28,11 @@ def falls_short(threshold: Column | int, safe_sales: Column | int = SAFE_SALES)
     return holds((F.col("days_until_expiry") <= threshold) & (F.col("projected_sales") < safe_sales))
 
 
-def at_risk_adaptive(threshold: Column) -> Column:
+@cache
+def at_risk_adaptive() -> Column:
     """The rule behind pricing: out of time, or unlikely to sell a safe amount and half the stock."""
     safe_sales = F.greatest(F.lit(SAFE_SALES), F.col("inventory_quantity") / 2)
-    return (F.col("days_until_expiry") <= 0) | falls_short(threshold, safe_sales)
+    return (F.col("days_until_expiry") <= 0) | falls_short(F.col("threshold"), safe_sales)
 
 
 def at_risk_fixed() -> Column:
@@ -42,6 +45,7 @@ def under_discounted() -> Column:
     return holds((F.col("days_until_expiry") <= 7) & (F.col("current_discount_percent") < 30))
 
 
+@cache
 def at_risk_reported() -> Column:
     """The rule behind reports: under-discounted, slow in its last fortnight, or well stocked and unsold."""
     slow = (F.col("days_until_expiry") <= 14) & (F.col("sales_velocity") < 0.5)
@@ -67,6 +71,7 @@ def composite_score(threshold: Column) -> Column:
     return 0.5 * expiry_score(threshold) + 0.3 * slowness + 0.2 * stagnation
 
 
+@cache
 def reported_score() -> Column:
     """The stepped score that reports and alerts sort by."""
     days = F.col("days_until_expiry")

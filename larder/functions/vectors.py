@@ -30,3 +30,13 @@ def length_of(weights: Column | str) -> Column:
 def scaled(weights: Column | str, factor: Column) -> Column:
     """The vector times a number."""
     return F.transform(weights, lambda weight: weight * factor)
+
+
+def at_unit_length(weights: Column | str) -> Column:
+    """The vector divided by its length; all zeros stay zeros."""
+
+    def divided_by(length: Column) -> Column:
+        return F.transform(weights, lambda weight: or_zero(F.try_divide(weight, length)))
+
+    # Going through a one-element array makes Spark work out the length once instead of once per entry.
+    return F.transform(F.array(length_of(weights)), divided_by)[0]

@@ -85,8 +85,8 @@ def purchase_patterns(shoppers: DataFrame, purchases: DataFrame, products: DataF
         "purchase_frequency_per_month",
     )
     never_bought = F.col("last_purchase_date").isNull()
-    everyone = shoppers.select("user_id").join(buyers, "user_id", "left")
-    return everyone.withColumns({name: F.when(never_bought, 0).otherwise(F.col(name)) for name in zero_without_purchases})
+    zeros = {name: F.when(never_bought, 0).otherwise(F.col(name)) for name in zero_without_purchases}
+    return shoppers.select("user_id").join(buyers, "user_id", "left").withColumns(zeros)
 
 
 def recent_products(purchases: DataFrame, count: int = 3) -> DataFrame:

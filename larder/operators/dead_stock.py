@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
+from math import prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import pricing, risk, thresholds
@@ -49,25 +51,30 @@ def with_base_thresholds(products: DataFrame, purchases: DataFrame) -> DataFrame
     return sold.join(F.broadcast(bases), "category", "left")
 
 
+@cache
+def _multiplier_columns(as_of: date, seasonal: bool) -> dict[str, Column]:
+    season = thresholds.seasonal_multiplier(F.col("category"), as_of)
+    return {
+        "velocity_multiplier": thresholds.pace_multiplier(ratio("transaction_count", "days_on_market")),
+        "price_multiplier": thresholds.price_multiplier(F.col("price_mrp")),
+        "discount_multiplier": thresholds.discount_multiplier(F.col("current_discount")),
+        "seasonal_multiplier": season if seasonal else F.lit(thresholds.NEUTRAL),
+    }
+
+
 def with_flag(products: DataFrame) -> DataFrame:
     """Set `is_dead_stock_risk` on products that carry their pace and `threshold`."""
-    return products.withColumn("is_dead_stock_risk", flag(risk.at_risk_adaptive(F.col("threshold"))))
+    return products.withColumn("is_dead_stock_risk", flag(risk.at_risk_adaptive()))
 
 
 def rate(products: DataFrame, as_of: date, seasonal: bool = True) -> DataFrame:
     """Add one day's pace, multipliers, `threshold` and flag to the rows of `with_base_thresholds`."""
-    season = thresholds.seasonal_multiplier(F.col("category"), as_of)
-    multipliers = (
-        thresholds.pace_multiplier(ratio("transaction_count", "days_on_market")),
-        thresholds.price_multiplier(F.col("price_mrp")),
-        thresholds.discount_multiplier(F.col("current_discount")),
-        season if seasonal else F.lit(thresholds.NEUTRAL),
+    days = prod(map(F.col, MULTIPLIERS), start=F.col("base_threshold"))
+    return with_flag(
+        with_pace(products, as_of)
+        .withColumns(_multiplier_columns(as_of, seasonal))
+        .withColumn("threshold", thresholds.bounded_threshold(days, F.col("shelf_life_days")))
     )
-    days = F.col("base_threshold")
-    for name in MULTIPLIERS:
-        days = days * F.col(name)
-    adapted = with_pace(products, as_of).withColumns(dict(zip(MULTIPLIERS, multipliers)))
-    return with_flag(adapted.withColumn("threshold", thresholds.bounded_threshold(days, F.col("shelf_life_days"))))
 
 
 def rate_catalog(products: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:
@@ -199,7 +206,7 @@ def compare_rules(rated: DataFrame) -> DataFrame:
     """Live products and stock at cost for each combination of the six rules' verdicts."""
     threshold = F.col("threshold")
     verdicts = live(rated).groupBy(
-        risk.at_risk_adaptive(threshold).alias("by_inventory"),
+        risk.at_risk_adaptive().alias("by_inventory"),
         risk.falls_short(threshold).alias("by_80"),
         risk.falls_short(threshold, risk.LENIENT_SAFE_SALES).alias("by_50"),
         risk.at_risk_fixed().alias("by_30_days"),

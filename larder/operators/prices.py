@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import pricing, risk, thresholds
@@ -46,23 +47,28 @@ _MARKDOWN_INPUTS = (
 )
 
 
-def with_prices(rated: DataFrame) -> DataFrame:
-    """Add `PRICE_COLUMNS`: urgency, the discount it calls for, the prices before and after, and why."""
+@cache
+def _pricing_steps() -> list[dict[str, Column]]:
     urgency, price = F.col("urgency_score"), F.col("price_mrp")
     current, recommended = F.col("current_discount"), F.col("recommended_discount")
-    return (
-        rated.withColumn("urgency_score", pricing.urgency_score())
-        .withColumn("recommended_discount", pricing.recommended_discount(urgency, at_least=current))
-        .withColumns(
-            {
-                "discount_increase": (recommended - current).cast(PERCENT),
-                "current_price": pricing.discounted(price, current).cast("double"),
-                "recommended_price": pricing.discounted(price, recommended).cast("double"),
-                "potential_savings": (price * (recommended - current)).cast("double") / 100,
-                "reasoning": pricing.reasoning(urgency),
-            }
-        )
-    )
+    return [
+        {"urgency_score": pricing.urgency_score()},
+        {"recommended_discount": pricing.recommended_discount(urgency, at_least=current)},
+        {
+            "discount_increase": (recommended - current).cast(PERCENT),
+            "current_price": pricing.discounted(price, current).cast("double"),
+            "recommended_price": pricing.discounted(price, recommended).cast("double"),
+            "potential_savings": (price * (recommended - current)).cast("double") / 100,
+            "reasoning": pricing.reasoning(urgency),
+        },
+    ]
+
+
+def with_prices(rated: DataFrame) -> DataFrame:
+    """Add `PRICE_COLUMNS`: urgency, the discount it calls for, the prices before and after, and why."""
+    for columns in _pricing_steps():
+        rated = rated.withColumns(columns)
+    return rated
 
 
 def price_catalog(products: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:
@@ -70,6 +76,11 @@ def price_catalog(products: DataFrame, purchases: DataFrame, as_of: date) -> Dat
     return with_prices(rate_catalog(products, purchases, as_of))
 
 
+def with_calendar_urgency(paced: DataFrame, peak: float = 1.0) -> DataFrame:
+    """A plainer `urgency_score` for the recommenders, which rises evenly to `peak` over the last thirty days."""
+    return paced.withColumn("urgency_score", peak * risk.expiry_score(F.lit(risk.FIXED_THRESHOLD)))
+
+
 def quick_quotes(rated: DataFrame, period_days: int = 30) -> DataFrame:
     """Prices on a rough pace, the number of sales spread over a fixed period, whatever their dates."""
     sales = or_zero("transaction_count")

@@ -7,6 +7,7 @@ per task in the shuffle and the join has unique keys on both sides.
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,23 +60,26 @@ def sales_summary(purchases: DataFrame) -> DataFrame:
     )
 
 
-def with_pace(products: DataFrame, as_of: date) -> DataFrame:
-    """Derive what the risk and pricing rules read, for products that carry their `sales_counters`."""
+@cache
+def _pace_columns(as_of: date) -> dict[str, Column]:
     units, days = or_zero("total_quantity_sold"), days_until_expiry(as_of)
     on_market = days_spanned("first_sale_date", "last_sale_date")
-    return products.withColumns(
-        {
-            "days_until_expiry": days,
-            "current_discount": or_zero("current_discount_percent"),
-            "total_quantity_sold": units,
-            "days_on_market": on_market,
-            "days_since_last_sale": F.coalesce(F.datediff(F.lit(as_of), "last_sale_date"), F.lit(NEVER_SOLD_DAYS)),
-            "deal_engagement_rate": or_zero(ratio("engaged_sales", "transaction_count")),
-            "sales_velocity": or_zero(ratio(units, on_market)),
-            # Velocity times days as a single division, so that comparisons with whole units are exact.
-            "projected_sales": or_zero(ratio(units * days, on_market)),
-        }
-    )
+    return {
+        "days_until_expiry": days,
+        "current_discount": or_zero("current_discount_percent"),
+        "total_quantity_sold": units,
+        "days_on_market": on_market,
+        "days_since_last_sale": F.coalesce(F.datediff(F.lit(as_of), "last_sale_date"), F.lit(NEVER_SOLD_DAYS)),
+        "deal_engagement_rate": or_zero(ratio("engaged_sales", "transaction_count")),
+        "sales_velocity": or_zero(ratio(units, on_market)),
+        # Velocity times days as a single division, so that comparisons with whole units are exact.
+        "projected_sales": or_zero(ratio(units * days, on_market)),
+    }
+
+
+def with_pace(products: DataFrame, as_of: date) -> DataFrame:
+    """Derive what the risk and pricing rules read, for products that carry their `sales_counters`."""
+    return products.withColumns(_pace_columns(as_of))
 
 
 def with_sales(products: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:

@@ -7,6 +7,8 @@ Retrieval of Large Entries in a Matrix Product", 2015).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,35 +17,51 @@ from larder.operators.joins import lookup
 from larder.operators.ranking import top_per_group
 from larder.sources.scratch import materialize
 
-FRONT_ROWS = 999
-
 # Each band holds items that are shorter than those of the band before by this factor; the last takes the rest.
 _BAND_FACTOR, _LAST_BAND = 1.5, 24
 
 
-class LengthBands:
-    """Items, with a `cell` and a `length`, split into each cell's longest ones and bands of shorter ones."""
+@dataclass(frozen=True)
+class FrontSize:
+    """How many of a cell's longest items are searched first, and the size up to which a cell is searched whole."""
+
+    rows: int = 999
+    whole_cell_rows: int = 16384
+
+
+def _band(length: Column) -> Column:
+    steps = F.when(length > 0, F.log(_BAND_FACTOR, F.col("_edge_length") / length))
+    return F.least(steps, F.lit(_LAST_BAND)).cast("int")
+
 
-    def __init__(self, items: DataFrame, front_rows: int = FRONT_ROWS) -> None:
-        place = F.struct((-F.col("length")).alias("shortness"), "id")
-        longest = top_per_group(items.select("cell", "length", "id"), ["cell"], [place], front_rows + 1)
-        self._edges = materialize(longest.where(F.col("rank") > front_rows).select("cell", place.alias("_edge")))
-        placed = lookup(items, self._edges, "cell", "left").withColumn("_behind", holds(place >= F.col("_edge")))
-        self.has_rest = not self._edges.isEmpty()
-        self.front = placed.where(~F.col("_behind")) if self.has_rest else items
-        self.rest = placed.where("_behind").withColumn("cell", self._cell(self._band(F.col("length"))))
+def _band_cell(band: Column | str) -> Column:
+    return F.concat_ws("#", "cell", band)
+
+
+@dataclass(frozen=True)
+class Rest:
+    """The `items` behind the fronts, each in the cell of its length band, and the longest of them per cell."""
+
+    items: DataFrame
+    edges: DataFrame
 
     def route(self, probes: DataFrame, min_length: Column) -> DataFrame:
-        """A copy of each probe for every cell of `rest` that can hold items of at least `min_length`."""
-        in_reach = lookup(probes, self._edges, "cell").where(min_length <= -F.col("_edge.shortness"))
-        bands = in_reach.withColumn("_band", F.explode(F.sequence(F.lit(0), self._band(min_length))))
-        return bands.withColumn("cell", self._cell(F.col("_band"))).drop("_edge", "_band")
-
-    @staticmethod
-    def _band(length: Column) -> Column:
-        steps = F.when(length > 0, F.log(_BAND_FACTOR, -F.col("_edge.shortness") / length))
-        return F.least(steps, F.lit(_LAST_BAND)).cast("int")
-
-    @staticmethod
-    def _cell(band: Column) -> Column:
-        return F.concat_ws("#", "cell", band)
+        """A copy of each probe for every band that can hold items of at least `min_length`."""
+        in_reach = lookup(probes, self.edges.drop("_edge_id"), "cell").where(min_length <= F.col("_edge_length"))
+        bands = in_reach.withColumn("_band", F.explode(F.sequence(F.lit(0), _band(min_length))))
+        return bands.withColumn("cell", _band_cell("_band")).drop("_edge_length", "_band")
+
+
+def split_by_length(items: DataFrame, size: FrontSize = FrontSize()) -> tuple[DataFrame, Rest | None]:
+    """The fronts of written items that have a `cell` and a `length`, and the rest if there is any."""
+    large_cells = items.groupBy("cell").count().where(F.col("count") > size.whole_cell_rows)
+    if large_cells.isEmpty():
+        return items, None
+    crowded = lookup(items.select("cell", "length", "id"), large_cells, "cell", "left_semi")
+    longest = top_per_group(crowded, ["cell"], [F.desc("length"), F.desc("id")], size.rows + 1)
+    edges = longest.where(F.col("rank") > size.rows).select("cell", "length", "id")
+    edges = materialize(edges.toDF("cell", "_edge_length", "_edge_id"))
+    placed = lookup(items, edges, "cell", "left")
+    length, edge = F.col("length"), F.col("_edge_length")
+    behind = holds((length < edge) | ((length == edge) & (F.col("id") <= F.col("_edge_id"))))
+    return placed.where(~behind), Rest(placed.where(behind).withColumn("cell", _band_cell(_band(length))), edges)

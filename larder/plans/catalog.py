@@ -15,6 +15,7 @@ from larder.operators.joins import lookup
 from larder.operators.profit import revenue_totals
 from larder.operators.ranking import best_first, top_rows
 from larder.operators.sales import sales_summary
+from larder.session import one_row
 from larder.sources.csv_tables import read_csv, write_csv
 from larder.sources.outputs import publish
 from larder.sources.schemas import csv_layout
@@ -22,7 +23,12 @@ from larder.sources.store import Store
 
 BACKFILL_MODES = ("revenue", "revenue_and_stock", "statistics")
 
-EXPORT_LAYOUT = csv_layout("products") | {"allergens": "string", "days_until_expiry": "int", "is_dead_stock_risk": "int"}
+EXPORT_LAYOUT = {
+    **csv_layout("products"),
+    "allergens": "string",
+    "days_until_expiry": "int",
+    "is_dead_stock_risk": "int",
+}
 
 
 def backfill_revenue(store: Store, output: str, mode: str = "revenue_and_stock") -> DataFrame:
@@ -70,7 +76,7 @@ def review_live_catalog(store: Store, output: str, as_of: date) -> DataFrame:
             for name, before in (("products", store.products), ("purchases", store.purchases))
         )
         release.write_all(
-            removed=store.spark.range(1, numPartitions=1).select(*removed),
+            removed=one_row(store.spark).select(*removed),
             highest_risk=top_rows(kept["review"], best_first("dead_stock_risk_score", "product_id"), 10),
         )
     return kept["review"]
@@ -78,11 +84,13 @@ def review_live_catalog(store: Store, output: str, as_of: date) -> DataFrame:
 
 def export_catalog(store: Store, output: str, as_of: date) -> DataFrame:
     """Write the catalog as CSV files with days to expiry and a simple risk flag, and return them read back."""
-    described = store.products.withColumns(
-        {"allergens": F.nullif(F.array_join("allergens", ","), F.lit("")), "days_until_expiry": days_until_expiry(as_of)}
+    records = (
+        store.products.withColumn("allergens", F.nullif(F.array_join("allergens", ","), F.lit("")))
+        .withColumn("days_until_expiry", days_until_expiry(as_of))
+        .withColumn("is_dead_stock_risk", flag(under_discounted()))
     )
     with publish(store.spark, output) as release:
         path = release.location("products_csv")
-        write_csv(described.withColumn("is_dead_stock_risk", flag(under_discounted())).select(*EXPORT_LAYOUT), path)
+        write_csv(records.select(*EXPORT_LAYOUT), path)
     # These two are never null, so an empty field can only be an empty text.
     return read_csv(store.spark, path, EXPORT_LAYOUT).fillna("", subset=["name", "brand"])

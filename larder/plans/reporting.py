@@ -32,18 +32,19 @@ CONTROL_COLUMNS = {
 def publish_views(store: Store, output: str, as_of: date) -> DataFrame:
     """Write the nine reporting views for one day, and return row counts and totals read from the tables."""
     year = Weeks(as_of, MAX_WEEKS)
+    shoppers, products, purchases = store.shoppers, store.products, store.purchases
     with scratch_scope(store.spark), publish(store.spark, output) as release:
-        enriched = materialize(sales.enrich_products(store.products, store.purchases, as_of))
+        enriched = materialize(sales.enrich_products(products, purchases, as_of))
         views = release.write_all(
             products_enriched=sales.enriched_view(enriched),
-            weekly_inventory=weekly.weekly_inventory(store.products, store.purchases, year),
-            weekly_expired=weekly.weekly_expired(store.products, year),
+            weekly_inventory=weekly.weekly_inventory(products, purchases, year),
+            weekly_expired=weekly.weekly_expired(products, year),
             dead_stock_risk_products=dead_stock.risk_ranking(enriched),
-            shopper_purchase_patterns=behaviour.purchase_patterns(store.shoppers, store.purchases, store.products, as_of),
+            shopper_purchase_patterns=behaviour.purchase_patterns(shoppers, purchases, products, as_of),
             category_performance=profit.category_performance(enriched),
             inventory_summary=inventory.inventory_summary(enriched),
             inventory_summary_by_category=inventory.inventory_by_category(enriched),
-            product_profitability=profit.product_profitability(store.products),
+            product_profitability=profit.product_profitability(products),
         )
     return stack(
         *(
@@ -60,5 +61,5 @@ def publish_views(store: Store, output: str, as_of: date) -> DataFrame:
 def export_risk_scores(store: Store, output: str, as_of: date) -> DataFrame:
     """Write and return each live product's threshold and composite risk score."""
     with scratch_scope(store.spark), publish(store.spark, output) as release:
-        rated = dead_stock.rate_catalog(store.products, store.purchases, as_of)
+        rated = dead_stock.rate_catalog(products, purchases, as_of)
         return release.write("risk_scores", dead_stock.risk_scores(rated))

@@ -11,7 +11,7 @@ from larder.operators import validation
 from larder.operators.joins import stack
 from larder.plans.loading import Loader, bulk_load
 from larder.queries import REPORT_DATE
-from larder.session import concurrently
+from larder.session import concurrently, spread
 from larder.sources.schemas import LINE_TABLES
 from larder.sources.scratch import scratch_path
 from larder.sources.store import Store
@@ -49,7 +49,10 @@ def csv_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field of the waiting files, the values that are empty, unreadable, out of range or break a key."""
     store = Store(spark, data_dir)
     stored = {table: store.table(table) for table in LINE_TABLES}
-    audits = (partial(validation.audit_lines, store.table(name), name, table, stored) for table, name in LINE_TABLES.items())
+    audits = (
+        partial(validation.audit_lines, spread(store.table(name)), name, table, stored)
+        for table, name in LINE_TABLES.items()
+    )
     return stack(*concurrently(spark, *audits))
 
 

@@ -1,5 +1,6 @@
 """The results of `larder.queries.pricing` in DuckDB SQL."""
 
+from larder.queries import risk_sql, streams_sql
 from larder.queries.common_sql import (
     COMPOSITE_SCORE,
     FLAG,
@@ -47,6 +48,16 @@ SELECT product_id, category, days_until_expiry, {REPORTED_SCORE} AS risk_score,
     urgency_score, recommended_discount, recommended_price, reasoning
 FROM priced WHERE d > 0 AND risk_score >= 0.5"""
 
+PRICED_RISK_PRODUCTS = f"""
+WITH ranking AS ({risk_sql.DEAD_STOCK_RISK_PRODUCTS}), prices AS ({DYNAMIC_PRICES})
+SELECT ranking.*, struct_pack(urgency_score, current_discount, recommended_discount, discount_increase,
+    current_price, recommended_price, potential_savings, reasoning) AS dynamic_pricing
+FROM ranking JOIN prices USING (product_id)"""
+
+CHECKOUT_PREVIEW = f"""
+SELECT request_id, status, discount_percent, price_paid_per_unit, total_price_paid
+FROM ({streams_sql.CHECKOUT_STREAM})"""
+
 VIEW_OFFER_DISCOUNTS = """
 SELECT event_id, user_id, product_id, (expiry_date - event_time::DATE)::INT AS days_to_expiry,
     row_number() OVER (PARTITION BY user_id, product_id ORDER BY event_time, event_id) > 1 AS seen_before,

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.functions.dates import is_expired, is_live
+from larder.functions.dates import days_until_expiry, is_expired, is_live
 from larder.operators import dead_stock, prices, sales
 from larder.operators.joins import lookup
 from larder.operators.recommend import audit, collaborative, content, hybrid, rules
@@ -44,6 +44,14 @@ def popular_expiring(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
     return rules.popular_expiring(store.shoppers, priced_catalog(spark, data_dir, as_of), store.purchases, safety)
 
 
+def popular_by_calendar(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Like `popular_expiring` without thresholds: sales count for more, and urgency is just the days left."""
+    store = Store(spark, data_dir)
+    candidates = prices.with_calendar_urgency(sales.with_sales(store.products, store.purchases, as_of))
+    safety = Safety.between(store.shoppers, store.products)
+    return rules.popular_expiring(store.shoppers, candidates, store.purchases, safety, weights=rules.CALENDAR_WEIGHTS)
+
+
 def recommendation_audit(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Empty, short and short-dated cold-start lists, by diet and allergy load."""
     store, facts = Store(spark, data_dir), hybrid.offer_facts(priced_catalog(spark, data_dir, as_of))
@@ -105,6 +113,13 @@ def content_recommendations(spark: SparkSession, data_dir: str, as_of: date = RE
     return content.urgent_first(similar_products(spark, data_dir, as_of), priced_catalog(spark, data_dir, as_of))
 
 
+def content_by_calendar(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Like `content_recommendations` without sales: the days left alone boost a product, by up to half."""
+    dated = Store(spark, data_dir).products.withColumn("days_until_expiry", days_until_expiry(as_of))
+    urgency = prices.with_calendar_urgency(dated, peak=hybrid.URGENCY_BOOST)
+    return content.urgent_first(similar_products(spark, data_dir, as_of), urgency)
+
+
 def collaborative_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty latent tastes of every buyer and sold product."""
     return models.publish_tastes(Store(spark, data_dir), scratch_path(spark))

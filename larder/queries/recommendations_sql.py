@@ -24,10 +24,12 @@ SELECT user_id, rank, product_id, name, score, urgency_score, current_discount,
     recommended_price, potential_savings, reasoning
 FROM ({RULE_SCORE_RECOMMENDATIONS}) JOIN priced USING (product_id)"""
 
-POPULAR_EXPIRING = f"""
+
+def _popular(urgency: str, score: str) -> str:
+    return f"""
 WITH {PRICED}, {SUITABLE},
 scored AS (
-    SELECT product_id, days_until_expiry, urgency_score, 0.3 * units + 0.2 * coalesce(buyers, 0) + 0.5 * u AS score
+    SELECT product_id, days_until_expiry, {urgency} AS urgency_score, {score} AS score
     FROM priced
     LEFT JOIN (SELECT product_id, count(DISTINCT user_id) AS buyers FROM purchases GROUP BY ALL) USING (product_id)
     WHERE d BETWEEN 1 AND 30
@@ -35,6 +37,11 @@ scored AS (
 SELECT user_id, {_rank("user_id", "score", "product_id")}, scored.*
 FROM suitable JOIN scored USING (product_id) QUALIFY rank <= 10"""
 
+
+POPULAR_EXPIRING = _popular("u", "0.3 * units + 0.2 * coalesce(buyers, 0) + 0.5 * u")
+
+POPULAR_BY_CALENDAR = _popular("(30 - d) / 30", "0.4 * units + 0.3 * coalesce(buyers, 0) + 0.3 * (30 - d) / 30")
+
 RECOMMENDATION_AUDIT = f"""
 WITH {RATED},
 lists AS (
@@ -180,14 +187,22 @@ pairs AS (
 )
 {_TEN_NEAREST}"""
 
-CONTENT_RECOMMENDATIONS = f"""
+
+def _boosted_neighbours(urgency: str) -> str:
+    return f"""
 WITH {PRICED},
 boosted AS (
-    SELECT s.product_id, similar_product_id, similarity, urgency_score, similarity * (1 + u) AS final_score
+    SELECT s.product_id, similar_product_id, similarity, {urgency} AS urgency_score,
+        similarity * (1 + {urgency}) AS final_score
     FROM ({SIMILAR_PRODUCTS}) s JOIN priced ON priced.product_id = similar_product_id
 )
 SELECT product_id, {_rank("product_id", "final_score", "similar_product_id")}, * EXCLUDE product_id FROM boosted"""
 
+
+CONTENT_RECOMMENDATIONS = _boosted_neighbours("u")
+
+CONTENT_BY_CALENDAR = _boosted_neighbours("greatest(0, 30 - d) / 60")
+
 SNAPSHOT_REFRESH = f"""
 WITH {RATED}
 SELECT (SELECT count(*) FROM shoppers) AS users_count, count(*) AS products_count,

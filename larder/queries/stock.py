@@ -45,7 +45,9 @@ def weekly_inventory(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
     return weekly.weekly_inventory(store.products, store.purchases, Weeks(as_of, weeks))
 
 
-def weekly_inventory_per_sale(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, weeks: int = 52) -> DataFrame:
+def weekly_inventory_per_sale(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, weeks: int = 52
+) -> DataFrame:
     """Like `weekly_inventory`, with each product's stock weighted by its number of sales in the week."""
     store = Store(spark, data_dir)
     return weekly.weekly_inventory(store.products, store.purchases, Weeks(as_of, weeks), stock_per_sale=True)
@@ -56,7 +58,9 @@ def weekly_expired(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
     return weekly.weekly_expired(Store(spark, data_dir).products, Weeks(as_of, weeks))
 
 
-def weekly_expired_by_category(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, weeks: int = 52) -> DataFrame:
+def weekly_expired_by_category(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, weeks: int = 52
+) -> DataFrame:
     """What expired per week and category, as flat rows for charts."""
     return weekly.weekly_expired_by_category(Store(spark, data_dir).products, Weeks(as_of, weeks))
 

@@ -31,6 +31,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A frame from which to select constants and scalar subqueries."""
+    return spark.range(1, numPartitions=1)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Task count for stages whose cost is far above their input size, which Spark would otherwise merge."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

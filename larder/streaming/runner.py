@@ -6,12 +6,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from larder.sources.scratch import scratch_path, scratch_scope
+from larder.operators.joins import stack
+from larder.sources.outputs import Table
+from larder.sources.scratch import materialize, scratch_path, scratch_scope
 
 # The version of an output table that holds its state before the first batch.
 INITIAL = 0
 
+Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Batching:
@@ -24,21 +29,16 @@ class Batching:
     interval: str | None = None
 
 
-def run_batches(stream: DataFrame, output: str, batching: Batching, handle: Callable[[DataFrame, int], None]) -> None:
-    """Call `handle` with each batch's new or updated rows and the version under which to write its results.
+def run_batches(stream: DataFrame, output: str, batching: Batching, handle: Handler) -> None:
+    """Call `handle` with each batch's rows and the version under which to write its results.
 
     A batch that was cut short comes again with the same rows and version. The stream's progress is kept in
     the output folder, so that the two cannot part ways.
     """
-    spark = stream.sparkSession
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark):
-            # Stateful steps must run exactly once per batch, and the batch's own session lacks adaptive
-            # execution. A written copy can be read any number of times, with skew handling.
-            path = scratch_path(spark)
-            batch.write.parquet(path)
-            handle(spark.read.schema(batch.schema).parquet(path), INITIAL + 1 + batch_id)
+        with scratch_scope(stream.sparkSession):
+            handle(batch, INITIAL + 1 + batch_id)
 
     trigger = {"processingTime": batching.interval} if batching.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_progress")
@@ -47,3 +47,32 @@ def run_batches(stream: DataFrame, output: str, batching: Batching, handle: Call
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_updates(aggregation: DataFrame, output: str, batching: Batching, handle: Handler) -> None:
+    """Like `run_batches` for a streaming aggregation, whose batches are the groups that changed."""
+    spark = aggregation.sparkSession
+
+    def from_copy(changed: DataFrame, version: int) -> None:
+        # The state must be updated exactly once per batch, even if the handler finds its work done, and a
+        # stateful batch's own session lacks adaptive execution. A written copy solves both.
+        path = scratch_path(spark)
+        changed.write.parquet(path)
+        handle(spark.read.schema(changed.schema).parquet(path), version)
+
+    run_batches(aggregation, output, batching, from_copy)
+
+
+def first_deliveries(batch: DataFrame, key: str, version: int, *logs: Table) -> DataFrame:
+    """The batch's distinct rows whose `key` no earlier version wrote to one of the logs.
+
+    Spark's streaming deduplication would hold every key in its state for ever and send all copies of a row
+    to one task. Here copies collapse before the shuffle, and since keys rise over time, Parquet's statistics
+    skip most of the logs.
+    """
+    rows = materialize(batch.distinct())
+    earlier = [log.read(before=version).select(key) for log in logs if min(log.versions(), default=version) < version]
+    if not earlier:
+        return rows
+    lowest = rows.agg(F.min(key)).first()[0]
+    return materialize(rows.join(stack(*earlier).where(F.col(key) >= lowest), key, "left_anti"))

@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import is_expired
-from larder.functions.numbers import or_zero, total
+from larder.functions.numbers import total
 from larder.functions.risk import stock_status
 from larder.operators.ledger import allocate_stock
-from larder.operators.running import BLOCK_ROWS
 from larder.operators.sales import sales_counters, with_pace
 from larder.session import concurrently
 from larder.sources.outputs import Table
 from larder.sources.schemas import MONEY
 from larder.sources.scratch import materialize
 from larder.sources.store import Store
-from larder.streaming.runner import INITIAL, Batching, run_batches
+from larder.streaming.runner import INITIAL, Batching, run_batches, run_updates
 
 
 def _follow(
@@ -37,7 +36,11 @@ def _follow(
     """Keep `table` equal to `merge` of each stored row beside its latest update, or beside nulls."""
     blanks = {name: F.lit(None).cast(kind) for name, kind in updates.dtypes if name not in table.key}
     table.replace(merge(stored.withColumns(blanks)), INITIAL)
-    run_batches(updates, output, batching, lambda batch, version: table.add(merge(stored.join(batch, list(table.key))), version))
+
+    def upsert(changed: DataFrame, version: int) -> None:
+        table.add(merge(stored.join(changed, list(table.key))), version)
+
+    run_updates(updates, output, batching, upsert)
     return table.read()
 
 
@@ -50,7 +53,7 @@ def track_weekly_sales(store: Store, output: str, batching: Batching = Batching(
         F.sum("quantity").alias("sold_qty"),
         F.sum("total_price_paid").cast(MONEY).alias("sold_revenue"),
     )
-    run_batches(weeks, output, batching, table.add)
+    run_updates(weeks, output, batching, table.add)
     return table.read()
 
 
@@ -63,9 +66,11 @@ def track_last_purchases(store: Store, output: str, batching: Batching = Batchin
     )
 
     def merge(shoppers: DataFrame) -> DataFrame:
-        return shoppers.withColumn("last_purchase_date", F.coalesce("inserted_last", "last_purchase_date")).drop("inserted_last")
+        last_date = F.coalesce("inserted_last", "last_purchase_date")
+        return shoppers.withColumn("last_purchase_date", last_date).drop("inserted_last")
 
-    return _follow(latest, store.shoppers, Table(store.spark, f"{output}/shoppers", ["user_id"]), merge, output, batching)
+    table = Table(store.spark, f"{output}/shoppers", ["user_id"])
+    return _follow(latest, store.shoppers, table, merge, output, batching)
 
 
 def write_back_discounts(store: Store, output: str, batching: Batching = Batching()) -> DataFrame:
@@ -79,9 +84,11 @@ def write_back_discounts(store: Store, output: str, batching: Batching = Batchin
     def merge(products: DataFrame) -> DataFrame:
         stored = F.col("current_discount_percent")
         discount = F.coalesce("sale_discount", stored)
-        return products.withColumns({"current_discount_percent": discount, "changed": ~discount.eqNullSafe(stored)}).drop("sale_discount")
+        changes = {"current_discount_percent": discount, "changed": ~discount.eqNullSafe(stored)}
+        return products.withColumns(changes).drop("sale_discount")
 
-    return _follow(latest, store.products, Table(store.spark, f"{output}/products", ["product_id"]), merge, output, batching)
+    table = Table(store.spark, f"{output}/products", ["product_id"])
+    return _follow(latest, store.products, table, merge, output, batching)
 
 
 def monitor_risk(store: Store, output: str, as_of: date, batching: Batching = Batching()) -> DataFrame:
@@ -97,12 +104,32 @@ def monitor_risk(store: Store, output: str, as_of: date, batching: Batching = Ba
     return _follow(counters, store.products.where(~is_expired(as_of)), table, merge, output, batching)
 
 
-def track_stock(store: Store, output: str, batching: Batching = Batching(), block_rows: int = BLOCK_ROWS) -> DataFrame:
+def _after_ledger(stock: DataFrame, ledger: DataFrame) -> DataFrame:
+    accepted = F.col("accepted")
+    moves = ledger.groupBy("product_id").agg(
+        F.min("stock_after").alias("closing"),
+        total(F.when(accepted, F.col("total_price_paid"))).alias("earned"),
+        F.count_if(accepted).alias("taken"),
+        F.count_if(~accepted).alias("refused"),
+        F.min(F.when(~accepted, F.col("transaction_id"))).alias("first_refused"),
+    )
+    return stock.join(moves, "product_id").select(
+        "product_id",
+        F.col("closing").alias("inventory_quantity"),
+        (F.col("revenue_generated") + F.col("earned")).cast(MONEY).alias("revenue_generated"),
+        (F.col("accepted_sales") + F.col("taken")).alias("accepted_sales"),
+        (F.col("refused_sales") + F.col("refused")).alias("refused_sales"),
+        F.least("first_refused_id", "first_refused").alias("first_refused_id"),
+    )
+
+
+def track_stock(store: Store, output: str, batching: Batching = Batching(), block_rows: int | None = None) -> DataFrame:
     """Maintain each product's stock and revenue from its first stock on, refusing sales that would oversell.
 
     Sales apply in `transaction_id` order within a batch, so files must arrive in the order of insertion.
     """
-    stock, refused = Table(store.spark, f"{output}/stock", ["product_id"]), Table(store.spark, f"{output}/refused_sales")
+    stock = Table(store.spark, f"{output}/stock", ["product_id"])
+    refused = Table(store.spark, f"{output}/refused_sales")
     opening = store.products.select(
         "product_id",
         F.col("initial_inventory_quantity").alias("inventory_quantity"),
@@ -113,29 +140,19 @@ def track_stock(store: Store, output: str, batching: Batching = Batching(), bloc
     )
     stock.replace(opening, INITIAL)
 
-    def apply(sales: DataFrame, version: int) -> None:
+    def apply(batch: DataFrame, version: int) -> None:
         before = stock.read(before=version)
-        levels = before.select("product_id", or_zero("inventory_quantity").alias("opening_stock"))
+        sales = batch.withColumnRenamed("quantity", "demand")
+        levels = before.select("product_id", F.col("inventory_quantity").alias("opening_stock"))
         ledger = materialize(allocate_stock(sales, levels, ["transaction_id"], block_rows).rows)
-        accepted = F.col("demand") <= F.col("stock_before")
-        moves = ledger.groupBy("product_id").agg(
-            F.min("stock_after").alias("closing"),
-            total(F.when(accepted, F.col("total_price_paid"))).alias("earned"),
-            F.count_if(accepted).alias("accepted"),
-            F.count_if(~accepted).alias("refused"),
-            F.min(F.when(~accepted, F.col("transaction_id"))).alias("first_refused"),
+        short = ledger.where(~F.col("accepted")).withColumnRenamed("demand", "quantity")
+        concurrently(
+            store.spark,
+            lambda: stock.add(_after_ledger(before, ledger), version),
+            lambda: refused.add(short.select(*batch.columns, "stock_before"), version),
         )
-        after = before.join(moves, "product_id").select(
-            "product_id",
-            F.col("closing").alias("inventory_quantity"),
-            (F.col("revenue_generated") + F.col("earned")).cast(MONEY).alias("revenue_generated"),
-            (F.col("accepted_sales") + F.col("accepted")).alias("accepted_sales"),
-            (F.col("refused_sales") + F.col("refused")).alias("refused_sales"),
-            F.least("first_refused_id", "first_refused").alias("first_refused_id"),
-        )
-        short = ledger.where(~accepted).select("transaction_id", "product_id", F.col("demand").alias("quantity"), "stock_before")
-        concurrently(store.spark, lambda: stock.add(after, version), lambda: refused.add(short, version))
 
-    sales = store.stream("purchases", batching.files_per_batch)
-    run_batches(sales.select("transaction_id", "product_id", F.col("quantity").alias("demand"), "total_price_paid"), output, batching, apply)
+    purchases = store.stream("purchases", batching.files_per_batch)
+    needed = purchases.select("transaction_id", "product_id", "quantity", "total_price_paid")
+    run_batches(needed, output, batching, apply)
     return stock.read()

@@ -71,7 +71,9 @@ def product(product_id: str, days_left: int = 10, **values) -> dict:
     return {"product_id": product_id, **usual, **values}
 
 
-def purchase(transaction_id: int, user_id: str, product_id: str, days_ago: int = 1, quantity: int = 1, **values) -> dict:
+def purchase(
+    transaction_id: int, user_id: str, product_id: str, days_ago: int = 1, quantity: int = 1, **values
+) -> dict:
     """A sale at 2.50 a unit."""
     return {
         "transaction_id": transaction_id,
@@ -141,6 +143,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     allergens = ["nuts", " Nuts ", "DAIRY", "dairy", "soy", "gluten", "", None, "only when, say, raw"]
     words = ["Crème", "brûlée", "OATS", "oats", "the", "Rye,", '"Best"', "x", "100%", "日本茶", "snack_pack", "Fig"]
+    edge_days = [-400, -56, -42, -28, -27, -7, -6, -1, 0, 1, 3, 3, 4, 7, 8, 9, 13, 14, 15, 20, 21, 29, 30, 31, 60, 63]
     shoppers = [
         shopper(
             f"U{number}",
@@ -154,7 +157,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     products = [
         product(
             f"P{number}",
-            pick([-400, -56, -42, -28, -27, -7, -6, -1, 0, 1, 3, 3, 4, 7, 8, 9, 13, 14, 15, 20, 21, 29, 30, 31, 60, 63]),
+            pick(edge_days),
             name=pick([" ", "  "]).join(rng.choices(words, k=pick([1, 2, 4]))),
             category=pick(CATEGORIES[:8]),
             brand=pick(["Mill", "Foods, Ltd", "Ø"]),

@@ -24,7 +24,8 @@ def test_backfill_merges_once_however_often_it_runs(spark, awkward, output):
     catalog.backfill_revenue(awkward, output)
     changes = catalog.backfill_revenue(awkward, output)
 
-    merged = f"""SELECT p.* REPLACE (c.revenue_generated AS revenue_generated, c.inventory_quantity AS inventory_quantity)
+    merged = f"""
+        SELECT p.* REPLACE (c.revenue_generated AS revenue_generated, c.inventory_quantity AS inventory_quantity)
         FROM products p JOIN ({catalog_sql.REVENUE_INVENTORY_BACKFILL}) c USING (product_id)"""
     assert_matches_sql(read_output(spark, output, "products"), merged, awkward.location)
     assert read_output(spark, output, "stock_conflicts").count() == changes.where("stock_conflict").count() > 0
@@ -41,8 +42,10 @@ def test_backfill_modes(awkward, output):
 
 
 def test_export_reads_back_any_text(spark, tmp_path, output):
-    names = ["", " padded ", 'a "quoted", text', '"', '""', "two\nlines", "a\r\nb", "a\rb", "\r", "back\\slash\\", '\\"', "#1", "null", "日本茶\t"]
-    store = Store(spark, write_store(tmp_path, products=[product(f"#{place}", name=name) for place, name in enumerate(names)]))
+    names = ["", " padded ", 'a "quoted", text', '"', '""', "two\nlines", "a\r\nb", "a\rb", "\r"]
+    names += ["back\\slash\\", '\\"', "#1", "null", "日本茶\t"]
+    products = [product(f"#{place}", name=name) for place, name in enumerate(names)]
+    store = Store(spark, write_store(tmp_path, products=products))
     columns = [name for name in csv_layout("products") if name != "allergens"]
     assert_rows(catalog.export_catalog(store, output, REPORT_DATE).select(*columns), store.products.select(*columns))
 
@@ -53,7 +56,8 @@ def test_review_writes_the_remaining_data(spark, awkward, output):
     removed = read_output(spark, output, "removed").first()
     for name in ("products", "purchases"):
         assert 0 < removed[f"{name}_removed"] == awkward.table(name).count() - read_output(spark, output, name).count()
-    highest = f"FROM ({risk_sql.LIVE_CATALOG_REVIEW}) ORDER BY round(dead_stock_risk_score, 9) DESC, product_id LIMIT 10"
+    highest = f"""FROM ({risk_sql.LIVE_CATALOG_REVIEW})
+        ORDER BY round(dead_stock_risk_score, 9) DESC, product_id LIMIT 10"""
     assert_matches_sql(read_output(spark, output, "highest_risk").drop("rank"), highest, awkward.location)
 
 
@@ -72,16 +76,19 @@ def test_catching_up_on_more_than_a_week(spark, awkward, output):
     assert_matches_sql(rises, ten_days, awkward.location)
     final = f"""SELECT product_id, coalesce(arg_max(new_discount, as_of), min(current_discount_percent)) AS final
         FROM products LEFT JOIN ({ten_days}) USING (product_id) GROUP BY product_id"""
-    written = read_output(spark, output, "products").select("product_id", F.col("current_discount_percent").alias("final"))
+    written = read_output(spark, output, "products").selectExpr("product_id", "current_discount_percent AS final")
     assert_matches_sql(written, final, awkward.location)
 
 
 def test_daily_run_from_csv_files(spark, awkward, tmp_path, output):
     for name in ("shoppers", "products", "purchases", "stop_words"):
-        fields = (F.to_json(F.array_compact(field)).alias(field) if kind == TEXT_LIST else field for field, kind in csv_layout(name).items())
+        fields = (
+            F.to_json(F.array_compact(field)).alias(field) if kind == TEXT_LIST else field
+            for field, kind in csv_layout(name).items()
+        )
         write_csv(awkward.table(name).select(*fields), f"{tmp_path}/{name}.csv")
 
-    cli.main(["daily-run", "--input", str(tmp_path), "--format", "csv", "--output", output, "--as-of", str(REPORT_DATE)])
+    cli.main(f"daily-run --input {tmp_path} --format csv --output {output} --as-of {REPORT_DATE}".split())
 
     written = {
         "decisions": pricing_sql.DAILY_MARKDOWN_RUN,
@@ -105,7 +112,7 @@ def test_an_expired_product_fails_the_analysis(awkward):
 def test_points_campaign_reports_on_the_stock_at_risk(spark, awkward, output):
     offers = campaigns.points_campaign(awkward, output, REPORT_DATE)
 
-    at_risk = {row.product_id: row.days_until_expiry for row in read_output(spark, output, "products_at_risk").collect()}
+    at_risk = dict(read_output(spark, output, "products_at_risk").select("product_id", "days_until_expiry").collect())
     report = read_output(spark, output, "risk_report").first()
     assert {row.product_id for row in offers.collect()} <= at_risk.keys()
     assert report.products_at_risk == len(at_risk)
@@ -113,7 +120,8 @@ def test_points_campaign_reports_on_the_stock_at_risk(spark, awkward, output):
 
 
 def test_snapshot_takes_a_supplied_enriched_table(spark, tmp_path, output):
-    data_dir = write_store(tmp_path, products=[product("P1")], products_enriched=[{"product_id": "P1", "risk_score": 0.123}])
+    supplied = [{"product_id": "P1", "risk_score": 0.123}]
+    data_dir = write_store(tmp_path, products=[product("P1")], products_enriched=supplied)
     summary = models.refresh_snapshot(Store(spark, data_dir), output, REPORT_DATE).first()
     assert (summary.live_products, summary.similarity_rows) == (1, 0)
     assert read_output(spark, output, "products_enriched").first().risk_score == 0.123
@@ -153,9 +161,10 @@ def test_tables_can_come_from_a_catalog(spark, awkward):
 
 def test_command_line_runs_queries_and_shows_outputs(spark, awkward_dir, tmp_path, output, capsys):
     saved = f"{tmp_path}/page"
-    cli.main(["query", "catalog_pages", "--input", awkward_dir, "--include-expired", "--page-size", "100", "--page", "2", "--save", saved])
+    options = "--include-expired --page-size 100 --page 2"
+    cli.main(f"query catalog_pages --input {awkward_dir} {options} --save {saved}".split())
     assert spark.read.parquet(saved).count() == 24
 
-    cli.main(["track-weekly-sales", "--input", awkward_dir, "--output", output, "--files-per-batch", "1", "--rows", "0"])
+    cli.main(f"track-weekly-sales --input {awkward_dir} --output {output} --files-per-batch 1 --rows 0".split())
     cli.main(["show", "--output", output, "--table", "weekly_sales", "--where", "product_id = 'P0'"])
     assert "|P0 " in capsys.readouterr().out

@@ -50,7 +50,7 @@ def test_upserts_survive_compaction(spark, output, monkeypatch):
 
     assert_rows(table.read(before=3), [("a", 2), ("b", 0)])
     assert_rows(read_output(spark, output, "pairs"), [("a", 2), ("b", 0), ("c", 3), ("d", 4)])
-    assert [Path(path).name[:10] for path in superseded(spark, table.folder)] == [f"{number:010d}" for number in range(3)]
+    assert [int(Path(path).name[:10]) for path in superseded(spark, table.folder)] == [0, 1, 2]
 
 
 def test_a_scope_removes_only_its_own_tables(spark):

@@ -40,7 +40,8 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, plan_of):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
-    facts = session.range(60_000, numPartitions=8).select(key.alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    text = F.sha2(F.col("id").cast("string"), 256)
+    facts = session.range(60_000, numPartitions=8).select(key.alias("key"), text.alias("text"))
 
     joined = lookup(facts, facts.groupBy("key").count(), "key").groupBy("key").agg(F.max("text"), F.max("count"))
 

@@ -7,11 +7,11 @@ from statistics import mean
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from larder.operators.recommend.collaborative import TasteModel, by_taste
 from larder.operators.recommend.content import content_features, content_vectors
 from larder.operators.recommend.hybrid import offer_facts
+from larder.operators.search.lengths import FrontSize
 from larder.plans import campaigns, models
 from larder.queries import REPORT_DATE, recommendations, recommendations_sql, shoppers_sql
 from larder.queries.common_sql import PRICED, SUITABLE, TODAY
@@ -26,14 +26,16 @@ class Facts:
 
     def __init__(self, data_dir: str, purchases: str = "FROM purchases", rank: int = 50) -> None:
         self.data_dir = data_dir
-        self.products = {row["product_id"]: row for row in sql_records(f"WITH {PRICED} FROM priced WHERE d > 0", data_dir)}
+        live = sql_records(f"WITH {PRICED} FROM priced WHERE d > 0", data_dir)
+        self.products = {row["product_id"]: row for row in live}
         self.suitable = defaultdict(set)
         for user, product in self.rows(f"WITH {SUITABLE} SELECT user_id, product_id FROM suitable"):
             if product in self.products:
                 self.suitable[user].add(product)
         matrix = dense_matrix(purchases, data_dir)
         tastes = np.linalg.svd(matrix, full_matrices=False)[2][:rank]
-        self.ratings = pd.DataFrame(matrix.to_numpy() @ tastes.T @ tastes, matrix.index, matrix.columns).to_dict("index")
+        ratings = matrix.to_numpy() @ tastes.T @ tastes
+        self.ratings = pd.DataFrame(ratings, matrix.index, matrix.columns).to_dict("index")
         self.bought = {user: set(row.index[row > 0]) for user, row in matrix.iterrows()}
 
     def rows(self, statement: str) -> list[tuple]:
@@ -41,7 +43,7 @@ class Facts:
 
     def by_taste(self, user: str, count: int) -> dict[str, float]:
         new = self.suitable[user] & self.ratings[user].keys() - self.bought[user]
-        return best({product: self.ratings[user][product] * (1 + self.products[product]["u"]) for product in new}, count)
+        return best({name: self.ratings[user][name] * (1 + self.products[name]["u"]) for name in new}, count)
 
 
 def best(scores: dict[str, float], count: int) -> dict[str, float]:
@@ -52,7 +54,7 @@ def test_taste_search_is_exact_for_its_model(spark, awkward):
     model = TasteModel.fit(awkward.purchases, rank=30)
     priced = offer_facts(priced_catalog(spark, awkward.location))
 
-    found = by_taste(model, awkward.shoppers, priced, awkward.purchases, count=4, front_rows=6)
+    found = by_taste(model, awkward.shoppers, priced, awkward.purchases, count=4, front_size=FrontSize(6, 6))
 
     facts, products = Facts(awkward.location), model.products.collect()
     facts.ratings = {
@@ -116,7 +118,8 @@ def test_plan_for_the_most_active_shoppers(spark, sample_dir, output):
     sales = f"SELECT purchases.* FROM purchases JOIN products USING (product_id) WHERE expiry_date >= {TODAY}"
     facts = Facts(sample_dir, sales, rank=20)
     features = content_features(store.products.where(f"expiry_date >= {TODAY}"))
-    vectors = {row.id: np.bincount(row.dims, row.weights) for row in content_vectors(features, store.stop_words).collect()}
+    described = content_vectors(features, store.stop_words).collect()
+    vectors = {row.id: np.bincount(row.dims, row.weights) for row in described}
     recent = facts.rows(shoppers_sql.RECENT_PRODUCTS.replace("purchases", f"({sales})"))
     expected = []
     for user, count in facts.rows(f"SELECT user_id, count(*) FROM ({sales}) GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"):

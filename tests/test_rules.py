@@ -28,7 +28,8 @@ from tests.making import product, write_store
 @pytest.fixture
 def evaluate(spark):
     def value_of(expression: Column, **columns):
-        return spark.range(1).withColumns({name: F.lit(value) for name, value in columns.items()}).select(expression).first()[0]
+        row = spark.range(1).withColumns({name: F.lit(value) for name, value in columns.items()})
+        return row.select(expression).first()[0]
 
     return value_of
 
@@ -45,7 +46,9 @@ def test_percentages_round_half_away_from_zero(evaluate, part, whole, expected):
     assert evaluate(rounded_percent(F.lit(Decimal(part)), F.lit(Decimal(whole)), 2)) == Decimal(expected)
 
 
-@pytest.mark.parametrize(("days", "shelf_life", "expected"), [(1, 100, 5), (1, 20, 3), (90, 100, 40), (90, 365, 60), (9, 2, 0)])
+@pytest.mark.parametrize(
+    ("days", "shelf_life", "expected"), [(1, 100, 5), (1, 20, 3), (90, 100, 40), (90, 365, 60), (9, 2, 0)]
+)
 def test_upper_bounds_of_a_threshold_win(evaluate, days, shelf_life, expected):
     assert evaluate(thresholds.bounded_threshold(F.lit(days), F.lit(shelf_life))) == expected
 
@@ -67,7 +70,10 @@ def test_recommended_discounts_round_halves_to_even_under_a_ceiling(evaluate, ur
     assert evaluate(discount, price_mrp=200, sales_velocity=1.0, days_until_expiry=5) == expected
 
 
-@pytest.mark.parametrize(("old", "days", "expected"), [("37.5", 5, "42.5"), ("32.5", 5, "42.5"), ("48", 1, "50"), ("60", 1, "60"), ("0", 0, "0")])
+@pytest.mark.parametrize(
+    ("old", "days", "expected"),
+    [("37.5", 5, "42.5"), ("32.5", 5, "42.5"), ("48", 1, "50"), ("60", 1, "60"), ("0", 0, "0")],
+)
 def test_markdown_steps(evaluate, old, days, expected):
     state = {"current_discount": Decimal(old), "days_until_expiry": days, "threshold": 10, "is_dead_stock_risk": 1}
     assert evaluate(pricing.marked_down_discount(), **state) == Decimal(expected)
@@ -114,7 +120,8 @@ def test_alert_levels_and_nested_prices(spark, awkward):
     priced = priced_catalog(spark, awkward.location)
     assert {row.risk_level for row in prices.alerts(priced, "MEDIUM").collect()} == {"MEDIUM", "HIGH", "CRITICAL"}
     assert {row.category for row in prices.alerts(priced, "LOW", "Meat").collect()} == {"Meat"}
-    nested = dict(prices.attach_prices(spark.sql("SELECT explode(array('P0', 'gone')) AS product_id"), priced).collect())
+    wanted = spark.sql("SELECT explode(array('P0', 'gone')) AS product_id")
+    nested = dict(prices.attach_prices(wanted, priced).collect())
     assert nested["gone"] is None
     assert nested["P0"] == priced.where("product_id = 'P0'").select(*prices.PRICE_COLUMNS).first()
 
@@ -122,7 +129,8 @@ def test_alert_levels_and_nested_prices(spark, awkward):
 def test_minimum_margin(spark, tmp_path):
     rows = [product(f"P{revenue}", inventory_quantity=90, revenue_generated=revenue) for revenue in (100, 125, 200)]
     summary = profit.profitability_summary(Store(spark, write_store(tmp_path, products=rows)).products, min_margin=20)
-    assert_rows(summary.select("category", "products_analyzed", "average_profit_margin"), [("ALL", 2, 35.0), ("Grains", 2, 35.0)])
+    expected = [("ALL", 2, 35.0), ("Grains", 2, 35.0)]
+    assert_rows(summary.select("category", "products_analyzed", "average_profit_margin"), expected)
 
 
 def test_content_of_products_that_differ_only_in_discount(spark, tmp_path):

@@ -12,12 +12,14 @@ from larder.queries import REPORT_DATE, streams_sql
 from larder.sources.outputs import Table, read_output
 from larder.sources.store import Store
 from larder.streaming import feedback, sales
-from larder.streaming.runner import Batching
+from larder.streaming.runner import Batching, run_batches, run_updates
 from tests.comparing import assert_rows, dense_matrix, run_sql
 from tests.making import add_file, awkward_tables, stopped_before_commit, write_store
 
 ONE_FILE = Batching(files_per_batch=1)
 
+monitor_risk = partial(sales.monitor_risk, as_of=REPORT_DATE)
+
 
 @pytest.mark.parametrize(
     ("job", "source", "table", "statement"),
@@ -25,7 +27,7 @@ ONE_FILE = Batching(files_per_batch=1)
         (sales.track_weekly_sales, "purchases", "weekly_sales", streams_sql.WEEKLY_SALES_STREAM),
         (sales.track_last_purchases, "purchases", "shoppers", streams_sql.LAST_PURCHASE_STREAM),
         (sales.write_back_discounts, "purchases", "products", streams_sql.DISCOUNT_WRITEBACK_STREAM),
-        (partial(sales.monitor_risk, as_of=REPORT_DATE), "purchases", "product_status", streams_sql.RISK_MONITOR_STREAM),
+        (monitor_risk, "purchases", "product_status", streams_sql.RISK_MONITOR_STREAM),
         (sales.track_stock, "purchases", "stock", streams_sql.STOCK_REVENUE_STREAM),
         (feedback.ingest_feedback, "feedback_events", "interactions", streams_sql.FEEDBACK_INGEST_STREAM),
     ],
@@ -77,3 +79,14 @@ def test_model_is_refitted_when_the_history_passes_a_hundred_and_at_the_end(spar
     assert Table(spark, f"{output}/models").versions() == [0, 1]
     assert {row[2:] for row in components} == {(750, *matrix.shape)}
     assert [row.singular_value for row in components] == pytest.approx(np.linalg.svdvals(matrix)[:50], abs=1e-3)
+
+
+def test_batches_run_with_adaptive_execution(awkward, tmp_path):
+    settings = []
+
+    def note(batch, _):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    run_batches(awkward.stream("purchases"), f"{tmp_path}/rows", Batching(), note)
+    run_updates(awkward.stream("purchases").groupBy("user_id").count(), f"{tmp_path}/groups", Batching(), note)
+    assert settings == ["true", "true"]

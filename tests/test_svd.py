@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from larder.operators import svd
+from larder.operators.linalg.svd import truncated_svd
+from larder.operators.linalg.tiled import TILE_ENTRIES
 from larder.operators.recommend.collaborative import TasteModel
 from larder.queries.recommendations import collaborative_factors
 from tests.comparing import assert_rows, dense_matrix
@@ -28,9 +29,9 @@ def sparse_with_full_row_and_column() -> np.ndarray:
     ("matrix", "rank", "tile_entries"),
     [
         (sparse_with_full_row_and_column(), 12, 150),
-        (np.outer(np.arange(1.0, 9), np.arange(1.0, 200)), 8, svd.TILE_ENTRIES),
-        (np.zeros((3, 4)), 3, svd.TILE_ENTRIES),
-        (np.array([[2.5]]), 1, svd.TILE_ENTRIES),
+        (np.outer(np.arange(1.0, 9), np.arange(1.0, 200)), 8, TILE_ENTRIES),
+        (np.zeros((3, 4)), 3, TILE_ENTRIES),
+        (np.array([[2.5]]), 1, TILE_ENTRIES),
     ],
     ids=["many tiles", "rank one", "all zero", "one entry"],
 )
@@ -38,7 +39,7 @@ def test_decomposition_of_odd_matrices(spark, matrix, rank, tile_entries):
     entries = [(str(row), str(column), float(value)) for (row, column), value in np.ndenumerate(matrix) if value >= 0]
     frame = spark.createDataFrame(entries, "row string, column string, value double")
 
-    result = svd.truncated_svd(frame, 12, tile_entries)
+    result = truncated_svd(frame, 12, tile_entries)
 
     rows, columns = (
         np.array([row.factors for row in sorted(side.collect(), key=lambda row: int(row.key))])
