@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import ratio
-from larder.functions.risk import expiry_score
+from larder.functions.risk import expiry_score, projected_sales
 from larder.sources.schemas import PERCENT
 
 # How much more or less pressing expiry is in a category; 1 for the others.
@@ -29,7 +29,8 @@ REPEAT_CEILING = 20
 
 
 def _urgency_factors() -> list[Column]:
-    velocity, stock, projected = F.col("sales_velocity"), F.col("inventory_quantity"), F.col("projected_sales")
+    velocity, stock = F.col("sales_velocity"), F.col("inventory_quantity")
+    projected = projected_sales(F.col("days_until_expiry"))
     by_category = [F.when(F.col("category") == name, factor) for name, factor in PERISHABILITY.items()]
     surplus = F.least(ratio(stock, projected) - 1, F.lit(0.3))
     return [
@@ -97,15 +98,12 @@ def discounted(price: Column, discount: Column) -> Column:
     return price * (100 - discount.cast(PERCENT)) * Decimal("0.01")
 
 
-@cache
-def marked_down_discount() -> Column:
-    """Today's markdown: a flagged product closes as much of the gap to 50% as of its threshold has passed."""
-    old, days, threshold = F.col("current_discount"), F.col("days_until_expiry"), F.col("threshold")
+def marked_down_discount(old: Column, days: Column, threshold: Column, flagged: Column) -> Column:
+    """A day's markdown: a flagged product closes as much of the gap to 50% as of its threshold has passed."""
     # One division of whole numbers, so that exact halves stay exact and go to the even step.
     steps = F.rint(ratio((threshold - days) * (USUAL_CEILING - old) * 100, threshold * MARKDOWN_STEP * 100))
     raised = F.least(old + steps.cast("int") * MARKDOWN_STEP, F.lit(USUAL_CEILING))
-    due = (F.col("is_dead_stock_risk") == 1) & (days > 0)
-    return F.when(due, F.greatest(raised, old)).otherwise(old).cast(PERCENT)
+    return F.when(flagged & (days > 0), F.greatest(raised, old)).otherwise(old).cast(PERCENT)
 
 
 def minimum_discount(days: Column) -> Column:

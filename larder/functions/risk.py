@@ -1,6 +1,7 @@
 """Dead-stock rules and scores.
 
-They read a product's stored columns and those that `larder.operators.sales.with_pace` adds.
+They read a product's stored columns and those that `larder.operators.sales.with_pace` adds. A product that is
+out of time will sell nothing more, so every rule that projects sales flags it.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import clamp, holds, ratio
+from larder.functions.numbers import clamp, holds, or_zero, ratio
 
 # Warning period in days of the rules that do not adapt it to the product.
 FIXED_THRESHOLD = 30
@@ -23,16 +24,21 @@ LENIENT_SAFE_SALES = 50
 LEVEL_SCORES = {"CRITICAL": 0.75, "HIGH": 0.5, "MEDIUM": 0.25, "LOW": 0.0}
 
 
-def falls_short(threshold: Column | int, safe_sales: Column | int = SAFE_SALES) -> Column:
+def projected_sales(days: Column) -> Column:
+    """Units that will sell in so many days. One division, so that comparisons with whole units are exact."""
+    return or_zero(ratio(F.col("total_quantity_sold") * days, "days_on_market"))
+
+
+def falls_short(threshold: Column | int, safe_sales: int = SAFE_SALES) -> Column:
     """Inside the threshold and on course to sell fewer than `safe_sales` units."""
-    return holds((F.col("days_until_expiry") <= threshold) & (F.col("projected_sales") < safe_sales))
+    days = F.col("days_until_expiry")
+    return holds((days <= threshold) & (projected_sales(days) < safe_sales))
 
 
-@cache
-def at_risk_adaptive() -> Column:
-    """The rule behind pricing: out of time, or unlikely to sell a safe amount and half the stock."""
-    safe_sales = F.greatest(F.lit(SAFE_SALES), F.col("inventory_quantity") / 2)
-    return (F.col("days_until_expiry") <= 0) | falls_short(F.col("threshold"), safe_sales)
+def at_risk_adaptive(days: Column, threshold: Column) -> Column:
+    """The rule behind pricing: inside the threshold and unlikely to sell a safe amount and half the stock."""
+    enough = F.greatest(F.lit(SAFE_SALES), F.col("inventory_quantity") / 2)
+    return holds((days <= threshold) & (projected_sales(days) < enough))
 
 
 def at_risk_fixed() -> Column:

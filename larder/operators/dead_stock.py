@@ -42,7 +42,7 @@ def category_thresholds(sold: DataFrame) -> DataFrame:
     )
 
 
-def with_base_thresholds(products: DataFrame, purchases: DataFrame) -> DataFrame:
+def _with_base_thresholds(products: DataFrame, purchases: DataFrame) -> DataFrame:
     """Every product with its `sales_counters` and its category's base threshold."""
     # Both the categories and the products need the counters; written down, they cost one scan of purchases.
     sold = products.join(materialize(sales_counters(purchases)), "product_id", "left")
@@ -64,24 +64,20 @@ def _multiplier_columns(as_of: date, seasonal: bool) -> dict[str, Column]:
 
 def with_flag(products: DataFrame) -> DataFrame:
     """Set `is_dead_stock_risk` on products that carry their pace and `threshold`."""
-    return products.withColumn("is_dead_stock_risk", flag(risk.at_risk_adaptive()))
+    at_risk = risk.at_risk_adaptive(F.col("days_until_expiry"), F.col("threshold"))
+    return products.withColumn("is_dead_stock_risk", flag(at_risk))
 
 
-def rate(products: DataFrame, as_of: date, seasonal: bool = True) -> DataFrame:
-    """Add one day's pace, multipliers, `threshold` and flag to the rows of `with_base_thresholds`."""
+def rate_catalog(products: DataFrame, purchases: DataFrame, as_of: date, seasonal: bool = True) -> DataFrame:
+    """Every product with its pace of sale, `MULTIPLIERS`, adaptive `threshold` and `is_dead_stock_risk`."""
     days = prod(map(F.col, MULTIPLIERS), start=F.col("base_threshold"))
     return with_flag(
-        with_pace(products, as_of)
+        with_pace(_with_base_thresholds(products, purchases), as_of)
         .withColumns(_multiplier_columns(as_of, seasonal))
         .withColumn("threshold", thresholds.bounded_threshold(days, F.col("shelf_life_days")))
     )
 
 
-def rate_catalog(products: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:
-    """Every product with its pace of sale, adaptive `threshold` and `is_dead_stock_risk`."""
-    return rate(with_base_thresholds(products, purchases), as_of)
-
-
 def threshold_factors(rated: DataFrame) -> DataFrame:
     """Each product's threshold beside the factors that it came from."""
     return rated.select(
@@ -206,7 +202,7 @@ def compare_rules(rated: DataFrame) -> DataFrame:
     """Live products and stock at cost for each combination of the six rules' verdicts."""
     threshold = F.col("threshold")
     verdicts = live(rated).groupBy(
-        risk.at_risk_adaptive().alias("by_inventory"),
+        (F.col("is_dead_stock_risk") == 1).alias("by_inventory"),
         risk.falls_short(threshold).alias("by_80"),
         risk.falls_short(threshold, risk.LENIENT_SAFE_SALES).alias("by_50"),
         risk.at_risk_fixed().alias("by_30_days"),
@@ -221,7 +217,7 @@ def compare_rules(rated: DataFrame) -> DataFrame:
 
 def review_unexpired(products: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:
     """Rate unexpired products by the lenient rule, with thresholds learned from them and their sales alone."""
-    rated = rate(with_base_thresholds(products.where(~is_expired(as_of)), purchases), as_of, seasonal=False)
+    rated = rate_catalog(products.where(~is_expired(as_of)), purchases, as_of, seasonal=False)
     threshold = F.col("threshold")
     return rated.select(
         "product_id",

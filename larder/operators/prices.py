@@ -9,14 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import pricing, risk, thresholds
-from larder.functions.dates import is_live
+from larder.functions.dates import days_until_expiry, is_live
 from larder.functions.numbers import or_zero
-from larder.operators.dead_stock import live, rate, rate_catalog, with_base_thresholds, with_flag
-from larder.operators.joins import lookup, stack
+from larder.operators.dead_stock import live, rate_catalog, with_flag
+from larder.operators.joins import lookup
 from larder.operators.ranking import best_first, top_rows
-from larder.operators.sales import COUNTERS
 from larder.sources.schemas import MONEY, PERCENT
-from larder.sources.scratch import materialize
 
 PRICE_COLUMNS = (
     "urgency_score",
@@ -33,18 +31,7 @@ OFFER_COLUMNS = tuple(name for name in PRICE_COLUMNS if name not in ("discount_i
 # Urgency above which a product counts as pressing, and mean urgency above which its category does.
 HIGH_URGENCY, ATTENTION_URGENCY = 0.5, 0.4
 
-# Consecutive markdown days that are chained in one plan before the result is written down.
-_DAYS_PER_PLAN = 7
-_MARKDOWN_INPUTS = (
-    "product_id",
-    "category",
-    "expiry_date",
-    "shelf_life_days",
-    "price_mrp",
-    "current_discount_percent",
-    "inventory_quantity",
-    "base_threshold",
-)
+_MARKDOWN_DAY = f"struct<as_of:date,days_until_expiry:int,threshold:int,old_discount:{PERCENT},new_discount:{PERCENT}>"
 
 
 @cache
@@ -85,10 +72,7 @@ def quick_quotes(rated: DataFrame, period_days: int = 30) -> DataFrame:
     """Prices on a rough pace, the number of sales spread over a fixed period, whatever their dates."""
     sales = or_zero("transaction_count")
     rough = rated.withColumns(
-        {
-            "sales_velocity": sales / period_days,
-            "projected_sales": sales * F.col("days_until_expiry") / period_days,
-        }
+        {"total_quantity_sold": sales, "days_on_market": F.lit(period_days), "sales_velocity": sales / period_days}
     )
     quotes = with_prices(with_flag(rough))
     return quotes.select("product_id", "name", "days_until_expiry", "is_dead_stock_risk", *PRICE_COLUMNS)
@@ -140,9 +124,9 @@ def alerts(priced: DataFrame, min_level: str = "HIGH", category: str | None = No
 
 def with_markdown(rated: DataFrame) -> DataFrame:
     """Add one day's markdown as `old_discount`, `new_discount` and `changed`."""
-    marked = rated.withColumns(
-        {"old_discount": F.col("current_discount"), "new_discount": pricing.marked_down_discount()}
-    )
+    old, flagged = F.col("current_discount"), F.col("is_dead_stock_risk") == 1
+    new = pricing.marked_down_discount(old, F.col("days_until_expiry"), F.col("threshold"), flagged)
+    marked = rated.withColumns({"old_discount": old, "new_discount": new})
     return marked.withColumn("changed", F.col("new_discount") != F.col("old_discount"))
 
 
@@ -152,28 +136,33 @@ def apply_markdown(marked: DataFrame) -> DataFrame:
     return marked.withColumns({"current_discount_percent": stored, "current_discount": or_zero(stored)})
 
 
-def markdown_days(products: DataFrame, purchases: DataFrame, first_day: date, days: int) -> DataFrame:
+def _add_markdown_day(earlier: Column, day: Column) -> Column:
+    old = F.coalesce(F.try_element_at(earlier, F.lit(-1))["new_discount"], "current_discount")
+    days = days_until_expiry(day)
+    fixed = F.col("base_threshold") * F.col("velocity_multiplier") * F.col("price_multiplier")
+    adapted = fixed * thresholds.discount_multiplier(old) * thresholds.seasonal_multiplier(F.col("category"), day)
+
+    def step(threshold: Column) -> Column:
+        new = pricing.marked_down_discount(old, days, threshold, risk.at_risk_adaptive(days, threshold))
+        return F.struct(day, days, threshold, old, new).cast(_MARKDOWN_DAY)
+
+    todays_threshold = F.array(thresholds.bounded_threshold(adapted, F.col("shelf_life_days")))
+    return F.concat(earlier, F.transform(todays_threshold, step))
+
+
+def markdown_days(rated: DataFrame, first_day: date, days: int) -> DataFrame:
     """One row per product and day on which consecutive daily markdowns raise its discount.
 
-    A day depends only on the product's own discount of the day before, so the days are chained within
-    each row and need no shuffle.
+    A day depends only on the product's own discount of the day before, so the days are folded within each
+    row and need no shuffle.
     """
     if days < 1:
         raise ValueError(f"days must be at least 1, not {days}")
-    in_reach = F.col("expiry_date") <= F.lit(first_day + timedelta(days + thresholds.MAX_DAYS))
-    state = with_base_thresholds(products, purchases).where(is_live(first_day) & in_reach)
-    carried, changes = [*_MARKDOWN_INPUTS, *COUNTERS], []
-    for start in range(0, days, _DAYS_PER_PLAN):
-        steps = []
-        for offset in range(start, min(days, start + _DAYS_PER_PLAN)):
-            day = first_day + timedelta(offset)
-            step = F.struct(F.lit(day).alias("as_of"), "days_until_expiry", "threshold", "old_discount", "new_discount")
-            marked = apply_markdown(with_markdown(rate(state, day)))
-            state = marked.select(*carried, *steps, step.alias(f"day_{offset}"))
-            steps.append(f"day_{offset}")
-        state = materialize(state)
-        changes.append(state.select("product_id", F.inline(F.array(*steps))))
-    return stack(*changes).where(F.col("new_discount") > F.col("old_discount"))
+    last_day = first_day + timedelta(days - 1)
+    in_reach = rated.where(is_live(first_day) & (days_until_expiry(last_day) <= thresholds.MAX_DAYS))
+    calendar = F.sequence(F.lit(first_day), F.lit(last_day))
+    steps = F.aggregate(calendar, F.array().cast(f"array<{_MARKDOWN_DAY}>"), _add_markdown_day)
+    return in_reach.select("product_id", F.inline(steps)).where(F.col("new_discount") > F.col("old_discount"))
 
 
 def view_discounts(feedback_events: DataFrame, products: DataFrame) -> DataFrame:

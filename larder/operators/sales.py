@@ -62,18 +62,16 @@ def sales_summary(purchases: DataFrame) -> DataFrame:
 
 @cache
 def _pace_columns(as_of: date) -> dict[str, Column]:
-    units, days = or_zero("total_quantity_sold"), days_until_expiry(as_of)
+    units = or_zero("total_quantity_sold")
     on_market = days_spanned("first_sale_date", "last_sale_date")
     return {
-        "days_until_expiry": days,
+        "days_until_expiry": days_until_expiry(as_of),
         "current_discount": or_zero("current_discount_percent"),
         "total_quantity_sold": units,
         "days_on_market": on_market,
         "days_since_last_sale": F.coalesce(F.datediff(F.lit(as_of), "last_sale_date"), F.lit(NEVER_SOLD_DAYS)),
         "deal_engagement_rate": or_zero(ratio("engaged_sales", "transaction_count")),
         "sales_velocity": or_zero(ratio(units, on_market)),
-        # Velocity times days as a single division, so that comparisons with whole units are exact.
-        "projected_sales": or_zero(ratio(units * days, on_market)),
     }
 
 

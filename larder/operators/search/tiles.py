@@ -10,13 +10,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.functions.numbers import SCORE_STEPS, SCORE_TOLERANCE
 from larder.operators.joins import lookup, stack
 from larder.operators.ranking import best_first, top_per_group
-from larder.session import shuffle_width
+from larder.session import deal_groups, shuffle_width
 from larder.sources.scratch import materialize
 
 TILE_PROBES, TILE_ITEMS = 2048, 8192
@@ -24,7 +25,8 @@ TILE_PROBES, TILE_ITEMS = 2048, 8192
 # Probes that are scored at once, which keeps the score matrix of a tile at 16 MB.
 _CHUNK = 256
 
-_TILE = ["cell", "_probe_part", "_item_part"]
+# Items with up to this many dimensions between them are laid out as a matrix once for the whole tile.
+_FEW_DIMENSIONS = 512
 
 
 def fingerprint(*columns: Column | str) -> Column:
@@ -38,7 +40,7 @@ def padded_want(count: int, extra: Column) -> Column:
 
 
 def in_tiles(
-    probes: DataFrame, items: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema
+    probes: DataFrame, items: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
     """Apply `kernel` so that each probe meets each item of its `cell` in exactly one tile.
 
@@ -51,15 +53,19 @@ def in_tiles(
     )
     grid = materialize(grid.where(F.least("_probe_parts", "_item_parts") > 0))
 
-    def spread(rows: DataFrame, own: str, other: str):
-        placed = lookup(rows, grid, "cell").select(
-            *(F.col(name).alias(name) for name in rows.columns),
-            F.pmod(F.xxhash64("id"), f"_{own}_parts").alias(f"_{own}_part"),
-            F.explode(F.sequence(F.lit(0), F.col(f"_{other}_parts") - 1)).alias(f"_{other}_part"),
+    spark = probes.sparkSession
+    number = F.hash("cell") + F.col("_probe_part") * F.col("_item_parts") + F.col("_item_part")
+
+    def tiles_of(rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = (
+            lookup(rows, grid, "cell")
+            .withColumn(f"_{own}_part", F.pmod(F.xxhash64("id"), f"_{own}_parts"))
+            .withColumn(f"_{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_parts") - 1)))
+            .select(*rows.columns, number)
         )
-        return placed.repartition(shuffle_width(rows.sparkSession), *_TILE).groupBy(*_TILE)
+        return deal_groups(placed.toDF(*rows.columns, "_tile"), "_tile", shuffle_width(spark), "cell")
 
-    return spread(probes, "probe", "item").cogroup(spread(items, "item", "probe")).applyInArrow(kernel, schema)
+    return tiles_of(probes, "probe", "item").cogroup(tiles_of(items, "item", "probe")).applyInArrow(kernel, schema)
 
 
 def to_matrix(rows: pa.Table, axes: pa.Array, dims: str = "dims", weights: str | None = "weights") -> np.ndarray:
@@ -72,9 +78,18 @@ def to_matrix(rows: pa.Table, axes: pa.Array, dims: str = "dims", weights: str |
     return matrix[:, :-1]
 
 
-def _products(left: pa.Table, right: pa.Table, dims: str, weights: str | None) -> np.ndarray:
-    axes = pc.unique(pc.list_flatten(left[dims]))
-    return to_matrix(left, axes, dims, weights) @ to_matrix(right, axes, dims, weights).T
+def _products_with(items: pa.Table, dims: str, weights: str | None) -> Callable[[pa.Table], np.ndarray]:
+    """A function from some probes to their inner products with all the items."""
+    item_axes = pc.unique(pc.list_flatten(items[dims]))
+    if len(item_axes) <= _FEW_DIMENSIONS:
+        matrix = to_matrix(items, item_axes, dims, weights)
+        return lambda probes: to_matrix(probes, item_axes, dims, weights) @ matrix.T
+
+    def on_own_axes(probes: pa.Table) -> np.ndarray:
+        axes = pc.unique(pc.list_flatten(probes[dims]))
+        return to_matrix(probes, axes, dims, weights) @ to_matrix(items, axes, dims, weights).T
+
+    return on_own_axes
 
 
 def _leading(scores: np.ndarray, want: int, floors: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +104,7 @@ def _leading(scores: np.ndarray, want: int, floors: np.ndarray | None) -> tuple[
 
 
 def _chunks(probes: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    probes = probes.combine_chunks()
     wants = probes["want"].to_numpy()
     for want in np.unique(wants):
         places = np.flatnonzero(wants == want)
@@ -104,10 +120,12 @@ def _best_in_tile(probes: pa.Table, items: pa.Table) -> pa.Table:
     items = items.sort_by("id").combine_chunks()
     ids = items["id"].chunk(0).dictionary_encode()
     starts = np.flatnonzero(np.diff(ids.indices.to_numpy(), prepend=-1))
+    score = _products_with(items, "dims", "weights")
+    shared_tags = _products_with(items, "tags", None) if "tags" in items.column_names else None
     for want, chunk in _chunks(probes):
-        scores = _products(chunk, items, "dims", "weights")
-        if "tags" in chunk.column_names:
-            np.putmask(scores, _products(chunk, items, "tags", None) > 0, -np.inf)
+        scores = score(chunk)
+        if shared_tags:
+            np.putmask(scores, shared_tags(chunk) > 0, -np.inf)
         if len(starts) < len(items):
             scores = np.maximum.reduceat(scores, starts, axis=1)
         floors = chunk["floor"].to_numpy() if "floor" in chunk.column_names else None

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,6 +25,8 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_MIN_WIDTH = 8
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for the library. Any session with adaptive execution switched on works as well."""
@@ -38,7 +41,14 @@ def one_row(spark: SparkSession) -> DataFrame:
 
 def shuffle_width(spark: SparkSession) -> int:
     """Task count for stages whose cost is far above their input size, which Spark would otherwise merge."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or max(spark.sparkContext.defaultParallelism, _MIN_WIDTH))
+
+
+def deal_groups(rows: DataFrame, number: str, tasks: int, *keys: str) -> GroupedData:
+    """Group by a number and further keys, dealing the numbers out in turn; hashing a few leaves tasks idle."""
+    placed = rows.withColumn("_task", F.pmod(number, tasks).cast("int"))
+    return placed.repartitionById(tasks, "_task").groupBy("_task", number, *keys)
 
 
 def spread(rows: DataFrame) -> DataFrame:

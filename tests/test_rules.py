@@ -75,8 +75,8 @@ def test_recommended_discounts_round_halves_to_even_under_a_ceiling(evaluate, ur
     [("37.5", 5, "42.5"), ("32.5", 5, "42.5"), ("48", 1, "50"), ("60", 1, "60"), ("0", 0, "0")],
 )
 def test_markdown_steps(evaluate, old, days, expected):
-    state = {"current_discount": Decimal(old), "days_until_expiry": days, "threshold": 10, "is_dead_stock_risk": 1}
-    assert evaluate(pricing.marked_down_discount(), **state) == Decimal(expected)
+    new = pricing.marked_down_discount(F.lit(Decimal(old)), F.lit(days), threshold=F.lit(10), flagged=F.lit(True))
+    assert evaluate(new) == Decimal(expected)
 
 
 def test_week_one_holds_a_midweek_day(spark, tmp_path):
