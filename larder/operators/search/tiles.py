@@ -92,15 +92,19 @@ def _products_with(items: pa.Table, dims: str, weights: str | None) -> Callable[
     return on_own_axes
 
 
-def _leading(scores: np.ndarray, want: int, floors: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of each row's `want` highest finite scores; ties go to the lower column."""
-    if floors is None:
-        place = -min(want, scores.shape[1])
-        floors = np.partition(scores, place, axis=1)[:, place]
-    rows, columns = np.divmod(np.flatnonzero(scores > (floors - SCORE_TOLERANCE)[:, None]), scores.shape[1])
-    order = np.lexsort((columns, -np.rint(scores[rows, columns] * SCORE_STEPS), rows))
-    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < want]
-    return rows[kept], columns[kept]
+def _nth_highest(scores: np.ndarray, place: int) -> np.ndarray:
+    index = -min(place, scores.shape[1])
+    return np.partition(scores, index, axis=1)[:, index]
+
+
+def _leading(scores: np.ndarray, want: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's `want` highest scores that reach its floor; ties go to the lower column."""
+    width = scores.shape[1]
+    kept = scores > (floors - SCORE_TOLERANCE)[:, None]
+    crowded = np.flatnonzero(np.count_nonzero(kept, axis=1) > want)
+    standings = np.rint(scores[crowded] * SCORE_STEPS) - np.arange(width) / width
+    kept[crowded] &= standings >= _nth_highest(standings, want)[:, None]
+    return np.divmod(np.flatnonzero(kept), width)
 
 
 def _chunks(probes: pa.Table) -> Iterator[tuple[int, pa.Table]]:
@@ -128,7 +132,7 @@ def _best_in_tile(probes: pa.Table, items: pa.Table) -> pa.Table:
             np.putmask(scores, shared_tags(chunk) > 0, -np.inf)
         if len(starts) < len(items):
             scores = np.maximum.reduceat(scores, starts, axis=1)
-        floors = chunk["floor"].to_numpy() if "floor" in chunk.column_names else None
+        floors = chunk["floor"].to_numpy() if "floor" in chunk.column_names else _nth_highest(scores, want)
         rows, columns = _leading(scores, want, floors)
         hits = [chunk["id"].take(rows), ids.dictionary.take(columns), scores[rows, columns]]
         found.append(pa.table(hits, schema=schema))
