@@ -60,6 +60,7 @@ _OPTIONS = {
     "models": {"help": "output folder of a job that saved both models"},
     "exact": {"action": argparse.BooleanOptionalAction, "help": "search similar products exactly"},
     "reprice": {"action": "store_true", "help": "let prices react to every sale"},
+    "product_id": {},
     "category": {},
     "min_level": {"choices": list(LEVEL_SCORES)},
     "min_margin": {"type": float},

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.lists import allergen_set
@@ -89,13 +89,6 @@ def purchase_patterns(shoppers: DataFrame, purchases: DataFrame, products: DataF
     return shoppers.select("user_id").join(buyers, "user_id", "left").withColumns(zeros)
 
 
-def recent_products(purchases: DataFrame, count: int = 3) -> DataFrame:
-    """The products that each shopper most recently bought for the first time."""
-    firsts = purchases.groupBy("user_id", "product_id").agg(F.min("purchase_date").alias("first_purchase_date"))
-    recent = top_per_group(firsts, ["user_id"], [F.desc("first_purchase_date"), "product_id"], count)
-    return recent.select("user_id", "rank", "product_id", "first_purchase_date")
-
-
 def _activity(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("user_id").agg(
         F.count("*").alias("purchase_count"), F.sum("quantity").alias("total_quantity")
@@ -140,16 +133,31 @@ def product_popularity(purchases: DataFrame, exact: bool = True) -> DataFrame:
     )
 
 
-def interaction_matrix(interactions: DataFrame) -> DataFrame:
-    """The sparse shopper-by-product matrix, one row per pair; `strength` is the entry."""
+def interaction_matrix(interactions: DataFrame, *further: Column) -> DataFrame:
+    """The sparse shopper-by-product matrix, one row per pair with its `strength` and any further aggregates."""
     pairs = interactions.groupBy("user_id", "product_id").agg(
         F.sum("quantity").alias("total_quantity"),
         mean("quantity").alias("mean_quantity"),
         or_zero(mean("user_engaged_with_deal")).alias("engagement"),
+        *further,
     )
     return pairs.withColumn("strength", F.col("total_quantity") + ENGAGEMENT_WEIGHT * F.col("engagement"))
 
 
+def purchase_history(purchases: DataFrame) -> DataFrame:
+    """The `interaction_matrix` with each pair's `first_purchase_date`: all that the recommenders need of sales.
+
+    A job that writes it down once saves every recommender in it a scan and a shuffle of the purchases.
+    """
+    return interaction_matrix(purchases, F.min("purchase_date").alias("first_purchase_date"))
+
+
+def recent_products(history: DataFrame, count: int = 3) -> DataFrame:
+    """From a `purchase_history`, the products that each shopper most recently bought for the first time."""
+    recent = top_per_group(history, ["user_id"], [F.desc("first_purchase_date"), "product_id"], count)
+    return recent.select("user_id", "rank", "product_id", "first_purchase_date")
+
+
 def feedback_interactions(events: DataFrame) -> DataFrame:
     """Feedback events that name both a shopper and a product, in the shape of purchases."""
     kind = F.col("feedback_type")

@@ -42,15 +42,6 @@ def category_thresholds(sold: DataFrame) -> DataFrame:
     )
 
 
-def _with_base_thresholds(products: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Every product with its `sales_counters` and its category's base threshold."""
-    # Both the categories and the products need the counters; written down, they cost one scan of purchases.
-    sold = products.join(materialize(sales_counters(purchases)), "product_id", "left")
-    bases = category_thresholds(sold).select("category", "base_threshold")
-    # The catalog has eleven categories at most.
-    return sold.join(F.broadcast(bases), "category", "left")
-
-
 @cache
 def _multiplier_columns(as_of: date, seasonal: bool) -> dict[str, Column]:
     season = thresholds.seasonal_multiplier(F.col("category"), as_of)
@@ -68,16 +59,25 @@ def with_flag(products: DataFrame) -> DataFrame:
     return products.withColumn("is_dead_stock_risk", flag(at_risk))
 
 
-def rate_catalog(products: DataFrame, purchases: DataFrame, as_of: date, seasonal: bool = True) -> DataFrame:
-    """Every product with its pace of sale, `MULTIPLIERS`, adaptive `threshold` and `is_dead_stock_risk`."""
+def rate_by_counters(products: DataFrame, counters: DataFrame, as_of: date, seasonal: bool = True) -> DataFrame:
+    """Like `rate_catalog`, from a written table of `sales_counters`."""
+    sold = products.join(counters, "product_id", "left")
+    # The catalog has eleven categories at most.
+    bases = F.broadcast(category_thresholds(sold).select("category", "base_threshold"))
     days = prod(map(F.col, MULTIPLIERS), start=F.col("base_threshold"))
     return with_flag(
-        with_pace(_with_base_thresholds(products, purchases), as_of)
+        with_pace(sold.join(bases, "category", "left"), as_of)
         .withColumns(_multiplier_columns(as_of, seasonal))
         .withColumn("threshold", thresholds.bounded_threshold(days, F.col("shelf_life_days")))
     )
 
 
+def rate_catalog(products: DataFrame, purchases: DataFrame, as_of: date, seasonal: bool = True) -> DataFrame:
+    """Every product with its pace of sale, `MULTIPLIERS`, adaptive `threshold` and `is_dead_stock_risk`."""
+    # Both the categories and the products need the counters; written down, they cost one scan of purchases.
+    return rate_by_counters(products, materialize(sales_counters(purchases)), as_of, seasonal)
+
+
 def threshold_factors(rated: DataFrame) -> DataFrame:
     """Each product's threshold beside the factors that it came from."""
     return rated.select(

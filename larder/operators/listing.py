@@ -20,6 +20,7 @@ PAGE_COLUMNS = ("page", "page_position", "total_items", "total_pages", "has_next
 class ProductFilter:
     """Which products to list. A criterion that is None lets every product through."""
 
+    product_id: str | None = None
     category: str | None = None
     diet_type: str | None = None
     min_discount: float | None = None
@@ -28,10 +29,9 @@ class ProductFilter:
 
     def apply(self, products: DataFrame, as_of: date) -> DataFrame:
         """The products that meet all criteria."""
-        if self.category is not None:
-            products = products.where(F.col("category") == self.category)
-        if self.diet_type is not None:
-            products = products.where(F.col("diet_type") == self.diet_type)
+        for name in ("product_id", "category", "diet_type"):
+            if (wanted := getattr(self, name)) is not None:
+                products = products.where(F.col(name) == wanted)
         if self.min_discount is not None:
             products = products.where(F.col("current_discount_percent") >= self.min_discount)
         if self.max_days is not None:

@@ -86,9 +86,11 @@ def attach_prices(rows: DataFrame, priced: DataFrame) -> DataFrame:
 
 def most_urgent(priced: DataFrame, min_urgency: float = 0.3, count: int = 20, max_days: int = 60) -> DataFrame:
     """The most pressing price changes among live products."""
-    due = live(priced).where((F.col("days_until_expiry") <= max_days) & (F.col("urgency_score") >= min_urgency))
+    due = live(priced).where(F.col("days_until_expiry") <= max_days)
     details = due.select("product_id", "name", "category", "days_until_expiry", *OFFER_COLUMNS)
-    return top_rows(details, best_first("urgency_score", "product_id"), count).select("rank", *details.columns)
+    # Filtering after the cut gives the same rows and works out each product's urgency only once.
+    first = top_rows(details, best_first("urgency_score", "product_id"), count)
+    return first.where(F.col("urgency_score") >= min_urgency).select("rank", *details.columns)
 
 
 def category_urgency(priced: DataFrame) -> DataFrame:

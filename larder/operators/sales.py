@@ -105,6 +105,12 @@ def enriched_view(enriched: DataFrame) -> DataFrame:
     return enriched.select(*PRODUCTS_ENRICHED)
 
 
+def counters_of_enriched(view: DataFrame) -> DataFrame:
+    """The `sales_counters` that a published `products_enriched` table implies, without reading any purchase."""
+    engaged = F.rint(F.col("deal_engagement_rate") * F.col("transaction_count")).cast("bigint")
+    return view.withColumn("engaged_sales", engaged).select("product_id", *COUNTERS)
+
+
 def with_sales_features(products: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:
     """Every product with the shelf-life and sales features that the models work on."""
     shelf_life = F.datediff("expiry_date", "packaging_date")

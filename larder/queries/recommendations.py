@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.dates import days_until_expiry, is_expired, is_live
 from larder.operators import dead_stock, prices, sales
+from larder.operators.behaviour import purchase_history
 from larder.operators.joins import lookup
 from larder.operators.recommend import audit, collaborative, content, hybrid, rules
 from larder.operators.safety import Safety
@@ -39,24 +40,24 @@ def priced_recommendations(spark: SparkSession, data_dir: str, as_of: date = REP
 
 def popular_expiring(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The ten most popular and urgent safe products per shopper that expire within thirty days."""
-    store = Store(spark, data_dir)
+    store, priced = Store(spark, data_dir), priced_catalog(spark, data_dir, as_of)
     safety = Safety.between(store.shoppers, store.products)
-    return rules.popular_expiring(store.shoppers, priced_catalog(spark, data_dir, as_of), store.purchases, safety)
+    return rules.popular_expiring(store.shoppers, priced, purchase_history(store.purchases), safety)
 
 
 def popular_by_calendar(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Like `popular_expiring` without thresholds: sales count for more, and urgency is just the days left."""
     store = Store(spark, data_dir)
     candidates = prices.with_calendar_urgency(sales.with_sales(store.products, store.purchases, as_of))
-    safety = Safety.between(store.shoppers, store.products)
-    return rules.popular_expiring(store.shoppers, candidates, store.purchases, safety, weights=rules.CALENDAR_WEIGHTS)
+    history, safety = purchase_history(store.purchases), Safety.between(store.shoppers, store.products)
+    return rules.popular_expiring(store.shoppers, candidates, history, safety, weights=rules.CALENDAR_WEIGHTS)
 
 
 def recommendation_audit(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Empty, short and short-dated cold-start lists, by diet and allergy load."""
     store, facts = Store(spark, data_dir), hybrid.offer_facts(priced_catalog(spark, data_dir, as_of))
     safety = Safety.between(store.shoppers, facts)
-    lists = rules.popular_expiring(store.shoppers, facts, store.purchases, safety, AUDITED_LENGTH)
+    lists = rules.popular_expiring(store.shoppers, facts, purchase_history(store.purchases), safety, AUDITED_LENGTH)
     return audit.audit_lists(lists, store.shoppers, store.purchases, facts, AUDITED_LENGTH)
 
 
@@ -69,7 +70,7 @@ def campaign_impact(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAT
     """How much at-risk stock the points campaign reaches, and what that may save."""
     store = Store(spark, data_dir)
     unexpired = store.products.where(~is_expired(as_of))
-    rated = dead_stock.with_fixed_rule(sales.with_sales(unexpired, store.purchases, as_of))
+    rated = materialize(dead_stock.with_fixed_rule(sales.with_sales(unexpired, store.purchases, as_of)))
     offers = rules.by_points(store.shoppers, rated, Safety.between(store.shoppers, unexpired))
     return audit.impact(materialize(offers), rated)
 
@@ -128,12 +129,13 @@ def collaborative_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def collaborative_recommendations(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Ten safe live products per buyer that are new to them, by latent taste boosted with urgency."""
     store = Store(spark, data_dir)
+    history = hybrid.written_history(store.purchases)
     model, facts = concurrently(
         spark,
-        lambda: collaborative.TasteModel.fit(store.purchases),
+        lambda: collaborative.TasteModel.fit(history),
         lambda: hybrid.offer_facts(priced_catalog(spark, data_dir, as_of)),
     )
-    return collaborative.by_taste(model, store.shoppers, facts, store.purchases)
+    return collaborative.by_taste(model, store.shoppers, facts, history)
 
 
 def hybrid_recommendations(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, count: int = 10) -> DataFrame:

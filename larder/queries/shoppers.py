@@ -31,7 +31,7 @@ def category_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products that each shopper most recently bought for the first time."""
-    return behaviour.recent_products(Store(spark, data_dir).purchases)
+    return behaviour.recent_products(behaviour.purchase_history(Store(spark, data_dir).purchases))
 
 
 def most_active_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Recording the Python call site of every column expression makes building plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The longer jobs generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -10,15 +10,15 @@ import pandas as pd
 
 from larder.operators.recommend.collaborative import TasteModel, by_taste
 from larder.operators.recommend.content import content_features, content_vectors
-from larder.operators.recommend.hybrid import offer_facts
+from larder.operators.recommend.hybrid import offer_facts, written_history
 from larder.operators.search.lengths import FrontSize
 from larder.plans import campaigns, models
-from larder.queries import REPORT_DATE, recommendations, recommendations_sql, shoppers_sql
+from larder.queries import REPORT_DATE, recommendations, recommendations_sql, risk_sql, shoppers_sql
 from larder.queries.common_sql import PRICED, SUITABLE, TODAY
 from larder.queries.pricing import priced_catalog
 from larder.sources.outputs import read_output
 from larder.sources.store import Store
-from tests.comparing import assert_rows, dense_matrix, run_sql, sql_records
+from tests.comparing import assert_matches_sql, assert_rows, dense_matrix, run_sql, sql_records
 
 
 class Facts:
@@ -38,6 +38,14 @@ class Facts:
         self.ratings = pd.DataFrame(ratings, matrix.index, matrix.columns).to_dict("index")
         self.bought = {user: set(row.index[row > 0]) for user, row in matrix.iterrows()}
 
+    def rated_by(self, model: TasteModel) -> Facts:
+        products = model.products.collect()
+        self.ratings = {
+            user: {product: float(np.dot(tastes, factors)) for product, factors in products}
+            for user, tastes in model.shoppers.collect()
+        }
+        return self
+
     def rows(self, statement: str) -> list[tuple]:
         return run_sql(statement, self.data_dir)[1]
 
@@ -51,16 +59,13 @@ def best(scores: dict[str, float], count: int) -> dict[str, float]:
 
 
 def test_taste_search_is_exact_for_its_model(spark, awkward):
-    model = TasteModel.fit(awkward.purchases, rank=30)
+    history = written_history(awkward.purchases)
+    model = TasteModel.fit(history, rank=30)
     priced = offer_facts(priced_catalog(spark, awkward.location))
 
-    found = by_taste(model, awkward.shoppers, priced, awkward.purchases, count=4, front_size=FrontSize(6, 6))
+    found = by_taste(model, awkward.shoppers, priced, history, count=4, front_size=FrontSize(6, 6))
 
-    facts, products = Facts(awkward.location), model.products.collect()
-    facts.ratings = {
-        user: {product: float(np.dot(tastes, factors)) for product, factors in products}
-        for user, tastes in model.shoppers.collect()
-    }
+    facts = Facts(awkward.location).rated_by(model)
     expected = [(user, *entry) for user in facts.ratings for entry in enumerate(facts.by_taste(user, 4).values(), 1)]
     assert_rows(found.select("user_id", "rank", "final_score"), expected)
 
@@ -82,7 +87,9 @@ def test_hybrid_lists_from_a_saved_snapshot(spark, awkward, tmp_path, output):
     models.refresh_snapshot(awkward, f"{tmp_path}/snapshot", REPORT_DATE)
     lists = campaigns.recommend(awkward, output, REPORT_DATE, models=f"{tmp_path}/snapshot")
 
-    facts = Facts(awkward.location)
+    saved_flags = read_output(spark, f"{tmp_path}/snapshot", "dead_stock_flags")
+    assert_matches_sql(saved_flags, risk_sql.DEAD_STOCK_FLAGS, awkward.location)
+    facts = Facts(awkward.location).rated_by(models.load_recommenders(awkward, f"{tmp_path}/snapshot")[0])
     similar = defaultdict(dict)
     for user, product, score in facts.rows(f"""
         WITH seeds AS ({shoppers_sql.RECENT_PRODUCTS}), lists AS ({recommendations_sql.CONTENT_RECOMMENDATIONS})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from larder.operators.behaviour import interaction_matrix
 from larder.operators.linalg.svd import truncated_svd
 from larder.operators.linalg.tiled import TILE_ENTRIES
 from larder.operators.recommend.collaborative import TasteModel
@@ -30,10 +31,11 @@ def sparse_with_full_row_and_column() -> np.ndarray:
     [
         (sparse_with_full_row_and_column(), 12, 150),
         (np.outer(np.arange(1.0, 9), np.arange(1.0, 200)), 8, TILE_ENTRIES),
+        (np.tile(np.random.default_rng(2).choice([0.0, 1, 40], (7, 55)), (7, 1)), 12, TILE_ENTRIES),
         (np.zeros((3, 4)), 3, TILE_ENTRIES),
         (np.array([[2.5]]), 1, TILE_ENTRIES),
     ],
-    ids=["many tiles", "rank one", "all zero", "one entry"],
+    ids=["many tiles", "rank one", "repeated rows", "all zero", "one entry"],
 )
 def test_decomposition_of_odd_matrices(spark, matrix, rank, tile_entries):
     entries = [(str(row), str(column), float(value)) for (row, column), value in np.ndenumerate(matrix) if value >= 0]
@@ -60,5 +62,5 @@ def test_factors_of_the_purchases(spark, larger_dir):
 
 
 def test_saved_model_loads_again(spark, awkward, output):
-    fitted = TasteModel.fit(awkward.purchases, rank=3, path=output)
+    fitted = TasteModel.fit(interaction_matrix(awkward.purchases), rank=3, path=output)
     assert_rows(TasteModel.load(spark, output).factors(), fitted.factors())
