@@ -15,12 +15,14 @@ from larder.plans import campaigns, catalog, loading, markdown, models, reportin
 from larder.queries import all_queries
 from larder.session import build_session
 from larder.sources.outputs import read_output
+from larder.sources.schemas import LINE_TABLES
 from larder.sources.store import FORMATS, Store
 from larder.streaming import checkout, feedback, sales
 from larder.streaming.runner import Batching
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "load": loading.bulk_load,
+    "load-table": loading.load_table,
     "backfill": catalog.backfill_revenue,
     "export-catalog": catalog.export_catalog,
     "review-catalog": catalog.review_live_catalog,
@@ -55,7 +57,8 @@ _OPTIONS = {
     "rank": {"type": int, "help": "number of latent tastes"},
     "every": {"type": int, "help": "interactions between refits"},
     "mode": {"choices": catalog.BACKFILL_MODES},
-    "files": {"help": "folder with CSV files in shoppers/, products/ and purchases/"},
+    "table": {"choices": list(LINE_TABLES)},
+    "files": {"help": "folder of CSV files to load instead of the store's waiting lines"},
     "clear": {"action": "store_true", "help": "start from empty tables"},
     "models": {"help": "output folder of a job that saved both models"},
     "exact": {"action": argparse.BooleanOptionalAction, "help": "search similar products exactly"},

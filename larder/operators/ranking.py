@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -50,9 +51,7 @@ def number_rows(rows: DataFrame, order: Order, name: str = "rank") -> DataFrame:
     placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_range", F.shiftright("_place", _PARTITION_BIT))
     sizes = dict(placed.groupBy("_range").count().collect())
-    offsets = [0]
-    for index in range(max(sizes, default=0)):
-        offsets.append(offsets[-1] + sizes.get(index, 0))
-    offset = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), F.col("_range").cast("int"))
+    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    offset = F.get(F.lit(list(offsets)), F.col("_range").cast("int"))
     position = F.col("_place") - F.shiftleft("_range", _PARTITION_BIT)
     return placed.withColumn(name, offset + position + 1).drop("_place", "_range")

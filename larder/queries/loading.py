@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import validation
 from larder.operators.joins import stack
-from larder.plans.loading import Loader, bulk_load
+from larder.plans.loading import bulk_load, load_table
 from larder.queries import REPORT_DATE
 from larder.session import concurrently, spread
 from larder.sources.schemas import LINE_TABLES
@@ -19,12 +19,12 @@ from larder.sources.store import Store
 
 def load_shoppers_csv(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Load the waiting shopper files and return each line's verdict and values."""
-    return Loader(Store(spark, data_dir), scratch_path(spark), as_of).load("shoppers")
+    return load_table(Store(spark, data_dir), scratch_path(spark), as_of, "shoppers")
 
 
 def load_products_csv(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Load the waiting product files and return each line's verdict and main values."""
-    verdicts = Loader(Store(spark, data_dir), scratch_path(spark), as_of).load("products")
+    verdicts = load_table(Store(spark, data_dir), scratch_path(spark), as_of, "products")
     return verdicts.drop(
         "shelf_life_days",
         "weight_grams",
@@ -37,7 +37,7 @@ def load_products_csv(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
 
 def load_purchases_csv(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Load the waiting sales files and return each line's verdict and values."""
-    return Loader(Store(spark, data_dir), scratch_path(spark), as_of).load("purchases")
+    return load_table(Store(spark, data_dir), scratch_path(spark), as_of, "purchases")
 
 
 def bulk_load_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

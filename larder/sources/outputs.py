@@ -83,6 +83,10 @@ class Release:
         """Add a table and return it as written."""
         return materialize(rows, self.location(name))
 
+    def write_lists(self, name: str, lists: DataFrame) -> DataFrame:
+        """Add ranked lists with each file sorted by shopper, so that looking one up skips most of the data."""
+        return self.write(name, lists.sortWithinPartitions("user_id", "rank"))
+
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Add independent tables side by side and return them as written."""
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]

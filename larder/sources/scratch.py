@@ -56,5 +56,6 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the frame once into a new folder, by default in scratch space, and return what was written."""
     spark = frame.sparkSession
     path = path or scratch_path(spark)
-    frame.write.parquet(path)
+    # Some rows are megabytes long, and by default Parquet buffers a hundred before it first checks their size.
+    frame.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
