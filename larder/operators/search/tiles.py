@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from larder.functions.numbers import SCORE_STEPS, SCORE_TOLERANCE
 from larder.operators.joins import lookup, stack
 from larder.operators.ranking import best_first, top_per_group
-from larder.session import deal_groups, shuffle_width
+from larder.parallel import deal_groups, shuffle_width
 from larder.sources.scratch import materialize
 
 TILE_PROBES, TILE_ITEMS = 2048, 8192

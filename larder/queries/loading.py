@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import validation
 from larder.operators.joins import stack
+from larder.parallel import concurrently, spread
 from larder.plans.loading import bulk_load, load_table
 from larder.queries import REPORT_DATE
-from larder.session import concurrently, spread
 from larder.sources.schemas import LINE_TABLES
 from larder.sources.scratch import scratch_path
 from larder.sources.store import Store

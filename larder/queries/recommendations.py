@@ -12,10 +12,10 @@ from larder.operators.behaviour import purchase_history
 from larder.operators.joins import lookup
 from larder.operators.recommend import audit, collaborative, content, hybrid, rules
 from larder.operators.safety import Safety
+from larder.parallel import concurrently
 from larder.plans import campaigns, models
 from larder.queries import REPORT_DATE
 from larder.queries.pricing import priced_catalog
-from larder.session import concurrently
 from larder.sources.scratch import materialize, scratch_path
 from larder.sources.store import Store
 

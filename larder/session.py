@@ -1,14 +1,10 @@
-"""Spark session set-up and small helpers that depend on the session."""
+"""Spark session set-up."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, GroupedData, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,8 +22,6 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-_MIN_WIDTH = 8
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for the library. Any session with adaptive execution switched on works as well."""
@@ -38,28 +32,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def one_row(spark: SparkSession) -> DataFrame:
     """A frame from which to select constants and scalar subqueries."""
     return spark.range(1, numPartitions=1)
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """Task count for stages whose cost is far above their input size, which Spark would otherwise merge."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or max(spark.sparkContext.defaultParallelism, _MIN_WIDTH))
-
-
-def deal_groups(rows: DataFrame, number: str, tasks: int, *keys: str) -> GroupedData:
-    """Group by a number and further keys, dealing the numbers out in turn; hashing a few leaves tasks idle."""
-    placed = rows.withColumn("_task", F.pmod(number, tasks).cast("int"))
-    return placed.repartitionById(tasks, "_task").groupBy("_task", number, *keys)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table scan that has too few partitions to occupy the cores, ahead of costly work per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in pending]

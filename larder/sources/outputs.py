@@ -6,6 +6,7 @@ renamed, overwritten or deleted, so readers never see half a write, on object st
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -16,10 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.session import concurrently
+from larder.parallel import concurrently
 from larder.sources import folders
 from larder.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 # A keyed table is rewritten in full once this many sets of changes have piled up.
 COMPACT_AFTER = 32
 
@@ -54,6 +57,7 @@ def _new_version(spark: SparkSession, folder: str, is_full: bool, number: int |
     name = f"{number:010d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex}"
     yield f"{folder}/{name}"
     folders.create_marker(spark, f"{folder}/_committed/{name}")
+    _log.info("committed version %d of %s", number, folder)
 
 
 def superseded(spark: SparkSession, folder: str) -> list[str]:

@@ -17,7 +17,7 @@ from larder.functions.numbers import total
 from larder.functions.risk import stock_status
 from larder.operators.ledger import allocate_stock
 from larder.operators.sales import sales_counters, with_pace
-from larder.session import concurrently
+from larder.parallel import concurrently
 from larder.sources.outputs import Table
 from larder.sources.schemas import MONEY
 from larder.sources.scratch import materialize

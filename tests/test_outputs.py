@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from larder.session import concurrently
+from larder.parallel import concurrently
 from larder.sources import outputs
 from larder.sources.outputs import Table, publish, read_output, superseded
 from larder.sources.scratch import materialize, scratch_scope
