@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.lists import allergen_set
 from larder.sources.schemas import CATEGORIES
 
 # A shopper may have products of their own level and below. Any other diet is unrestricted.
 DIET_LEVELS = {"vegan": 0, "vegetarian": 1, "eggitarian": 2, "eggs": 2, "dairy": 2}
 UNRESTRICTED = 3
 
+# Each level as an entry of a list of allergens. Those are lower-cased, so none can be mistaken for these.
+DIET_TAGS = [f"DIET {level}" for level in range(UNRESTRICTED + 1)]
+
 # Categories that a diet rules out altogether.
 EXCLUDED_CATEGORIES = {
     "vegan": {"Meat", "Dairy", "Cheese"},
@@ -40,17 +42,11 @@ def categories_allowed(diet: Column) -> Column:
     return allowed
 
 
-def _diet_tags(lowest: Column, count: int) -> Column:
-    # Allergens are lower-cased, so these can never be mistaken for one.
-    return F.slice(F.lit([f"DIET {level}" for level in range(UNRESTRICTED + 1)]), lowest + 1, count)
-
-
-def product_tags() -> Column:
-    """A product's allergens and diet as one list. It suits a shopper if no tag is in `avoided_tags`."""
-    return F.concat(allergen_set("allergens"), _diet_tags(diet_level("diet_type"), 1))
+def product_tags(allergens: Column, level: Column) -> Column:
+    """A product's tidied allergens followed by its diet. It suits a shopper who avoids none of them."""
+    return F.concat(allergens, F.slice(F.lit(DIET_TAGS), level + 1, 1))
 
 
-def avoided_tags(level: Column | None = None) -> Column:
-    """A shopper's allergies and the diets above a level, by default that of their own diet."""
-    level = diet_level("diet_type") if level is None else level
-    return F.concat(allergen_set("allergies"), _diet_tags(level + 1, UNRESTRICTED))
+def avoided_tags(allergies: Column, level: Column) -> Column:
+    """A shopper's tidied allergies followed by the diets above their level."""
+    return F.concat(allergies, F.slice(F.lit(DIET_TAGS), level + 2, UNRESTRICTED))

@@ -1,45 +1,42 @@
 """Diet and allergy matching between all shoppers and all products, without pairing them up.
 
-Whether a product suits a shopper depends only on the shopper's *profile* (diet level and allergies) and the
-product's *recipe* (diet level and allergens). Both sides are reduced to these first. Their number is set by
-the allergens that exist and not by the number of rows, so matching them is cheap at any table size.
+A product's allergens and diet are its `tags`; a shopper's allergies and the diets above theirs are the tags they
+have `avoided`. The product suits the shopper if the two lists share nothing. Both sides are reduced to their
+distinct lists before they meet.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import is_live
-from larder.functions.diet import categories_allowed, diet_level
+from larder.functions.diet import DIET_TAGS, UNRESTRICTED, avoided_tags, categories_allowed, diet_level, product_tags
 from larder.functions.lists import allergen_set, entry_set
 from larder.functions.numbers import or_zero
+from larder.operators.disjoint import disjoint_totals
 from larder.operators.joins import lookup
+from larder.parallel import concurrently
 from larder.sources.schemas import CATEGORIES, TEXT_LIST
 from larder.sources.scratch import materialize
 
-PROFILE = ["diet_limit", "allergies"]
-RECIPE = ["diet_level", "allergens"]
-
 # Up to this many allergens that both sides mention are inlined in the plan.
 _MAX_SHARED_ALLERGENS = 1000
 
-# There are only four diet levels to join on, so each is split into this many lanes.
-_LANES = 8
-
 
 @dataclass(frozen=True)
 class Safety:
-    """Puts shoppers' `PROFILE` and products' `RECIPE` columns into a canonical form."""
+    """Gives shoppers and products their tags, optionally leaving out allergens that cannot matter."""
 
     relevant_allergens: list[str] | None = None
 
     @classmethod
     def between(cls, shoppers: DataFrame, products: DataFrame) -> Safety:
-        """Ignore entries that only one side mentions, so that free text does not make each row unique."""
+        """Ignore entries that only one side mentions, so that free text does not make each list unique."""
         avoided, contained = (
             rows.select(F.explode(name).alias("entry")).dropna().select(F.lower(F.trim("entry"))).distinct()
             for rows, name in ((shoppers, "allergies"), (products, "allergens"))
@@ -47,13 +44,14 @@ class Safety:
         shared = [row[0] for row in avoided.intersect(contained).limit(_MAX_SHARED_ALLERGENS + 1).collect()]
         return cls(sorted(shared) if len(shared) <= _MAX_SHARED_ALLERGENS else None)
 
-    def profiles(self, shoppers: DataFrame) -> DataFrame:
-        """The shoppers with their `PROFILE`."""
-        return shoppers.withColumns({"diet_limit": diet_level("diet_type"), "allergies": self._tidy("allergies")})
+    def with_avoided(self, shoppers: DataFrame, level: Column | None = None) -> DataFrame:
+        """Add the tags that each shopper must avoid, by their own diet unless another `level` is given."""
+        level = diet_level("diet_type") if level is None else level
+        return shoppers.withColumn("avoided", avoided_tags(self._tidy("allergies"), level))
 
-    def recipes(self, products: DataFrame) -> DataFrame:
-        """The products with their `RECIPE`."""
-        return products.withColumns({"diet_level": diet_level("diet_type"), "allergens": self._tidy("allergens")})
+    def with_tags(self, products: DataFrame) -> DataFrame:
+        """Add each product's tags."""
+        return products.withColumn("tags", product_tags(self._tidy("allergens"), diet_level("diet_type")))
 
     def _tidy(self, entries: str) -> Column:
         if self.relevant_allergens is None:
@@ -61,88 +59,89 @@ class Safety:
         return F.array_intersect(allergen_set(entries), F.lit(self.relevant_allergens).cast(TEXT_LIST))
 
 
-def profile_key() -> Column:
-    """The `PROFILE` as one text, which is much cheaper to sort by than a list."""
-    return F.to_json(F.struct(*PROFILE))
+def suits() -> Column:
+    """On a row with `tags` and `avoided`: whether the product may be offered to the shopper."""
+    return ~F.arrays_overlap("tags", "avoided")
 
 
-def allergen_free() -> Column:
-    """On a row with a profile and a recipe: whether the recipe avoids the profile's allergies."""
-    return ~F.arrays_overlap("allergies", "allergens")
+def diet_tag() -> Column:
+    """The one of a product's `tags` that stands for its diet."""
+    return F.element_at("tags", -1)
 
 
-def suits() -> Column:
-    """On a row with a profile and a recipe: whether the product may be offered to the shopper."""
-    return (F.col("diet_level") <= F.col("diet_limit")) & allergen_free()
+def suitable_pairs(shoppers: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows with `avoided` beside the rows with `tags` that suit them. One side must be small and broadcast."""
+    allowed = shoppers.withColumn("_diet", F.explode(F.array_except(F.lit(DIET_TAGS), "avoided")))
+    return allowed.join(products.withColumn("_diet", diet_tag()), "_diet").where(suits()).drop("_diet")
 
 
-def within_diet(profiles: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Each row of `profiles` with the rows of `recipes` that its diet allows."""
-    wanted = profiles.withColumn("diet_level", F.explode(F.sequence(F.lit(0), "diet_limit")))
-    wanted = wanted.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
-    offered = recipes.withColumn("_lane", F.pmod(F.hash("allergens"), _LANES))
-    return wanted.join(offered, ["diet_level", "_lane"]).drop("_lane")
+def _with_suitable_totals(askers: DataFrame, others: DataFrame, *figures: Column) -> DataFrame:
+    """Give each asker the aggregates, which must add up, of the others with which it shares no `tags`."""
+    lists, groups = concurrently(
+        askers.sparkSession,
+        partial(materialize, askers.select("tags").distinct()),
+        partial(materialize, others.groupBy("tags").agg(*figures)),
+    )
+    return lookup(askers, disjoint_totals(lists, groups), "tags", "left").fillna(0, groups.columns[1:])
 
 
 def compatible_counts(shoppers: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """Per shopper, the products that fit their diet, that also avoid their allergies, and that are also live."""
-    safety = Safety.between(shoppers, products)
-    shoppers = safety.profiles(shoppers)
-    recipes = safety.recipes(products).groupBy(*RECIPE).agg(
-        F.count("*").alias("products"), F.count_if(is_live(as_of)).alias("live_products")
-    )
-    counts = within_diet(shoppers.select(*PROFILE).distinct(), recipes).groupBy(*PROFILE).agg(
-        F.sum("products").alias("diet_ok_count"),
-        F.sum(F.when(allergen_free(), F.col("products"))).alias("suitable_count"),
-        F.sum(F.when(allergen_free(), F.col("live_products"))).alias("suitable_live_count"),
+    safety, level = Safety.between(shoppers, products), diet_level("diet_type")
+    counted = _with_suitable_totals(
+        safety.with_avoided(shoppers).withColumnRenamed("avoided", "tags"),
+        safety.with_tags(products),
+        F.count("*").alias("suitable_count"),
+        F.count_if(is_live(as_of)).alias("suitable_live_count"),
     )
-    figures = (or_zero(name).alias(name) for name in counts.columns if name not in PROFILE)
-    return lookup(shoppers, counts, PROFILE, "left").select("user_id", *figures)
+    up_to_level = products.agg(F.array(*(F.count_if(level <= limit) for limit in range(UNRESTRICTED + 1)))).scalar()
+    within_diet = F.get(up_to_level, level).alias("diet_ok_count")
+    return counted.select("user_id", within_diet, "suitable_count", "suitable_live_count")
 
 
 def audience_sizes(shoppers: DataFrame, products: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per product, the shoppers it suits and, among them, category fans, deal seekers and past buyers."""
     products = materialize(products.select("product_id", "category", "diet_type", "allergens"))
     safety = Safety.between(shoppers, products)
-    shoppers, products = safety.profiles(shoppers), safety.recipes(products)
-
-    # Each shopper is counted once under null and once under every category they like.
-    likes = F.array_intersect(entry_set("preferred_categories"), F.lit(list(CATEGORIES)))
-    liked, anyone = F.col("liked"), F.col("liked").isNull()
-    groups = (
-        shoppers.withColumn("liked", F.explode(F.array_append(likes, F.lit(None).cast("string"))))
-        .groupBy(*PROFILE, "liked")
-        .agg(F.count("*").alias("members"), F.count_if("prefers_discount").alias("seekers"))
-    )
-    kind = [*RECIPE, "category"]
-    audiences = within_diet(groups, products.select(*kind).distinct()).where(allergen_free()).groupBy(*kind).agg(
-        F.sum(F.when(anyone, F.col("members"))).alias("suitable_shoppers"),
-        F.sum(F.when(liked == F.col("category"), F.col("members"))).alias("category_fans"),
-        F.sum(F.when(anyone, F.col("seekers"))).alias("deal_seekers"),
+    shoppers, products = safety.with_avoided(shoppers), safety.with_tags(products)
+    audiences = _with_suitable_totals(
+        products,
+        shoppers.withColumnRenamed("avoided", "tags"),
+        F.count("*").alias("suitable_shoppers"),
+        F.count_if("prefers_discount").alias("deal_seekers"),
+        *(F.count_if(F.array_contains("preferred_categories", name)).alias(f"{name}_fans") for name in CATEGORIES),
     )
+    fans = F.coalesce(*(F.when(F.col("category") == name, F.col(f"{name}_fans")) for name in CATEGORIES))
 
-    bought = lookup(purchases.select("user_id", "product_id"), products.select("product_id", *RECIPE), "product_id")
+    bought = lookup(purchases.select("user_id", "product_id"), products.select("product_id", "tags"), "product_id")
     buyers = (
-        lookup(bought, shoppers.select("user_id", *PROFILE), "user_id")
+        lookup(bought, shoppers.select("user_id", "avoided"), "user_id")
         .where(suits())
         .groupBy("product_id")
         .agg(F.count_distinct("user_id").alias("past_buyers"))
     )
-    figures = ("suitable_shoppers", "category_fans", "deal_seekers", "past_buyers")
-    sized = lookup(products, audiences, kind, "left").join(buyers, "product_id", "left")
-    return sized.select("product_id", "category", *(or_zero(name).alias(name) for name in figures))
+    return audiences.join(buyers, "product_id", "left").select(
+        "product_id",
+        "category",
+        "suitable_shoppers",
+        or_zero(fans).alias("category_fans"),
+        "deal_seekers",
+        or_zero("past_buyers").alias("past_buyers"),
+    )
 
 
 def unsafe_purchases(purchases: DataFrame, shoppers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales of a product that broke the shopper's diet or contained one of their allergens."""
-    safety = Safety()
-    sales = lookup(purchases, safety.profiles(shoppers).select("user_id", *PROFILE), "user_id")
-    judged = lookup(sales, safety.recipes(products).select("product_id", *RECIPE), "product_id")
-    return judged.where(~suits()).select(
+    level = diet_level("diet_type")
+    limits = shoppers.select("user_id", level.alias("diet_limit"), allergen_set("allergies").alias("allergies"))
+    contents = products.select("product_id", level.alias("diet_level"), allergen_set("allergens").alias("allergens"))
+    diet_conflict = F.col("diet_level") > F.col("diet_limit")
+    sales = lookup(lookup(purchases, limits, "user_id"), contents, "product_id")
+    return sales.where(diet_conflict | F.arrays_overlap("allergies", "allergens")).select(
         "transaction_id",
         "user_id",
         "product_id",
-        (F.col("diet_level") > F.col("diet_limit")).alias("diet_conflict"),
+        diet_conflict.alias("diet_conflict"),
         F.array_intersect("allergies", "allergens").alias("shared_allergens"),
     )
 

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import holds
-from larder.operators.joins import lookup
+from larder.functions.numbers import SCORE_TOLERANCE, holds, or_zero
+from larder.operators.joins import lookup, stack
 from larder.operators.ranking import top_per_group
+from larder.operators.search.tiles import best_in_cells, keep_best, with_floors
 from larder.sources.scratch import materialize
 
 # Each band holds items that are shorter than those of the band before by this factor; the last takes the rest.
@@ -65,3 +66,25 @@ def split_by_length(items: DataFrame, size: FrontSize = FrontSize()) -> tuple[Da
     length, edge = F.col("length"), F.col("_edge_length")
     behind = holds((length < edge) | ((length == edge) & (F.col("id") <= F.col("_edge_id"))))
     return placed.where(~behind), Rest(placed.where(behind).withColumn("cell", _band_cell(_band(length))), edges)
+
+
+def search_by_length(
+    probes: DataFrame, items: DataFrame, count: int, size: FrontSize = FrontSize(), barred: DataFrame | None = None
+) -> DataFrame:
+    """Exactly each probe's `count` best items of its cell, leaving out the `barred` pairs of query and item.
+
+    Both are written tables for `best_in_cells` with a `length`, such that no score exceeds the two lengths' product.
+    """
+
+    def hits(asking: DataFrame, offered: DataFrame) -> DataFrame:
+        found = best_in_cells(asking, offered)
+        return found if barred is None else found.join(barred, ["query_id", "item_id"], "left_anti")
+
+    front, rest = split_by_length(items, size)
+    best = keep_best(hits(probes, front), count)
+    if not rest:
+        return best
+    best = materialize(best)
+    needed_length = or_zero(F.try_divide(F.col("floor") - SCORE_TOLERANCE, "length"))
+    further = rest.route(with_floors(probes, best, count), needed_length)
+    return keep_best(stack(best, hits(further, rest.items)), count)

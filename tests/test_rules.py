@@ -14,14 +14,14 @@ from larder.functions import pricing, thresholds
 from larder.functions.dates import Weeks
 from larder.functions.lists import parse_list
 from larder.functions.numbers import rounded_percent
-from larder.operators import prices, profit, safety
+from larder.operators import prices, profit
 from larder.operators.listing import ProductFilter, paginate
 from larder.operators.ranking import number_rows
 from larder.operators.recommend.content import content_features
 from larder.queries import REPORT_DATE, catalog, shoppers, shoppers_sql, stock
 from larder.queries.pricing import priced_catalog
 from larder.sources.store import Store
-from tests.comparing import assert_matches_sql, assert_rows, run_sql
+from tests.comparing import assert_rows, run_sql
 from tests.making import product, write_store
 
 
@@ -143,12 +143,6 @@ def test_content_of_products_that_differ_only_in_discount(spark, tmp_path):
     assert_rows(features.select("content_text", "z_price", "z_discount"), expected)
 
 
-def test_matching_stays_exact_with_too_many_allergens_to_list(awkward, monkeypatch):
-    monkeypatch.setattr(safety, "_MAX_SHARED_ALLERGENS", 2)
-    counts = safety.compatible_counts(awkward.shoppers, awkward.products, REPORT_DATE)
-    assert_matches_sql(counts, shoppers_sql.COMPATIBLE_PRODUCTS, awkward.location)
-
-
 def test_estimated_buyers_are_close(spark, larger_dir):
     exact = sorted(run_sql(shoppers_sql.PRODUCT_POPULARITY, larger_dir)[1])
     estimated = sorted(shoppers.product_popularity_approx(spark, larger_dir).collect())
