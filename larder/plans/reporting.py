@@ -12,6 +12,7 @@ from larder.functions.numbers import total
 from larder.operators import behaviour, dead_stock, inventory, profit, sales, weekly
 from larder.operators.joins import stack
 from larder.sources.outputs import publish
+from larder.sources.schemas import PRODUCTS_ENRICHED
 from larder.sources.scratch import materialize, scratch_scope
 from larder.sources.store import Store
 
@@ -28,13 +29,17 @@ CONTROL_COLUMNS = {
     "product_profitability": "gross_profit",
 }
 
+# The stored columns that the views built on the enriched products need besides.
+_STOCK_COLUMNS = ("inventory_quantity", "price_mrp", "cost_price", "total_cost", "current_discount_percent")
+
 
 def publish_views(store: Store, output: str, as_of: date) -> DataFrame:
     """Write the nine reporting views for one day, and return row counts and totals read from the tables."""
     year = Weeks(as_of, MAX_WEEKS)
     shoppers, products, purchases = store.shoppers, store.products, store.purchases
     with scratch_scope(store.spark), publish(store.spark, output) as release:
-        enriched = materialize(sales.enrich_products(products, purchases, as_of))
+        enriched = sales.enrich_products(products, purchases, as_of)
+        enriched = materialize(enriched.select(*PRODUCTS_ENRICHED, *_STOCK_COLUMNS))
         views = release.write_all(
             products_enriched=sales.enriched_view(enriched),
             weekly_inventory=weekly.weekly_inventory(products, purchases, year),

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.functions.dates import days_until_expiry, is_expired, is_live
-from larder.operators import dead_stock, prices, sales
+from larder.functions.dates import days_until_expiry, is_live
+from larder.operators import prices, sales
 from larder.operators.behaviour import purchase_history
 from larder.operators.joins import lookup
 from larder.operators.recommend import audit, collaborative, content, hybrid, rules
@@ -69,9 +69,8 @@ def points_campaign(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAT
 def campaign_impact(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """How much at-risk stock the points campaign reaches, and what that may save."""
     store = Store(spark, data_dir)
-    unexpired = store.products.where(~is_expired(as_of))
-    rated = materialize(dead_stock.with_fixed_rule(sales.with_sales(unexpired, store.purchases, as_of)))
-    offers = rules.by_points(store.shoppers, rated, Safety.between(store.shoppers, unexpired))
+    rated = campaigns.campaign_stock(store, as_of)
+    offers = rules.by_points(store.shoppers, rated, Safety.between(store.shoppers, rated))
     return audit.impact(materialize(offers), rated)
 
 

@@ -75,7 +75,8 @@ class Store:
         """A Parquet table as a stream of its files, oldest first; a batch takes all new files by default."""
         if self.format != "parquet":
             raise ValueError("only Parquet tables can be read as a stream")
-        reader = self.spark.readStream.schema(ddl(TABLES[name]))
+        # By default Spark silently skips files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(ddl(TABLES[name])).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a glob the path may be a single file as well as a folder.

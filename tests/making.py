@@ -90,8 +90,8 @@ def purchase(
     }
 
 
-def add_file(folder: Path, table: str, rows: list[dict]) -> None:
-    """Add the rows to a table as its newest file; columns that a row lacks are null."""
+def add_file(folder: Path, table: str, rows: list[dict], days_old: int = 0) -> None:
+    """Add the rows to a table as another file, by default its newest; columns that a row lacks are null."""
 
     def column(name: str, kind: str) -> pa.Array:
         values = [row.get(name) for row in rows]
@@ -105,7 +105,7 @@ def add_file(folder: Path, table: str, rows: list[dict]) -> None:
     number = len(list(directory.iterdir()))
     path = directory / f"part-{number}.parquet"
     pq.write_table(pa.table({name: column(name, kind) for name, kind in TABLES[table].items()}), path)
-    os.utime(path, (0, path.stat().st_mtime + number))
+    os.utime(path, (0, path.stat().st_mtime + number - timedelta(days_old).total_seconds()))
 
 
 def write_store(folder: Path, **tables: list[dict]) -> str:

@@ -43,7 +43,7 @@ def test_stream_resumes_after_a_stop(spark, tmp_path, output, job, source, table
 
     with stopped_before_commit(f"{table}/_committed/0000000002"):
         job(store, output, batching=ONE_FILE)
-    add_file(tmp_path, source, rows[400:])
+    add_file(tmp_path, source, rows[400:], days_old=60)
     job(store, output, batching=ONE_FILE)
 
     columns, expected = run_sql(statement, store.location)
