@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import add, and_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,26 +69,14 @@ class BloomFilter:
         A counting filter with a word per row is summed up first, each field as fifteen counters packed into one
         integer. The counters that reach two become the bits. Few words have one in every field, and only they stay.
         """
-        size = _power_of_two(rows.count())
-        hashed = F.col("hash")
-        counting = (
-            rows.select(F.xxhash64(key).alias("hash"))
-            .groupBy(F.pmod(hashed, size).alias("word"))
-            .agg(
-                F.count("*").alias("keys"),
-                *(F.try_sum(_bit(lane * _COUNTER_BITS)).alias(f"field_{n}") for n, lane in enumerate(_lanes(hashed))),
-            )
-        )
-        overflowed = F.col("keys") >= 1 << _COUNTER_BITS
-        fields = [F.col(f"field_{n}") for n in range(_FIELDS)]
-        marked = counting.where(F.col("keys") > 1).withColumns(
-            {
-                f"field_{n}": F.when(overflowed, (1 << _LANES) - 1).otherwise(_lanes_hit_twice(field))
-                for n, field in enumerate(fields)
-            }
-        )
-        bits = reduce(add, (F.shiftleft(field, n * _LANES) for n, field in enumerate(fields)))
-        words = marked.where(reduce(and_, (field != 0 for field in fields))).select("word", bits.alias("bits"))
+        size, hashed = _power_of_two(rows.count()), F.col("hash")
+        counters = [F.try_sum(_bit(lane * _COUNTER_BITS)) for lane in _lanes(hashed)]
+        twice = reduce(add, (F.shiftleft(_lanes_hit_twice(field), n * _LANES) for n, field in enumerate(counters)))
+        # Where a counter may have overflowed, every bit that was hit at all is set.
+        bits = F.when(F.count("*") < 1 << _COUNTER_BITS, twice).otherwise(F.bit_or(_mask(hashed)))
+        words = rows.select(F.xxhash64(key).alias("hash")).groupBy(F.pmod(hashed, size).alias("word"))
+        fields = [F.shiftright("bits", field * _LANES) % (1 << _LANES) for field in range(_FIELDS)]
+        words = words.agg(bits.alias("bits")).where(F.least(*fields) > 0)
         return cls._folded(materialize(words), min(size, max_words))
 
     @classmethod
