@@ -5,15 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import boilerplate, copies, licenses
+from larder.llm import boilerplate, copies, credentials, licenses, near_duplicates, packing, quality, toxicity, urls
 from larder.llm.bpe import BytePairCodec
 from larder.llm.corpus import read_table, tokenizer_file
+from larder.llm.pieces import cut_into_pieces
+
+# The rules of the URL report: action, host and path.
+URL_RULES = (
+    (urls.BLOCK, "net", "/"),
+    (urls.ALLOW, "example.net", "/en/"),
+    (urls.BLOCK, "example.com", "/de/"),
+    (urls.ALLOW, "org", "/fr/"),
+)
+
+_FOLDS = 5
 
 
 def _joined(values: Column | str) -> Column:
     return F.array_join(values, ",")
 
 
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS == 0, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model that has not seen the labels of one fifth of the ids, on which it can thus be measured."""
+    return toxicity.ToxicityModel.fit(docs, labels.where(~_is_held_out()))
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = cut_into_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), by_word=True)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).placements
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where it names licenses, all its labels, and the containment of its best notice, or 0."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents")).select(
@@ -28,6 +54,18 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the counts behind the fixed rules, whether it is kept, and how unusual it is."""
+    judged = quality.assess_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its rule of URL_RULES, and its verdict by that rule or else by its aliases."""
+    return urls.filter_urls(read_table(spark, data_dir, "pages"), urls.rule_table(spark, URL_RULES))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of the bytes that they decode to."""
     codec = BytePairCodec.load(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
@@ -39,6 +77,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles, and its class of texts linked by a Jaccard index of 0.75."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether its label was held out, its score, and the label that the score predicts."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that stand in ten or more sources, and how many it lost."""
     return boilerplate.remove_boilerplate(read_table(spark, data_dir, "documents"))
@@ -47,3 +98,26 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of equal texts, and which of them stays."""
     return copies.find_copies(read_table(spark, data_dir, "documents"))
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `packing_plan` of all documents."""
+    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many secrets each rule found, a digest of their spans, and all spans as kind:start:end."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return _joined(F.transform(secrets, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+
+    return credentials.SecretScanner.fit(docs).scan(docs).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.RULES),
+        F.sha2(listed(of_kinds(*credentials.RULES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
