@@ -26,17 +26,25 @@ from larder.llm.corpus import whole_text
 SEQUENCE_TOKENS = 2048
 
 _ID = np.dtype("<u4")
-_WORDS_PER_CALL = 2000
+
+# Words are encoded this many at a time, with a rare character after each to tell their ids apart.
+_WORDS_PER_CALL, _MARK = 200, "^"
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, sizes = [], []
+    (mark,), encoded = _ids(tokenizer, [_MARK]), []
     for start in range(0, len(words), _WORDS_PER_CALL):
         some = words[start : start + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        sizes.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-    return lists_of(np.concatenate(ids), np.concatenate(sizes))
+        ids = np.array(_ids(tokenizer, [f" {_MARK} ".join([*some, ""])])[0], np.int32)
+        if len(mark) == 1 and len(ends := np.flatnonzero(ids == mark)) == len(some):
+            encoded.append(lists_of(ids[ids != mark], np.diff(ends, prepend=-1) - 1))
+        else:
+            encoded.append(pa.array(_ids(tokenizer, some), pa.list_(pa.int32())))
+    return pa.concat_arrays(encoded)
 
 
 def _encoder(definition: str, by_word: bool) -> ArrayFunction:
@@ -46,9 +54,7 @@ def _encoder(definition: str, by_word: bool) -> ArrayFunction:
     if by_word:
         cache = WordCache(partial(_encode_words, tokenizer))
         return lambda texts: cache.encode(Words.of_texts(texts))
-    return lambda texts: pa.array(
-        [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], pa.list_(pa.int32())
-    )
+    return lambda texts: pa.array(_ids(tokenizer, texts.to_pylist()), pa.list_(pa.int32()))
 
 
 def _cut(encode: ArrayFunction, capacity: int, end_id: int, docs: pa.RecordBatch) -> pa.RecordBatch:

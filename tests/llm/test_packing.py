@@ -58,7 +58,7 @@ def test_report_packs_the_librarys_ids_tightly(spark, corpus):
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_sequences_hold_every_piece(spark, name, by_word):
     docs = [*enumerate("a " * words for words in (0, 14, 15, 16, 31, 32)), (7, prose(1, 99))]
-    docs.append((8, "x<|endoftext|> \N{COMBINING ACUTE ACCENT} ΣΑΣ \xa0"))
+    docs.append((8, "x<|endoftext|> 2^8 \N{COMBINING ACUTE ACCENT} ΣΑΣ \xa0"))
     pieces = cut_into_pieces(with_clashes(frame(spark, docs)), tokenizer_file(name), capacity=16, by_word=by_word)
     expected = pieces_of(docs, name, 16)
     assert_rows(pieces, expected)
