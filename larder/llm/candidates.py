@@ -56,9 +56,9 @@ def suspect_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     tags = materialize(hits.where(F.col("count") >= F.col("needs")).select("tag"))
 
     maybe, _ = BloomFilter.of(tags, "tag").split(tagged, "tag")
-    suspects = lookup(maybe, tags, "tag", "left_semi").select("doc_id", "text", text_digest().alias("digest"))
-    distinct = top_per_group(suspects, ["digest"], [F.asc_nulls_last("doc_id")], 1).drop("rank")
-    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    distinct = top_per_group(maybe.withColumn("digest", text_digest()), ["digest"], [F.asc_nulls_last("doc_id")], 1)
+    node = F.monotonically_increasing_id().alias("node")
+    return materialize(distinct.join(tags, "tag", "left_semi").select(node, "digest", "text", "doc_id"))
 
 
 def _all_parts(similarity: Similarity, texts: pa.RecordBatch) -> pa.RecordBatch:
@@ -93,10 +93,11 @@ def candidate_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     parts = map_slices(texts.select("node", "text"), lambda: lambda rows: _all_parts(similarity, rows), schema)
     frequencies = materialize(_shared_keys(parts).drop("leader"))
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("holders"), "key")
-    ranked = lookup(parts, frequencies, "key").withColumn("rank", F.row_number().over(commonest_first))
+    ranked = parts.join(frequencies, "key").withColumn("rank", F.row_number().over(commonest_first))
     probes = materialize(ranked.where(F.col("rank") > F.col("spare")).select("key", "node"))
 
-    followers = materialize(lookup(probes, _shared_keys(probes), "key").select("leader", "node").distinct())
+    leaders = materialize(_shared_keys(probes).drop("holders"))
+    followers = materialize(probes.join(leaders, "key").select("leader", "node").distinct())
     names = followers.groupBy("node").agg(F.min("leader")).toDF("leader", "group")
     return lookup(followers, names, "leader").select("group", "node").distinct()
 
