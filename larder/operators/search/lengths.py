@@ -2,7 +2,9 @@
 
 An inner product is at most the product of the two lengths. Once a probe has met the longest items of its cell,
 it knows a score to beat, and with it a length below which no item can matter (Teflioudi et al., "LEMP: Fast
-Retrieval of Large Entries in a Matrix Product", 2015).
+Retrieval of Large Entries in a Matrix Product", 2015). The other items lie in bands of similar length. An exact
+search scans every band within reach. An approximate one visits only the nearest leaves of each such band's
+`CellTree`, which bounds a probe's work however many items there are.
 """
 
 from __future__ import annotations
@@ -16,18 +18,14 @@ from larder.functions.numbers import SCORE_TOLERANCE, holds, or_zero
 from larder.operators.joins import lookup, stack
 from larder.operators.ranking import top_per_group
 from larder.operators.search.tiles import best_in_cells, keep_best, with_floors
+from larder.operators.search.tree import CellTree, TreeShape
 from larder.sources.scratch import materialize
 
 # Each band holds items that are shorter than those of the band before by this factor; the last takes the rest.
 _BAND_FACTOR, _LAST_BAND = 1.5, 24
 
-
-@dataclass(frozen=True)
-class FrontSize:
-    """How many of a cell's longest items are searched first, and the size up to which a cell is searched whole."""
-
-    rows: int = 999
-    whole_cell_rows: int = 16384
+# The longest items of a cell, its *front*, are searched first.
+FRONT_ROWS = 999
 
 
 def _band(length: Column) -> Column:
@@ -46,21 +44,25 @@ class Rest:
     items: DataFrame
     edges: DataFrame
 
-    def route(self, probes: DataFrame, min_length: Column) -> DataFrame:
-        """A copy of each probe for every band that can hold items of at least `min_length`."""
+    def meet(self, probes: DataFrame, min_length: Column, shape: TreeShape | None) -> tuple[DataFrame, DataFrame]:
+        """Probes and items in common cells: the bands that reach `min_length`, or given a `shape`, their leaves."""
         in_reach = lookup(probes, self.edges.drop("_edge_id"), "cell").where(min_length <= F.col("_edge_length"))
         bands = in_reach.withColumn("_band", F.explode(F.sequence(F.lit(0), _band(min_length))))
-        return bands.withColumn("cell", _band_cell("_band")).drop("_edge_length", "_band")
+        routed = bands.withColumn("cell", _band_cell("_band")).drop("_edge_length", "_band")
+        if shape is None:
+            return routed, self.items
+        tree = CellTree.grow(self.items, shape)
+        return tree.to_nearest_leaves(routed), tree.items
 
 
-def split_by_length(items: DataFrame, size: FrontSize = FrontSize()) -> tuple[DataFrame, Rest | None]:
+def split_by_length(items: DataFrame, front_rows: int = FRONT_ROWS) -> tuple[DataFrame, Rest | None]:
     """The fronts of written items that have a `cell` and a `length`, and the rest if there is any."""
-    large_cells = items.groupBy("cell").count().where(F.col("count") > size.whole_cell_rows)
+    large_cells = items.groupBy("cell").count().where(F.col("count") > front_rows)
     if large_cells.isEmpty():
         return items, None
     crowded = lookup(items.select("cell", "length", "id"), large_cells, "cell", "left_semi")
-    longest = top_per_group(crowded, ["cell"], [F.desc("length"), F.desc("id")], size.rows + 1)
-    edges = longest.where(F.col("rank") > size.rows).select("cell", "length", "id")
+    longest = top_per_group(crowded, ["cell"], [F.desc("length"), F.desc("id")], front_rows + 1)
+    edges = longest.where(F.col("rank") > front_rows).select("cell", "length", "id")
     edges = materialize(edges.toDF("cell", "_edge_length", "_edge_id"))
     placed = lookup(items, edges, "cell", "left")
     length, edge = F.col("length"), F.col("_edge_length")
@@ -69,9 +71,14 @@ def split_by_length(items: DataFrame, size: FrontSize = FrontSize()) -> tuple[Da
 
 
 def search_by_length(
-    probes: DataFrame, items: DataFrame, count: int, size: FrontSize = FrontSize(), barred: DataFrame | None = None
+    probes: DataFrame,
+    items: DataFrame,
+    count: int,
+    shape: TreeShape | None = None,
+    front_rows: int = FRONT_ROWS,
+    barred: DataFrame | None = None,
 ) -> DataFrame:
-    """Exactly each probe's `count` best items of its cell, leaving out the `barred` pairs of query and item.
+    """Each probe's `count` best items of its cell but for the `barred` pairs of query and item; exact without `shape`.
 
     Both are written tables for `best_in_cells` with a `length`, such that no score exceeds the two lengths' product.
     """
@@ -80,11 +87,11 @@ def search_by_length(
         found = best_in_cells(asking, offered)
         return found if barred is None else found.join(barred, ["query_id", "item_id"], "left_anti")
 
-    front, rest = split_by_length(items, size)
+    front, rest = split_by_length(items, front_rows)
     best = keep_best(hits(probes, front), count)
     if not rest:
         return best
     best = materialize(best)
     needed_length = or_zero(F.try_divide(F.col("floor") - SCORE_TOLERANCE, "length"))
-    further = rest.route(with_floors(probes, best, count), needed_length)
-    return keep_best(stack(best, hits(further, rest.items)), count)
+    further = hits(*rest.meet(with_floors(probes, best, count), needed_length, shape))
+    return keep_best(stack(best, further), count)

@@ -22,6 +22,9 @@ from larder.sources.scratch import materialize
 
 TILE_PROBES, TILE_ITEMS = 2048, 8192
 
+# The floor of a probe whose list is not full yet.
+NO_FLOOR = float("-inf")
+
 # Probes that are scored at once, which keeps the score matrix of a tile at 16 MB.
 _CHUNK = 256
 
@@ -78,7 +81,9 @@ def to_matrix(rows: pa.Table, axes: pa.Array, dims: str = "dims", weights: str |
     return matrix[:, :-1]
 
 
-def _products_with(items: pa.Table, dims: str, weights: str | None) -> Callable[[pa.Table], np.ndarray]:
+def products_with(
+    items: pa.Table, dims: str = "dims", weights: str | None = "weights"
+) -> Callable[[pa.Table], np.ndarray]:
     """A function from some probes to their inner products with all the items."""
     item_axes = pc.unique(pc.list_flatten(items[dims]))
     if len(item_axes) <= _FEW_DIMENSIONS:
@@ -124,8 +129,8 @@ def _best_in_tile(probes: pa.Table, items: pa.Table) -> pa.Table:
     items = items.sort_by("id").combine_chunks()
     ids = items["id"].chunk(0).dictionary_encode()
     starts = np.flatnonzero(np.diff(ids.indices.to_numpy(), prepend=-1))
-    score = _products_with(items, "dims", "weights")
-    shared_tags = _products_with(items, "tags", None) if "tags" in items.column_names else None
+    score = products_with(items)
+    shared_tags = products_with(items, "tags", None) if "tags" in items.column_names else None
     for want, chunk in _chunks(probes):
         scores = score(chunk)
         if shared_tags:
@@ -158,4 +163,4 @@ def keep_best(hits: DataFrame, count: int) -> DataFrame:
 def with_floors(queries: DataFrame, best: DataFrame, count: int) -> DataFrame:
     """Add the `floor` that another item must reach to get among each query's `count` best so far."""
     floors = best.where(F.col("rank") == count).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
-    return queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
+    return queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))

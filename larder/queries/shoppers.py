@@ -94,5 +94,5 @@ def similar_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_shoppers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `similar_shoppers`, trying only the keenest buyers of each best seller."""
+    """Like `similar_shoppers`, comparing only the buyers of a best seller whose baskets point the same way."""
     return neighbours.similar_shoppers(neighbours.shopper_baskets(Store(spark, data_dir).purchases), exact=False)

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from larder.operators.search import tiles
 from larder.session import build_session
 from larder.sources.store import Store
 from tests.making import awkward_tables, write_store
@@ -23,14 +24,25 @@ def spark():
     return session
 
 
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_dir() -> str:
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +63,17 @@ def awkward(spark, awkward_dir) -> Store:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def pairs_scored(monkeypatch) -> list[int]:
+    """Gains, for each search step that a test runs, the number of probe and item pairs that it scores."""
+    counts, in_tiles = [], tiles.in_tiles
+
+    def counting(probes, items, *arguments):
+        asking, offered = (dict(rows.groupBy("cell").count().collect()) for rows in (probes, items))
+        counts.append(sum(size * offered.get(cell, 0) for cell, size in asking.items()))
+        return in_tiles(probes, items, *arguments)
+
+    monkeypatch.setattr(tiles, "in_tiles", counting)
+    return counts

@@ -10,6 +10,8 @@ from larder.operators.linalg.svd import truncated_svd
 from larder.operators.linalg.tiled import TILE_ENTRIES
 from larder.operators.recommend.collaborative import TasteModel
 from larder.queries.recommendations import collaborative_factors
+from larder.sources.scratch import materialize
+from larder.sources.store import Store
 from tests.comparing import assert_rows, dense_matrix
 
 
@@ -64,3 +66,12 @@ def test_factors_of_the_purchases(spark, larger_dir):
 def test_saved_model_loads_again(spark, awkward, output):
     fitted = TasteModel.fit(interaction_matrix(awkward.purchases), rank=3, path=output)
     assert_rows(TasteModel.load(spark, output).factors(), fitted.factors())
+
+
+def test_the_step_limit_is_a_choice_and_a_warm_start_needs_fewer_steps(spark, larger_dir):
+    matrix = materialize(interaction_matrix(Store(spark, larger_dir).purchases))
+    with pytest.raises(ArithmeticError, match="max_steps"):
+        TasteModel.fit(matrix, max_steps=1)
+    cold = TasteModel.fit(matrix)
+    warm = TasteModel.fit(matrix, max_steps=1, start=cold)
+    assert dict(warm.components.collect()) == pytest.approx(dict(cold.components.collect()), rel=1e-3)
