@@ -19,7 +19,7 @@ from larder.session import one_row
 from larder.sources.csv_tables import read_csv, write_csv
 from larder.sources.outputs import publish
 from larder.sources.schemas import csv_layout
-from larder.sources.store import Store
+from larder.sources.store import Store, as_written
 
 BACKFILL_MODES = ("revenue", "revenue_and_stock", "statistics")
 
@@ -55,7 +55,7 @@ def backfill_revenue(store: Store, output: str, mode: str = "revenue_and_stock")
         changes = release.write("changes", changes)
         merged = store.products.drop("revenue_generated", "inventory_quantity").join(changes, "product_id")
         release.write_all(
-            products=merged.select(*store.products.columns),
+            products=as_written(merged, "products"),
             stock_conflicts=changes.where("stock_conflict"),
             statistics=revenue_totals(changes, store.purchases),
         )

@@ -132,6 +132,10 @@ class Table:
         """Numbers of the committed versions, oldest first."""
         return [version.number for version in _versions(self.spark, self.folder)]
 
+    def exists(self, before: int | None = None) -> bool:
+        """Whether there is anything to `read`."""
+        return bool(self._visible(before))
+
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make the rows the table's whole content."""
         self._write(rows, version, is_full=True)
@@ -182,7 +186,17 @@ def _overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return kept.select(*rows.columns).unionByName(changes)
 
 
+def _location(spark: SparkSession, output: str, name: str) -> str:
+    return current_release(spark, output).location(name) if is_published(spark, output) else f"{output}/{name}"
+
+
+def has_output(spark: SparkSession, output: str, name: str) -> bool:
+    """Whether a job has committed a table of this name to its output folder."""
+    path = _location(spark, output, name)
+    return is_published(spark, path) or any(entry.endswith(".parquet") for entry in folders.child_names(spark, path))
+
+
 def read_output(spark: SparkSession, output: str, name: str) -> DataFrame:
     """Read the current state of a table that a job wrote to its output folder."""
-    path = current_release(spark, output).location(name) if is_published(spark, output) else f"{output}/{name}"
+    path = _location(spark, output, name)
     return Table(spark, path).read() if is_published(spark, path) else spark.read.parquet(path)

@@ -126,6 +126,14 @@ LINE_TABLES = {"shoppers": "shopper_csv", "products": "product_csv", "purchases"
 # Columns that the store fills in itself and that CSV files therefore leave out.
 GENERATED_COLUMNS = ("transaction_id", "created_at", "updated_at")
 
+# Totals that sales can drive past their declared precision. Jobs write them, and read them back, as MONEY.
+GROWING_TOTALS = ("revenue_generated", "total_price_paid")
+
+
+def written_schema(table: str) -> Schema:
+    """A table's schema in the output of a job."""
+    return {name: MONEY if name in GROWING_TOTALS else kind for name, kind in TABLES[table].items()}
+
 
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""

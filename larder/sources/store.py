@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +10,40 @@ from pyspark.sql import functions as F
 
 from larder.sources import folders
 from larder.sources.csv_tables import read_csv_table
-from larder.sources.schemas import TABLES, ddl
+from larder.sources.outputs import has_output, read_output
+from larder.sources.schemas import TABLES, ddl, written_schema
 
 FORMATS = ("parquet", "csv", "catalog")
 
 
+def as_written(rows: DataFrame, table: str) -> DataFrame:
+    """The rows in the columns and types that the table has in the output of a job."""
+    return rows.select(*(F.col(column).cast(kind) for column, kind in written_schema(table).items()))
+
+
 @dataclass(frozen=True)
 class Store:
     """Tables at `<location>/<name>.parquet` or `.csv`, or named `<location>.<name>` in a Spark catalog.
 
+    The location may also be a job's output folder. Tables in `outputs` take the place of its own, the last first.
     Each table's files are listed once, so everything derived from one `Store` sees the same state.
     """
 
     spark: SparkSession
     location: str
     format: str = "parquet"
+    outputs: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
             raise ValueError(f"format must be one of {', '.join(FORMATS)}, not {self.format!r}")
 
+    def after(self, *outputs: str) -> Store:
+        """The store as the jobs with these output folders, run in this order, have left it."""
+        if missing := [output for output in outputs if not folders.exists(self.spark, output)]:
+            raise FileNotFoundError(f"no job has written to {', '.join(missing)}")
+        return replace(self, outputs=(*self.outputs, *outputs))
+
     @cached_property
     def shoppers(self) -> DataFrame:
         """One row per customer account."""
@@ -56,14 +70,21 @@ class Store:
         return self.table("stop_words")
 
     def has(self, name: str) -> bool:
-        """Whether the store holds a table of this name."""
+        """Whether the store holds a table of this name that no job's changes have outdated."""
+        if self.outputs:
+            return has_output(self.spark, self.outputs[-1], name)
         if self.format == "catalog":
             return self.spark.catalog.tableExists(f"{self.location}.{name}")
         return folders.exists(self.spark, self._path(name))
 
     def table(self, name: str) -> DataFrame:
         """One of the tables that `larder.sources.schemas` declares."""
-        schema = TABLES[name]
+        schema, outputs = TABLES[name], self.outputs[::-1]
+        if self.format == "parquet" and not folders.exists(self.spark, self._path(name)):
+            outputs += (self.location,)
+        for output in outputs:
+            if has_output(self.spark, output, name):
+                return as_written(read_output(self.spark, output, name), name)
         if self.format == "catalog":
             rows = self.spark.table(f"{self.location}.{name}")
             return rows.select(*(F.col(column).cast(kind) for column, kind in schema.items()))
