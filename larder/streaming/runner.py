@@ -6,15 +6,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from larder.operators.joins import stack
-from larder.sources.outputs import Table
-from larder.sources.scratch import materialize, scratch_path, scratch_scope
+from larder.sources.scratch import scratch_path, scratch_scope
 
 # The version of an output table that holds its state before the first batch.
 INITIAL = 0
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 Handler = Callable[[DataFrame, int], None]
 
 
@@ -50,8 +50,12 @@ def run_batches(stream: DataFrame, output: str, batching: Batching, handle: Hand
 
 
 def run_updates(aggregation: DataFrame, output: str, batching: Batching, handle: Handler) -> None:
-    """Like `run_batches` for a streaming aggregation, whose batches are the groups that changed."""
+    """Like `run_batches` for a streaming aggregation, whose batches are the groups that changed.
+
+    No sale is too late, so the state keeps every group. It lives in RocksDB, off the heap, unless another store is set.
+    """
     spark = aggregation.sparkSession
+    spark.conf.set(_STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB))
 
     def from_copy(changed: DataFrame, version: int) -> None:
         # The state must be updated exactly once per batch, even if the handler finds its work done, and a
@@ -61,18 +65,3 @@ def run_updates(aggregation: DataFrame, output: str, batching: Batching, handle:
         handle(spark.read.schema(changed.schema).parquet(path), version)
 
     run_batches(aggregation, output, batching, from_copy)
-
-
-def first_deliveries(batch: DataFrame, key: str, version: int, *logs: Table) -> DataFrame:
-    """The batch's distinct rows whose `key` no earlier version wrote to one of the logs.
-
-    Spark's streaming deduplication would hold every key in its state for ever and send all copies of a row
-    to one task. Here copies collapse before the shuffle, and since keys rise over time, Parquet's statistics
-    skip most of the logs.
-    """
-    rows = materialize(batch.distinct())
-    earlier = [log.read(before=version).select(key) for log in logs if min(log.versions(), default=version) < version]
-    if not earlier:
-        return rows
-    lowest = rows.agg(F.min(key)).first()[0]
-    return materialize(rows.join(stack(*earlier).where(F.col(key) >= lowest), key, "left_anti"))

@@ -22,6 +22,7 @@ from larder.sources.outputs import Table
 from larder.sources.schemas import MONEY
 from larder.sources.scratch import materialize
 from larder.sources.store import Store
+from larder.streaming.deliveries import require_in_order
 from larder.streaming.runner import INITIAL, Batching, run_batches, run_updates
 
 
@@ -126,7 +127,7 @@ def _after_ledger(stock: DataFrame, ledger: DataFrame) -> DataFrame:
 def track_stock(store: Store, output: str, batching: Batching = Batching(), block_rows: int | None = None) -> DataFrame:
     """Maintain each product's stock and revenue from its first stock on, refusing sales that would oversell.
 
-    Sales apply in `transaction_id` order within a batch, so files must arrive in the order of insertion.
+    Sales apply in `transaction_id` order: one that arrives in a later batch than a higher one stops the job.
     """
     stock = Table(store.spark, f"{output}/stock", ["product_id"])
     refused = Table(store.spark, f"{output}/refused_sales")
@@ -141,6 +142,7 @@ def track_stock(store: Store, output: str, batching: Batching = Batching(), bloc
     stock.replace(opening, INITIAL)
 
     def apply(batch: DataFrame, version: int) -> None:
+        require_in_order(batch, "transaction_id", output, version)
         before = stock.read(before=version)
         sales = batch.withColumnRenamed("quantity", "demand")
         levels = before.select("product_id", F.col("inventory_quantity").alias("opening_stock"))

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 
 from larder.queries import REPORT_DATE, streams_sql
+from larder.sources import outputs
 from larder.sources.outputs import Table, read_output
 from larder.sources.store import Store
-from larder.streaming import feedback, sales
+from larder.streaming import checkout, feedback, sales
+from larder.streaming.deliveries import first_deliveries
 from larder.streaming.runner import Batching, run_batches, run_updates
 from tests.comparing import assert_rows, dense_matrix, run_sql
 from tests.making import add_file, awkward_tables, stopped_before_commit, write_store
@@ -90,3 +92,37 @@ def test_batches_run_with_adaptive_execution(awkward, tmp_path):
     run_batches(awkward.stream("purchases"), f"{tmp_path}/rows", Batching(), note)
     run_updates(awkward.stream("purchases").groupBy("user_id").count(), f"{tmp_path}/groups", Batching(), note)
     assert settings == ["true", "true"]
+
+
+def test_aggregation_state_is_kept_off_the_heap(awkward, tmp_path):
+    sales.track_weekly_sales(awkward, str(tmp_path))
+    assert list(tmp_path.glob("_progress/state/**/*.zip")) and not list(tmp_path.glob("_progress/state/**/*.delta"))
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "table"),
+    [
+        (sales.track_stock, "purchases", "stock"),
+        (partial(checkout.run_checkout, as_of=REPORT_DATE), "purchase_requests", "decisions"),
+    ],
+    ids=["stock", "checkout"],
+)
+def test_files_out_of_id_order_stop_the_stream(spark, tmp_path, output, job, source, table):
+    tables = awkward_tables()
+    rows = tables.pop(source)
+    store = Store(spark, write_store(tmp_path, **tables, **{source: rows[100:200]}))
+    add_file(tmp_path, source, rows[:100])
+
+    with pytest.raises(Exception, match="_id 0 arrived after"):
+        job(store, output, batching=ONE_FILE)
+    assert Table(spark, f"{output}/{table}").versions()[-1] == 1
+
+
+def test_repeats_are_found_in_a_bounded_number_of_folders(spark, output, monkeypatch):
+    monkeypatch.setattr(outputs, "COMPACT_AFTER", 2)
+    for version in range(1, 9):
+        new, repeats = spark.range(40 * version - 100, 40 * version - 60), spark.range(-60, 40 * version - 60, 7)
+        for _ in ("first try", "replay"):
+            assert_rows(first_deliveries(new.union(repeats), "id", output, version), new)
+        opened = {name.rpartition("/")[0] for name in Table(spark, f"{output}/_seen_ids").read().inputFiles()}
+        assert len(opened) <= 3
