@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.risk import LEVEL_SCORES
 from larder.operators.listing import ProductFilter
-from larder.plans import campaigns, catalog, loading, markdown, models, reporting
+from larder.operators.recommend.hybrid import Blend
+from larder.plans import campaigns, catalog, cycle, loading, markdown, models, reporting
 from larder.queries import all_queries
 from larder.session import build_session
 from larder.sources.outputs import read_output
@@ -32,6 +33,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "escalate-discounts": markdown.escalate_discounts,
     "catch-up-markdowns": markdown.catch_up,
     "daily-run": markdown.daily_run,
+    "day-cycle": cycle.day_cycle,
     "fit-tastes": models.publish_tastes,
     "refresh-snapshot": models.refresh_snapshot,
     "train-classifier": models.train_classifier,
@@ -63,6 +65,17 @@ _OPTIONS = {
     "clear": {"action": "store_true", "help": "start from empty tables"},
     "models": {"help": "output folder of a job that saved both models"},
     "exact": {"action": argparse.BooleanOptionalAction, "help": "search similar products exactly"},
+    "max_steps": {"type": int, "help": "iterations that the taste model may take to settle"},
+    "user_ids": {"nargs": "+", "help": "serve only these shoppers"},
+    "product_ids": {"nargs": "+", "help": "look up only these products"},
+    "priced": {"action": "store_true", "help": "add product details and dynamic prices"},
+    "taste_weight": {"type": float},
+    "content_weight": {"type": float},
+    "include_bought": {"action": "store_true", "help": "let tastes suggest products that a shopper has bought"},
+    "boost_urgent": {"action": argparse.BooleanOptionalAction, "help": "boost suggestions by taste with urgency"},
+    "exact_tastes": {"action": "store_true", "help": "search suggestions by taste exactly"},
+    "min_urgency": {"type": float, "help": "the least urgency of a reported price change"},
+    "limit": {"type": int, "help": "price changes to report"},
     "reprice": {"action": "store_true", "help": "let prices react to every sale"},
     "product_id": {},
     "category": {},
@@ -79,7 +92,7 @@ _OPTIONS = {
 }
 
 # Parameters that bundle several options.
-_BUNDLES = {"batching": Batching, "wanted": ProductFilter}
+_BUNDLES = {"batching": Batching, "wanted": ProductFilter, "blend": Blend}
 
 
 def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
@@ -98,7 +111,7 @@ def _chosen_options(arguments: argparse.Namespace, target: Callable) -> dict:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    store = Store(spark, arguments.input, arguments.format)
+    store = Store(spark, arguments.input, arguments.format).after(*arguments.after)
     return arguments.target(store, arguments.output, **_chosen_options(arguments, arguments.target))
 
 
@@ -127,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         command = add(commands, name, job, _run_job)
         command.add_argument("--input", required=True, help="folder or catalog schema of the store's tables")
         command.add_argument("--format", choices=FORMATS, default="parquet")
+        command.add_argument("--after", nargs="+", default=[], help="output folders of earlier jobs to go on from")
         command.add_argument("--output", required=True, help="this job's own output folder")
 
     queries = commands.add_parser("query", help="Run a ready-made query.").add_subparsers(required=True, metavar="name")

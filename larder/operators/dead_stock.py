@@ -59,11 +59,14 @@ def with_flag(products: DataFrame) -> DataFrame:
     return products.withColumn("is_dead_stock_risk", flag(at_risk))
 
 
-def rate_by_counters(products: DataFrame, counters: DataFrame, as_of: date, seasonal: bool = True) -> DataFrame:
-    """Like `rate_catalog`, from a written table of `sales_counters`."""
-    sold = products.join(counters, "product_id", "left")
+def rate_by_counters(
+    products: DataFrame, counters: DataFrame, as_of: date, seasonal: bool = True, only: DataFrame | None = None
+) -> DataFrame:
+    """Like `rate_catalog`, from written `sales_counters`. Given `only` some products, it rates just these, alike."""
+    categories = category_thresholds(products.join(counters, "product_id", "left"))
     # The catalog has eleven categories at most.
-    bases = F.broadcast(category_thresholds(sold).select("category", "base_threshold"))
+    bases = F.broadcast(categories.select("category", "base_threshold"))
+    sold = (products if only is None else only).join(counters, "product_id", "left")
     days = prod(map(F.col, MULTIPLIERS), start=F.col("base_threshold"))
     return with_flag(
         with_pace(sold.join(bases, "category", "left"), as_of)

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import is_live
+from larder.functions.numbers import or_zero
+from larder.operators.dead_stock import rate_by_counters
+from larder.operators.prices import PRICE_COLUMNS, with_prices
 from larder.operators.ranking import Order, number_rows
+from larder.operators.sales import sales_counters
+from larder.parallel import concurrently
+from larder.session import listed
+from larder.sources.schemas import csv_layout
+from larder.sources.scratch import materialize
 
 MAX_PAGE_SIZE = 100
 PAGE_COLUMNS = ("page", "page_position", "total_items", "total_pages", "has_next", "has_previous")
@@ -45,21 +53,49 @@ def paginate(rows: DataFrame, order: Order, page_size: int = 20, page: int | Non
         raise ValueError(f"page_size must be 1 to {MAX_PAGE_SIZE}, not {page_size}")
     if page is not None and page < 1:
         raise ValueError(f"pages count from 1, not {page}")
-    numbered = number_rows(rows, order, "_number")
-    items = numbered.count()
-    pages = ceil(items / page_size)
-    before = F.col("_number") - 1
-    own_page = F.floor(before / page_size) + 1
-    values = (
-        own_page,
-        (before % page_size + 1).cast("int"),
-        F.lit(items).cast("bigint"),
-        F.lit(pages).cast("bigint"),
-        own_page < pages,
-        own_page > 1,
-    )
-    paged = numbered.withColumns(dict(zip(PAGE_COLUMNS, values))).drop("_number")
-    return paged if page is None else paged.where(F.col("page") == page)
+    if page is None:
+        numbered = counted = number_rows(rows, order, "_number")
+    else:
+        # Each task hands on only its first rows, and none are written.
+        skipped, counted = (page - 1) * page_size, rows
+        on_page = rows.orderBy(*order).offset(skipped).limit(page_size)
+        numbered = on_page.withColumn("_number", skipped + F.row_number().over(Window.orderBy(*order)))
+    before, items = F.col("_number") - 1, counted.agg(F.count("*")).scalar()
+    own_page, pages = F.floor(before / page_size) + 1, F.ceil(items / page_size)
+    values = (own_page, (before % page_size + 1).cast("int"), items, pages, own_page < pages, own_page > 1)
+    return numbered.withColumns(dict(zip(PAGE_COLUMNS, values))).drop("_number")
+
+
+def _priced(choose: Callable[[], DataFrame], products: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:
+    """Only the chosen products are priced, but against the pace of their whole category."""
+    chosen, counters = concurrently(products.sparkSession, choose, lambda: materialize(sales_counters(purchases)))
+    return with_prices(rate_by_counters(products, counters, as_of, only=chosen))
+
+
+def priced_pages(
+    products: DataFrame, purchases: DataFrame, as_of: date, wanted: ProductFilter, page_size: int, page: int | None
+) -> DataFrame:
+    """The wanted products by id, with `PAGE_COLUMNS` and their dynamic price; all pages unless one is named."""
+    matching = wanted.apply(products, as_of)
+    return _priced(lambda: paginate(matching, ["product_id"], page_size, page), products, purchases, as_of)
+
+
+def full_record() -> list[Column]:
+    """What the shop shows of a priced product, besides its id."""
+    stored = [*csv_layout("products")][1:]
+    stored.insert(stored.index("expiry_date") + 1, "days_until_expiry")
+    tidied = {name: or_zero(name) for name in ("current_discount_percent", "revenue_generated")}
+    tidied["allergens"] = F.coalesce(F.array_compact("allergens"), F.array())
+    names = (*stored, "is_dead_stock_risk", *(name for name in PRICE_COLUMNS if name != "current_discount"))
+    return [tidied.get(name, F.col(name)).alias(name) for name in names]
+
+
+def look_up(products: DataFrame, purchases: DataFrame, as_of: date, product_ids: Sequence[str]) -> DataFrame:
+    """One row per chosen id: whether it is `in_catalog` and, if so, its `full_record`, expired or not."""
+    priced = _priced(lambda: products.where(F.col("product_id").isin(list(product_ids))), products, purchases, as_of)
+    found = priced.select("product_id", F.lit(True).alias("in_catalog"), *full_record())
+    asked = listed(products.sparkSession, "product_id", product_ids)
+    return asked.join(found, "product_id", "left").fillna(False, ["in_catalog"])
 
 
 def category_list(products: DataFrame, as_of: date) -> DataFrame:

@@ -31,6 +31,9 @@ OFFER_COLUMNS = tuple(name for name in PRICE_COLUMNS if name not in ("discount_i
 # Urgency above which a product counts as pressing, and mean urgency above which its category does.
 HIGH_URGENCY, ATTENTION_URGENCY = 0.5, 0.4
 
+# By default, the least urgency of a price change that is reported, and how many are.
+MIN_URGENCY, URGENT_CHANGES = 0.3, 20
+
 _MARKDOWN_DAY = f"struct<as_of:date,days_until_expiry:int,threshold:int,old_discount:{PERCENT},new_discount:{PERCENT}>"
 
 
@@ -84,7 +87,9 @@ def attach_prices(rows: DataFrame, priced: DataFrame) -> DataFrame:
     return lookup(rows, nested, "product_id", "left").select(*rows.columns, "dynamic_pricing")
 
 
-def most_urgent(priced: DataFrame, min_urgency: float = 0.3, count: int = 20, max_days: int = 60) -> DataFrame:
+def most_urgent(
+    priced: DataFrame, min_urgency: float = MIN_URGENCY, count: int = URGENT_CHANGES, max_days: int = 60
+) -> DataFrame:
     """The most pressing price changes among live products."""
     due = live(priced).where(F.col("days_until_expiry") <= max_days)
     details = due.select("product_id", "name", "category", "days_until_expiry", *OFFER_COLUMNS)

@@ -85,17 +85,21 @@ def with_sales(products: DataFrame, purchases: DataFrame, as_of: date) -> DataFr
     return with_pace(products.join(sales_summary(purchases), "product_id", "left"), as_of)
 
 
+def with_reported_risk(paced: DataFrame) -> DataFrame:
+    """Add the flag and the score that reports show."""
+    flagged = flag(risk.at_risk_reported())
+    return paced.withColumns({"calculated_dead_stock_risk": flagged, "risk_score": risk.reported_score()})
+
+
 def enrich_products(products: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:
     """The reporting view of the catalog: all stored columns, sales, turnover, a risk flag and a score."""
     received = F.col("initial_inventory_quantity")
-    return with_sales(products, purchases, as_of).withColumns(
+    return with_reported_risk(with_sales(products, purchases, as_of)).withColumns(
         {
             "days_past_expiry": -F.col("days_until_expiry"),
             "actual_revenue_generated": or_zero("sales_revenue"),
             "avg_discount_taken": or_zero("avg_discount_given"),
             "inventory_turnover_rate": or_zero(F.when(received > 0, ratio("total_quantity_sold", received))),
-            "calculated_dead_stock_risk": flag(risk.at_risk_reported()),
-            "risk_score": risk.reported_score(),
         }
     )
 

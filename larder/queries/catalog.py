@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.dates import is_live
-from larder.operators import listing, prices, profiling, profit, sales
+from larder.operators import listing, profiling, profit, sales
 from larder.operators.listing import ProductFilter
 from larder.plans import catalog, reporting
 from larder.queries import REPORT_DATE
+from larder.queries.frames import enriched_catalog
 from larder.sources.scratch import scratch_path
 from larder.sources.store import Store
 
@@ -26,12 +28,6 @@ NUMERIC_PURCHASE_COLUMNS = (
 )
 
 
-def enriched_catalog(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """All stored columns of every product together with those of `products_enriched`."""
-    store = Store(spark, data_dir)
-    return sales.enrich_products(store.products, store.purchases, as_of)
-
-
 def products_enriched(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Sales totals, velocity, turnover, a risk flag and a risk score for every product."""
     return sales.enriched_view(enriched_catalog(spark, data_dir, as_of))
@@ -103,11 +99,30 @@ def catalog_pages(
     """The wanted products with their dynamic prices, cut into pages; all pages unless one is named."""
     store = Store(spark, data_dir)
     details, offer = ["product_id", "name", "days_until_expiry"], ["recommended_discount", "recommended_price"]
-    listed = wanted.apply(prices.price_catalog(store.products, store.purchases, as_of), as_of)
-    pages = listing.paginate(listed.select(*details, *offer), ["product_id"], page_size, page)
+    pages = listing.priced_pages(store.products, store.purchases, as_of, wanted, page_size, page)
     return pages.select(*details, *listing.PAGE_COLUMNS, *offer)
 
 
+def product_listing(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORT_DATE,
+    wanted: ProductFilter = ProductFilter(),
+    page_size: int = 20,
+    page: int | None = None,
+    product_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """The wanted products' full records with risk flag and dynamic price, in pages; all unless one is named.
+
+    Given `product_ids`, it looks up just these instead, and reports those that are not `in_catalog`.
+    """
+    store = Store(spark, data_dir)
+    if product_ids is not None:
+        return listing.look_up(store.products, store.purchases, as_of, product_ids)
+    pages = listing.priced_pages(store.products, store.purchases, as_of, wanted, page_size, page)
+    return pages.select("product_id", *listing.PAGE_COLUMNS, *listing.full_record())
+
+
 def data_profile(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Headline counts of the three store tables."""
     store = Store(spark, data_dir)

@@ -112,6 +112,21 @@ FROM (
     FROM priced WHERE diet_type = 'vegan' AND current_discount_percent >= 10 AND d BETWEEN 1 AND 30
 )"""
 
+PRODUCT_LISTING = f"""
+WITH {PRICED}
+SELECT product_id, place // 20 + 1 AS page, (place % 20 + 1)::INT AS page_position, total_items,
+    (total_items + 19) // 20 AS total_pages, page < total_pages AS has_next, page > 1 AS has_previous,
+    name, category, brand, diet_type, coalesce([entry FOR entry IN allergens IF entry IS NOT NULL], []) AS allergens,
+    shelf_life_days, packaging_date, expiry_date, days_until_expiry, weight_grams, price_mrp, cost_price,
+    coalesce(current_discount_percent, 0) AS current_discount_percent, inventory_quantity, initial_inventory_quantity,
+    total_cost, coalesce(revenue_generated, 0) AS revenue_generated, store_location_lat, store_location_lon,
+    flagged::INT AS is_dead_stock_risk, urgency_score, recommended_discount, discount_increase, current_price,
+    recommended_price, potential_savings, reasoning
+FROM (
+    SELECT *, row_number() OVER (ORDER BY product_id) - 1 AS place, count(*) OVER () AS total_items
+    FROM priced WHERE d > 0
+)"""
+
 DATA_PROFILE = f"""
 SELECT 'diet' AS section, diet_type AS metric, count(*)::DOUBLE AS amount FROM shoppers GROUP BY diet_type
 UNION ALL SELECT 'category', category, count(*) FROM products GROUP BY category

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from larder.operators.safety import Safety
 from larder.parallel import concurrently
 from larder.plans import campaigns, models
 from larder.queries import REPORT_DATE
-from larder.queries.pricing import priced_catalog
+from larder.queries.frames import priced_catalog
 from larder.sources.scratch import materialize, scratch_path
 from larder.sources.store import Store
 
@@ -97,7 +98,7 @@ def similar_products(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
 
 
 def similar_products_approx(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Like `similar_products`, searching only the nearest clusters of a large catalog."""
+    """Like `similar_products`, searching only the nearest clusters of the catalog."""
     store = Store(spark, data_dir)
     return content.similar_products(store.products, store.stop_words, as_of, exact=False)
 
@@ -142,9 +143,23 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, as_of: date = REP
     return campaigns.recommend(Store(spark, data_dir), scratch_path(spark), as_of, count)
 
 
+def priced_hybrid_offers(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORT_DATE,
+    count: int = hybrid.LIST_LENGTH,
+    models: str | None = None,
+    user_ids: Sequence[str] | None = None,
+    blend: hybrid.Blend = hybrid.Blend(),
+) -> DataFrame:
+    """Hybrid recommendations as finished offers with details and dynamic prices, for all or for chosen shoppers."""
+    store = Store(spark, data_dir)
+    return campaigns.recommend(store, scratch_path(spark), as_of, count, models, user_ids, blend, priced=True)
+
+
 def hybrid_recommendation_audit(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Empty, short and short-dated hybrid lists, and each diet's coverage and dead-stock share."""
-    store, lists = Store(spark, data_dir), hybrid_recommendations(spark, data_dir, as_of, AUDITED_LENGTH)
+    store, lists = Store(spark, data_dir), hybrid_recommendations(spark, data_dir, as_of)
     priced = priced_catalog(spark, data_dir, as_of)
     return audit.with_rates(audit.audit_lists(lists, store.shoppers, store.purchases, priced, AUDITED_LENGTH))
 

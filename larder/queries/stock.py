@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.functions.dates import Weeks
 from larder.operators import inventory, ledger, weekly
 from larder.queries import REPORT_DATE
-from larder.queries.catalog import enriched_catalog
+from larder.queries.frames import enriched_catalog
 from larder.sources.store import Store
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,3 +33,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def one_row(spark: SparkSession) -> DataFrame:
     """A frame from which to select constants and scalar subqueries."""
     return spark.range(1, numPartitions=1)
+
+
+def listed(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """A few texts, each once, as a frame of one column."""
+    return one_row(spark).select(F.explode(F.lit(sorted(set(values))).cast("array<string>")).alias(name))

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from larder import cli
 from larder.operators import classifier
 from larder.plans import campaigns, catalog, markdown, models
-from larder.queries import REPORT_DATE, catalog_sql, pricing_sql, risk_sql
+from larder.queries import REPORT_DATE, catalog_sql, pricing_sql, recommendations, risk, risk_sql
 from larder.sources.csv_tables import write_csv
 from larder.sources.outputs import current_release, read_output
 from larder.sources.schemas import TEXT_LIST, csv_layout
 from larder.sources.store import Store
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.making import product, write_store
+from tests.making import awkward_tables, product, write_store
 
 
 def test_backfill_merges_once_however_often_it_runs(spark, awkward, output):
@@ -152,6 +152,27 @@ def test_classifier_copes_with_a_single_label(spark, tmp_path, days_left):
     assert [row.prediction for row in predictions] == [int(days_left < 0)] * 10
 
 
+def test_feature_importances_are_ranked_and_an_empty_catalog_has_none(spark, sample_dir, empty_dir):
+    found = risk.dead_stock_feature_importance(spark, sample_dir)
+    ranks, features, importances = zip(*found.orderBy("rank").collect())
+    assert ranks == tuple(range(1, 11)) and features[0] == "days_until_expiry"
+    assert list(importances) == sorted(importances, reverse=True) and 0.8 < sum(importances) <= 1
+    nothing = risk.dead_stock_feature_importance(spark, empty_dir)
+    assert nothing.dtypes == found.dtypes and nothing.isEmpty()
+
+
+def test_daily_lists_are_the_start_of_the_hybrid_lists(spark, tmp_path, output):
+    tables = awkward_tables()
+    # At this discount nothing is marked down further, so both jobs see the same catalog.
+    tables["products"] = [row | {"current_discount_percent": 50} for row in tables["products"]]
+    data_dir = write_store(tmp_path, **tables)
+    markdown.daily_run(Store(spark, data_dir), output, REPORT_DATE)
+
+    offers = recommendations.priced_hybrid_offers(spark, data_dir, models=output).where("rank <= 5")
+    lists = read_output(spark, output, "recommendations")
+    assert_rows(lists, offers.select(*lists.columns))
+
+
 def test_tables_can_come_from_a_catalog(spark, awkward):
     awkward.products.createOrReplaceGlobalTempView("products")
     store = Store(spark, "global_temp", "catalog")

@@ -7,16 +7,19 @@ from statistics import mean
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pytest
 
 from larder.operators.recommend.collaborative import TasteModel, by_taste
 from larder.operators.recommend.content import content_features, content_vectors
-from larder.operators.recommend.hybrid import offer_facts, written_history
-from larder.operators.search.lengths import FrontSize
+from larder.operators.recommend.hybrid import Blend, offer_facts, written_history
+from larder.operators.search.tree import TreeShape
 from larder.plans import campaigns, models
-from larder.queries import REPORT_DATE, recommendations, recommendations_sql, risk_sql, shoppers_sql
+from larder.queries import REPORT_DATE, pricing_sql, recommendations, recommendations_sql, risk_sql, shoppers_sql
 from larder.queries.common_sql import PRICED, SUITABLE, TODAY
-from larder.queries.pricing import priced_catalog
+from larder.queries.frames import priced_catalog
 from larder.sources.outputs import read_output
+from larder.sources.scratch import materialize
 from larder.sources.store import Store
 from tests.comparing import assert_matches_sql, assert_rows, dense_matrix, run_sql, sql_records
 
@@ -49,26 +52,68 @@ class Facts:
     def rows(self, statement: str) -> list[tuple]:
         return run_sql(statement, self.data_dir)[1]
 
-    def by_taste(self, user: str, count: int) -> dict[str, float]:
-        new = self.suitable[user] & self.ratings[user].keys() - self.bought[user]
-        return best({name: self.ratings[user][name] * (1 + self.products[name]["u"]) for name in new}, count)
+    def by_taste(self, user: str, count: int, blend: Blend = Blend()) -> dict[str, float]:
+        names = self.suitable[user] & self.ratings[user].keys() - (set() if blend.include_bought else self.bought[user])
+        boosts = {name: 1 + self.products[name]["u"] * blend.boost_urgent for name in names}
+        return best({name: self.ratings[user][name] * boost for name, boost in boosts.items()}, count)
+
+    def hybrid_lists(self, count: int = 10, blend: Blend = Blend()) -> list[tuple]:
+        """Rows of shopper, rank, source and score."""
+        content, popular = (
+            statement.replace("rank <= 10", f"rank <= {count}")
+            for statement in (recommendations_sql.CONTENT_RECOMMENDATIONS, recommendations_sql.POPULAR_EXPIRING)
+        )
+        similar = defaultdict(dict)
+        for user, product, score in self.rows(f"""
+            WITH seeds AS ({shoppers_sql.RECENT_PRODUCTS}), lists AS ({content})
+            SELECT user_id, similar_product_id, avg(final_score)
+            FROM seeds JOIN lists USING (product_id) GROUP BY ALL"""):
+            similar[user][product] = score
+        rows = [(user, rank, "popular", score) for user, rank, *_, score in self.rows(popular) if user not in self.ratings]
+        for user in self.ratings:
+            liked, scores = self.by_taste(user, 2 * count, blend), {}
+            for name in self.suitable[user] & {*liked, *similar[user]}:
+                mixed = blend.taste_weight * liked.get(name, 0) + blend.content_weight * similar[user].get(name, 0)
+                scores[name] = mixed * (1 + self.products[name]["u"] / 2) + 0.15 * self.products[name]["flagged"]
+            rows += [(user, rank, "hybrid", score) for rank, score in enumerate(best(scores, count).values(), 1)]
+        return rows
 
 
 def best(scores: dict[str, float], count: int) -> dict[str, float]:
     return dict(sorted(scores.items(), key=lambda pair: (-pair[1], pair[0]))[:count])
 
 
+def exact_factors(history: pd.DataFrame, rank: int, steps: int = 400) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The factors of shoppers and products by Lanczos iteration, for a matrix too large to write out."""
+    (rows, shoppers), (columns, products) = history.user_id.factorize(), history.product_id.factorize()
+    values = history.strength.to_numpy()
+    basis, images = np.zeros((2, steps, len(products)))
+    vector = np.random.default_rng(0).normal(size=len(products))
+    for step in range(steps):
+        for _ in range(2):
+            vector = vector - basis[:step] @ vector @ basis[:step]
+        basis[step] = vector / np.linalg.norm(vector)
+        vector = images[step] = np.bincount(columns, values * np.bincount(rows, values * basis[step, columns])[rows])
+    tastes = np.linalg.eigh(basis @ images.T)[1][:, -rank:].T @ basis
+    ratings = [np.bincount(rows, values * taste[columns]) for taste in tastes]
+    return pd.DataFrame(np.transpose(ratings), shoppers), pd.DataFrame(tastes.T, products)
+
+
 def test_taste_search_is_exact_for_its_model(spark, awkward):
     history = written_history(awkward.purchases)
     model = TasteModel.fit(history, rank=30)
     priced = offer_facts(priced_catalog(spark, awkward.location))
 
-    found = by_taste(model, awkward.shoppers, priced, history, count=4, front_size=FrontSize(6, 6))
+    found = by_taste(model, awkward.shoppers, priced, history, count=4, shape=None, front_rows=6)
 
     facts = Facts(awkward.location).rated_by(model)
     expected = [(user, *entry) for user in facts.ratings for entry in enumerate(facts.by_taste(user, 4).values(), 1)]
     assert_rows(found.select("user_id", "rank", "final_score"), expected)
 
+    narrow = by_taste(model, awkward.shoppers, priced, history, 4, shape=TreeShape(2, 1, 3), front_rows=6).collect()
+    assert_rows([row[:2] for row in narrow], [row[:2] for row in expected])
+    assert all(row.product_id in facts.suitable[row.user_id] - facts.bought[row.user_id] for row in narrow)
+
 
 def test_collaborative_lists_are_nearly_those_of_the_exact_decomposition(spark, larger_dir):
     found = recommendations.collaborative_recommendations(spark, larger_dir).collect()
@@ -83,39 +128,72 @@ def test_collaborative_lists_are_nearly_those_of_the_exact_decomposition(spark,
     assert np.linalg.norm(exact - [row.predicted_rating for row in found]) <= 0.15 * np.linalg.norm(exact)
 
 
-def test_hybrid_lists_from_a_saved_snapshot(spark, awkward, tmp_path, output):
-    models.refresh_snapshot(awkward, f"{tmp_path}/snapshot", REPORT_DATE)
-    lists = campaigns.recommend(awkward, output, REPORT_DATE, models=f"{tmp_path}/snapshot")
-
-    saved_flags = read_output(spark, f"{tmp_path}/snapshot", "dead_stock_flags")
-    assert_matches_sql(saved_flags, risk_sql.DEAD_STOCK_FLAGS, awkward.location)
-    facts = Facts(awkward.location).rated_by(models.load_recommenders(awkward, f"{tmp_path}/snapshot")[0])
-    similar = defaultdict(dict)
-    for user, product, score in facts.rows(f"""
-        WITH seeds AS ({shoppers_sql.RECENT_PRODUCTS}), lists AS ({recommendations_sql.CONTENT_RECOMMENDATIONS})
-        SELECT user_id, similar_product_id, avg(final_score) FROM seeds JOIN lists USING (product_id) GROUP BY ALL"""):
-        similar[user][product] = score
-    expected = [
-        (user, rank, "popular", score)
-        for user, rank, *_, score in facts.rows(recommendations_sql.POPULAR_EXPIRING)
-        if user not in facts.ratings
-    ]
-    for user in facts.ratings:
-        liked, scores = facts.by_taste(user, 20), {}
-        for name in facts.suitable[user] & {*liked, *similar[user]}:
-            mixed, product = 0.6 * liked.get(name, 0) + 0.4 * similar[user].get(name, 0), facts.products[name]
-            scores[name] = mixed * (1 + product["u"] / 2) + 0.15 * product["flagged"]
-        expected += [(user, rank, "hybrid", score) for rank, score in enumerate(best(scores, 10).values(), 1)]
-    assert_rows(lists.select("user_id", "rank", "source", "hybrid_score"), expected)
+def test_collaborative_bounds_hold_on_the_largest_tables(spark, largest_dir, pairs_scored):
+    found = recommendations.collaborative_recommendations(spark, largest_dir).toPandas()
+
+    store = Store(spark, largest_dir)
+    history, priced = written_history(store.purchases), offer_facts(priced_catalog(spark, largest_dir))
+    shoppers, products = exact_factors(history.toPandas(), rank=50)
+    frames = (
+        materialize(spark.createDataFrame(pa.table({key: side.index, "factors": list(side.to_numpy())})))
+        for key, side in (("user_id", shoppers), ("product_id", products))
+    )
+    assert sum(pairs_scored) <= 0.25 * len(shoppers) * priced.count()
+    ideal = by_taste(TasteModel(*frames, None), store.shoppers, priced, history, shape=None).toPandas()
+    exact = (shoppers.loc[found.user_id].to_numpy() * products.loc[found.product_id].to_numpy()).sum(axis=1)
+    assert Counter(found.user_id) == Counter(ideal.user_id)
+    assert exact @ (1 + found.urgency_score) >= 0.97 * ideal.final_score.sum()
+    assert np.linalg.norm(exact - found.predicted_rating) <= 0.15 * np.linalg.norm(exact)
+
+
+@pytest.fixture(scope="module")
+def snapshot(spark, awkward_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("snapshot"))
+    models.refresh_snapshot(Store(spark, awkward_dir), folder, REPORT_DATE)
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("count", "blend"), [(10, Blend()), (25, Blend(0.1, 2, include_bought=True, boost_urgent=False))], ids=["usual", "long"]
+)
+def test_hybrid_lists_from_a_saved_snapshot(spark, awkward, snapshot, output, count, blend):
+    lists = campaigns.recommend(awkward, output, REPORT_DATE, count, snapshot, blend=blend)
+
+    assert_matches_sql(read_output(spark, snapshot, "dead_stock_flags"), risk_sql.DEAD_STOCK_FLAGS, awkward.location)
+    facts = Facts(awkward.location).rated_by(models.load_recommenders(awkward, snapshot)[0])
+    assert_rows(lists.select("user_id", "rank", "source", "hybrid_score"), facts.hybrid_lists(count, blend))
     assert all(row.product_id in facts.suitable[row.user_id] for row in lists.collect())
 
 
-def test_hybrid_audit_accounts_for_every_shopper(spark, awkward):
-    groups = recommendations.hybrid_recommendation_audit(spark, awkward.location).collect()
-    assert sum(group.shopper_count for group in groups) == awkward.shoppers.count()
-    for group in groups:
-        assert group.no_recommendations + group.insufficient + group.successful == group.shopper_count
-        assert 0 < group.success_pct <= group.coverage_pct <= 100
+def test_models_that_are_fitted_for_long_lists_have_as_many_neighbours(spark, awkward, output):
+    campaigns.recommend(awkward, output, REPORT_DATE, count=25)
+    assert {row[1] for row in read_output(spark, output, "similar_products").groupBy("product_id").count().collect()} == {25}
+    with pytest.raises(ValueError):
+        campaigns.recommend(awkward, output, REPORT_DATE, count=51)
+
+
+def test_chosen_shoppers_get_their_usual_offers_and_no_others_are_scored(spark, awkward_dir, snapshot, pairs_scored):
+    offers = recommendations.priced_hybrid_offers(spark, awkward_dir, models=snapshot)
+    work_for_all = sum(pairs_scored)
+    chosen = recommendations.priced_hybrid_offers(spark, awkward_dir, models=snapshot, user_ids=["U3", "U65", "stranger"])
+
+    assert sum(pairs_scored) - work_for_all <= work_for_all / 50
+    assert_rows(chosen.where("user_id <> 'stranger'"), offers.where("user_id IN ('U3', 'U65')"))
+    anyone = "SELECT * REPLACE ('non-vegetarian' AS diet_type, []::TEXT[] AS allergies) FROM main.shoppers LIMIT 1"
+    popular = f"WITH shoppers AS ({anyone}) SELECT rank, product_id FROM ({recommendations_sql.POPULAR_EXPIRING})"
+    assert_matches_sql(chosen.where("user_id = 'stranger'").select("rank", "product_id"), popular, awkward_dir)
+    columns, prices = run_sql(pricing_sql.DYNAMIC_PRICES, awkward_dir)
+    offered = offers.select(*columns).distinct().collect()
+    assert_rows(offered, [row for row in prices if row[0] in {offer.product_id for offer in offered}])
+
+
+def test_hybrid_audit_describes_the_first_five_of_each_list(spark, awkward, tmp_path):
+    recommendations.hybrid_recommendations(spark, awkward.location).write.parquet(f"{tmp_path}/lists")
+    lists = f"SELECT user_id, rank, product_id FROM '{tmp_path}/lists/*.parquet'"
+    audit = recommendations_sql.RECOMMENDATION_AUDIT.replace(recommendations_sql.POPULAR_EXPIRING, lists)
+    expected = f"""SELECT *, 100 - 100 * no_recommendations / shopper_count AS coverage_pct,
+        100 * successful / shopper_count AS success_pct FROM ({audit})"""
+    assert_matches_sql(recommendations.hybrid_recommendation_audit(spark, awkward.location), expected, awkward.location)
 
 
 def test_plan_for_the_most_active_shoppers(spark, sample_dir, output):

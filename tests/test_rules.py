@@ -19,7 +19,7 @@ from larder.operators.listing import ProductFilter, paginate
 from larder.operators.ranking import number_rows
 from larder.operators.recommend.content import content_features
 from larder.queries import REPORT_DATE, catalog, shoppers, shoppers_sql, stock
-from larder.queries.pricing import priced_catalog
+from larder.queries.frames import priced_catalog
 from larder.sources.store import Store
 from tests.comparing import assert_rows, run_sql
 from tests.making import product, write_store
