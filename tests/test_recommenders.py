@@ -69,7 +69,8 @@ class Facts:
             SELECT user_id, similar_product_id, avg(final_score)
             FROM seeds JOIN lists USING (product_id) GROUP BY ALL"""):
             similar[user][product] = score
-        rows = [(user, rank, "popular", score) for user, rank, *_, score in self.rows(popular) if user not in self.ratings]
+        newcomers = (row for row in self.rows(popular) if row[0] not in self.ratings)
+        rows = [(user, rank, "popular", score) for user, rank, *_, score in newcomers]
         for user in self.ratings:
             liked, scores = self.by_taste(user, 2 * count, blend), {}
             for name in self.suitable[user] & {*liked, *similar[user]}:
@@ -154,7 +155,9 @@ def snapshot(spark, awkward_dir, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(
-    ("count", "blend"), [(10, Blend()), (25, Blend(0.1, 2, include_bought=True, boost_urgent=False))], ids=["usual", "long"]
+    ("count", "blend"),
+    [(10, Blend()), (25, Blend(0.1, 2, include_bought=True, boost_urgent=False))],
+    ids=["usual", "long"],
 )
 def test_hybrid_lists_from_a_saved_snapshot(spark, awkward, snapshot, output, count, blend):
     lists = campaigns.recommend(awkward, output, REPORT_DATE, count, snapshot, blend=blend)
@@ -167,7 +170,8 @@ def test_hybrid_lists_from_a_saved_snapshot(spark, awkward, snapshot, output, co
 
 def test_models_that_are_fitted_for_long_lists_have_as_many_neighbours(spark, awkward, output):
     campaigns.recommend(awkward, output, REPORT_DATE, count=25)
-    assert {row[1] for row in read_output(spark, output, "similar_products").groupBy("product_id").count().collect()} == {25}
+    lengths = read_output(spark, output, "similar_products").groupBy("product_id").count()
+    assert set(dict(lengths.collect()).values()) == {25}
     with pytest.raises(ValueError):
         campaigns.recommend(awkward, output, REPORT_DATE, count=51)
 
@@ -175,7 +179,8 @@ def test_models_that_are_fitted_for_long_lists_have_as_many_neighbours(spark, aw
 def test_chosen_shoppers_get_their_usual_offers_and_no_others_are_scored(spark, awkward_dir, snapshot, pairs_scored):
     offers = recommendations.priced_hybrid_offers(spark, awkward_dir, models=snapshot)
     work_for_all = sum(pairs_scored)
-    chosen = recommendations.priced_hybrid_offers(spark, awkward_dir, models=snapshot, user_ids=["U3", "U65", "stranger"])
+    ids = ["U3", "U65", "stranger"]
+    chosen = recommendations.priced_hybrid_offers(spark, awkward_dir, models=snapshot, user_ids=ids)
 
     assert sum(pairs_scored) - work_for_all <= work_for_all / 50
     assert_rows(chosen.where("user_id <> 'stranger'"), offers.where("user_id IN ('U3', 'U65')"))
