@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.corpus import unused_name
-from larder.sources.scratch import materialize
+from larder.llm.staging import materialize_narrow
 
 # About 150 MB as a broadcast table. It errs on 1% of the rows at 20 million keys, and on a sixth at 60 million.
 MAX_WORDS = 1 << 22
@@ -77,14 +77,14 @@ class BloomFilter:
         words = rows.select(F.xxhash64(key).alias("hash")).groupBy(F.pmod(hashed, size).alias("word"))
         fields = [F.shiftright("bits", field * _LANES) % (1 << _LANES) for field in range(_FIELDS)]
         words = words.agg(bits.alias("bits")).where(F.least(*fields) > 0)
-        return cls._folded(materialize(words), min(size, max_words))
+        return cls._folded(materialize_narrow(words, size), min(size, max_words))
 
     @classmethod
     def _folded(cls, words: DataFrame, max_words: int) -> BloomFilter:
         """Lay sparse words on top of each other; all sizes are powers of two, so a key still finds its bits."""
         size = min(_power_of_two(words.count() // _KEYS_PER_WORD), 1 << max_words.bit_length() - 1)
         folded = words.groupBy(F.pmod("word", size).alias("word")).agg(F.bit_or("bits").alias("bits"))
-        return cls(materialize(folded), size)
+        return cls(materialize_narrow(folded, size), size)
 
     def split(self, rows: DataFrame, key: Column | str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the set and those whose key is not, both without a shuffle."""

@@ -14,6 +14,7 @@ from larder.llm.batches import map_slices, owners_of
 from larder.llm.bloom import BloomFilter
 from larder.llm.corpus import text_digest, whole_text
 from larder.llm.sketches import Similarity
+from larder.llm.staging import materialize_narrow
 from larder.operators.joins import lookup
 from larder.operators.ranking import top_per_group
 from larder.sources.scratch import materialize
@@ -96,8 +97,8 @@ def candidate_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     ranked = parts.join(frequencies, "key").withColumn("rank", F.row_number().over(commonest_first))
     probes = materialize(ranked.where(F.col("rank") > F.col("spare")).select("key", "node"))
 
-    leaders = materialize(_shared_keys(probes).drop("holders"))
-    followers = materialize(probes.join(leaders, "key").select("leader", "node").distinct())
+    leaders = materialize_narrow(_shared_keys(probes).drop("holders"), size := probes.count())
+    followers = materialize_narrow(probes.join(leaders, "key").select("leader", "node").distinct(), size)
     names = followers.groupBy("node").agg(F.min("leader")).toDF("leader", "group")
     return lookup(followers, names, "leader").select("group", "node").distinct()
 

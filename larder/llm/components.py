@@ -10,39 +10,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.staging import staged
+from larder.llm.staging import materialize_narrow, staged
 from larder.operators.joins import lookup
-from larder.sources.scratch import materialize
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _merges(edges: DataFrame, step: int) -> DataFrame:
-    first = F.least(*(F.struct(F.xxhash64(end, F.lit(step)).alias("priority"), F.col(end).alias("node")) for end in "ab"))
+    first = F.least(*(F.struct(F.xxhash64(end, F.lit(step)).alias("draw"), F.col(end).alias("node")) for end in "ab"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-    return materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("component")))
+    return ends.groupBy("node").agg(F.min("first")["node"].alias("component"))
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace each node in the column by its component. A node without one stands for itself."""
-    joined = lookup(rows, components.select(F.col("node").alias(column), F.col("component").alias("_to")), column, "left")
+    joined = lookup(rows, components.select("node", "component").toDF(column, "_to"), column, "left")
     return joined.withColumn(column, F.coalesce("_to", column)).select(rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for the ends of undirected edges, given as two columns of one sortable type.
 
-    A component is named after one of its nodes. Loops and edges with a null end count as absent.
+    A component is named after one of its nodes. Loops and edges with a null end count as absent. The edges are
+    read twice, so they should come cheaply from a written table.
     """
     with staged(edges.sparkSession) as keep:
-        remaining, steps = _simple(edges.toDF("a", "b")), []
-        while not remaining.isEmpty():
-            steps.append(merges := _merges(remaining, len(steps)))
-            remaining = _simple(relabel(relabel(remaining, "a", merges), "b", merges))
+        remaining, steps = materialize_narrow(_simple(edges.toDF("a", "b")), edges.count()), []
+        while size := remaining.count():
+            steps.append(merges := materialize_narrow(_merges(remaining, len(steps)), 2 * size))
+            remaining = materialize_narrow(_simple(relabel(relabel(remaining, "a", merges), "b", merges)), size)
         components = steps.pop() if steps else remaining.toDF("node", "component")
         for earlier in reversed(steps):
             components = relabel(earlier, "component", components)

@@ -10,6 +10,7 @@ connects such a family in linear time. Then only the texts outside its largest c
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from larder.llm.candidates import candidate_groups, loners, suspect_texts
 from larder.llm.components import connected_components, relabel
 from larder.llm.corpus import text_digest, unused_name, whole_text
 from larder.llm.sketches import Similarity
-from larder.llm.staging import staged
+from larder.llm.staging import materialize_narrow, staged
 from larder.operators.joins import lookup
 from larder.operators.ranking import within
 from larder.sources.scratch import materialize
@@ -46,9 +47,9 @@ class _Verifier:
     def links(self) -> DataFrame:
         """Nodes `a` and `b` with their `jaccard`. A pair may come more than once."""
         weights = self.texts.select("node", (1 + F.octet_length("text") / _BYTES_PER_TEXT).alias("weight"))
-        members = materialize(lookup(candidate_groups(self.texts, self.similarity), weights, "node"))
+        members = self._written(lookup(candidate_groups(self.texts, self.similarity), weights, "node"))
         sizes = members.groupBy("group").agg(self._blocks(F.lit(True)).alias("blocks"))
-        members = materialize(lookup(members, sizes, "group").withColumn("class", F.col("node")))
+        members = self._written(lookup(members, sizes, "group").withColumn("class", F.col("node")))
 
         drawn = members.withColumn("draw", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
         tile = F.struct("draw", F.pmod(F.xxhash64("node", "draw"), "blocks").alias("block"))
@@ -56,10 +57,18 @@ class _Verifier:
         crowded = members.where(F.col("blocks") > 1).drop("blocks")
         if crowded.isEmpty():
             return links
-        crowded = crowded.join(loners(self.texts.join(crowded, "node", "left_semi"), self.similarity), "node", "left_anti")
+        hopeless = loners(self.texts.join(crowded, "node", "left_semi"), self.similarity)
+        crowded = crowded.join(hopeless, "node", "left_anti")
         if not self.every_pair:
             crowded = relabel(crowded, "class", connected_components(links.select("a", "b")))
-        return links.union(self._in_tiles(self._outsiders_with_all(materialize(crowded))))
+        return links.union(self._in_tiles(self._outsiders_with_all(self._written(crowded))))
+
+    @cached_property
+    def _size(self) -> int:
+        return self.texts.count()
+
+    def _written(self, members: DataFrame) -> DataFrame:
+        return materialize_narrow(members, self._size)
 
     def _blocks(self, counted: Column) -> Column:
         by_weight = F.ceil(F.sum(F.when(counted, F.col("weight"))) / self.block_texts)
@@ -69,8 +78,10 @@ class _Verifier:
         """Tiles for each pair of a group's blocks, but for those that both lie in its largest class."""
         classes = members.groupBy("group", "class").count()
         largest = classes.groupBy("group").agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
-        members, is_outside = materialize(lookup(members, largest, "group")), F.col("class") != F.col("largest")
-        sizes = members.groupBy("group").agg(self._blocks(is_outside).alias("outer"), self._blocks(~is_outside).alias("inner"))
+        members, is_outside = self._written(lookup(members, largest, "group")), F.col("class") != F.col("largest")
+        sizes = members.groupBy("group").agg(
+            self._blocks(is_outside).alias("outer"), self._blocks(~is_outside).alias("inner")
+        )
         outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
         placed = (
             lookup(members, sizes.where(outer > 0), "group")
@@ -101,7 +112,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataF
         texts = suspect_texts(docs, similarity)
         links = _Verifier(texts, similarity, block_texts, every_pair=False).links()
         components = connected_components(links.select("a", "b"))
-        numbered = materialize(relabel(texts.select("digest", "doc_id", F.col("node").alias("number")), "number", components))
+        numbered = relabel(texts.select("digest", "doc_id", F.col("node").alias("number")), "number", components)
+        numbered = materialize_narrow(numbered, texts.count())
         names = numbered.groupBy("number").agg(F.min("doc_id").alias("smallest_id"))
         return keep(lookup(numbered, names, "number").select("digest", F.struct("number", "smallest_id").alias("class")))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.scratch import materialize, scratch_path, scratch_scope
 
+_NARROW_ROWS_PER_FILE = 500_000
+
 _SETTINGS = (
     # Once a step's table is written, its shuffle files would only wait for a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
@@ -32,3 +35,8 @@ def staged(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def materialize_narrow(frame: DataFrame, rows: int) -> DataFrame:
+    """Write about so many short rows in as few files as they need, not in one per partition of a corpus-sized shuffle."""
+    return materialize(frame.coalesce(max(math.ceil(rows / _NARROW_ROWS_PER_FILE), 1)))
