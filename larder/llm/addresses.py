@@ -53,7 +53,7 @@ def address_of(url: Column) -> Column:
 
     site = F.nullif(F.regexp_replace(server_of(url), r"^(www|m)\.(?=.*\.)", ""), F.lit(""))
     path = F.regexp_replace(F.aggregate(F.split(path_of(url), "/"), F.lit(""), follow), r"/index\.(html?|php)$", "")
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
+    parameters = F.filter(F.split(_part(url, 3), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     return F.concat(site, F.concat_ws("?", path, F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))))
 
 

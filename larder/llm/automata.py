@@ -109,7 +109,7 @@ def _moves(state: _State, numbers: Mapping[_State, int]) -> dict[str, tuple[floa
 def infer_automaton(values: Iterable[str], significance: float = 0.01) -> Automaton:
     """Merge the compatible states of the values' prefix tree, those with the most evidence first."""
     numbers = {_prefix_tree(sorted(values)): 0}
-    while frontier := [(state, key) for state in numbers for key, child in state.children.items() if child not in numbers]:
+    while frontier := [(kept, key) for kept in numbers for key, child in kept.children.items() if child not in numbers]:
         parent, key = max(frontier, key=lambda edge: edge[0].children[edge[1]].counts.total())
         subtree, busiest_first = parent.children[key], sorted(numbers, key=lambda state: -state.counts.total())
         if twin := next((state for state in busiest_first if _compatible(state, subtree, significance)), None):
@@ -120,15 +120,18 @@ def infer_automaton(values: Iterable[str], significance: float = 0.01) -> Automa
     return Automaton([_moves(state, numbers) for state in numbers])
 
 
+def _prior(last: str, character: str, alphabet: str) -> float:
+    if character == EDGE:
+        return _PRIOR_END
+    staying = _CLASS_OF.get(last, alphabet)
+    return (1 - _PRIOR_END - _PRIOR_STAY) / len(alphabet) + _PRIOR_STAY * (character in staying) / len(staying)
+
+
 def bigram_automaton(pair_counts: Mapping[str, int], alphabet: str) -> Automaton:
     """The automaton whose state is the last character, from counts of two-character strings that include EDGE."""
     symbols, states = EDGE + alphabet, []
     for last in symbols:
-        staying = _CLASS_OF.get(last, alphabet)
-        weights = []
-        for character in symbols:
-            prior = (1 - _PRIOR_END - _PRIOR_STAY) / len(alphabet) + _PRIOR_STAY * (character in staying) / len(staying)
-            weights.append(pair_counts.get(last + character, 0) + _PRIOR_WEIGHT * (_PRIOR_END if character == EDGE else prior))
+        weights = [pair_counts.get(last + each, 0) + _PRIOR_WEIGHT * _prior(last, each, alphabet) for each in symbols]
         total = sum(weights)
         states.append({symbols[state]: (math.log2(weight / total), state) for state, weight in enumerate(weights)})
     return Automaton(states)

@@ -99,7 +99,8 @@ def remove_boilerplate(
     with staged(docs.sparkSession) as keep:
         found = materialize(_lines(docs, site))
         hits = lookup(found, materialize(_widespread(found, min_sites, sketch_bits)), "line_hash")
-        cuts = keep(hits.groupBy("digest").agg(F.sort_array(F.collect_set(F.struct("place", "first_holder"))).alias("cuts")))
+        in_order = F.sort_array(F.collect_set(F.struct("place", "first_holder")))
+        cuts = keep(hits.groupBy("digest").agg(in_order.alias("cuts")))
 
     places, lines = unused_name(docs, "cut_places"), unused_name(docs, "split_lines")
     due = F.filter(places, lambda cut: cut["first_holder"] != _holder()) if keep_first else F.col(places)

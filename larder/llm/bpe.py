@@ -130,10 +130,11 @@ class _TaskCodec:
         whole = own_ids.is_valid().to_numpy(zero_copy_only=False)
         long = ~whole & (pc.binary_length(words).to_numpy() > LONGEST_QUERIED_WORD)
         usual = ~whole & ~long
+        on_heap = [merge_on_heap(word, self._ranks) for word in words.filter(long).to_pylist()]
         encoded = [
             lists_of(own_ids.drop_null(), np.ones(whole.sum(), int)),
             self._contract(words.filter(usual)),
-            pa.array([merge_on_heap(word, self._ranks) for word in words.filter(long).to_pylist()], pa.list_(pa.int32())),
+            pa.array(on_heap, pa.list_(pa.int32())),
         ]
         sources = np.concatenate([np.flatnonzero(chosen) for chosen in (whole, usual, long)])
         return pa.concat_arrays(encoded).take(np.argsort(sources))

@@ -36,7 +36,8 @@ def _leading_parts(similarity: Similarity, docs: pa.RecordBatch) -> pa.RecordBat
     # Two rows of a slice prove a key shared. The others need not meet them, which splits a hot key.
     order, settled = np.argsort(keys), np.zeros(len(keys), bool)
     settled[order[2:]] = keys[order[2:]] == keys[order[:-2]]
-    return pa.record_batch({"key": keys, "tag": docs["tag"].take(parts.owner[leading]), "needs": needs, "settled": settled})
+    tags = docs["tag"].take(parts.owner[leading])
+    return pa.record_batch({"key": keys, "tag": tags, "needs": needs, "settled": settled})
 
 
 def suspect_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -109,7 +109,11 @@ class SecretScanner:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, known: DataFrame | None = None, max_examples: int = MAX_EXAMPLES, min_bits: float = MIN_BITS
+        cls,
+        docs: DataFrame,
+        known: DataFrame | None = None,
+        max_examples: int = MAX_EXAMPLES,
+        min_bits: float = MIN_BITS,
     ) -> SecretScanner:
         """Learn from what the rules find in the documents, and from `known` rows of `kind` and `value`.
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.corpus import text_digest, whole_text
 from larder.llm.license_notices import PHRASES, TEMPLATES
+from larder.llm.staging import staged
 from larder.operators.joins import lookup
 from larder.session import one_row
 from larder.sources.scratch import materialize
@@ -143,10 +144,11 @@ def scan_licenses(
     parsed = [_Template(label, words, math.ceil(share * len(set(words)))) for label, words in worded]
     vocabulary = sorted({word for _, words in worded for word in words})
 
-    blocks = materialize(_blocks(docs, parsed, vocabulary))
-    matches = _join(blocks, parsed, _rarest_first(blocks, vocabulary))
-    notice = F.struct("start", "end", "label", "containment")
-    notices = matches.groupBy("digest").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
+    with staged(docs.sparkSession) as keep:
+        blocks = materialize(_blocks(docs, parsed, vocabulary))
+        matches = _join(blocks, parsed, _rarest_first(blocks, vocabulary))
+        notice = F.struct("start", "end", "label", "containment")
+        notices = keep(matches.groupBy("digest").agg(F.sort_array(F.collect_set(notice)).alias("notices")))
 
     words = F.col("words")
     named = _worded(docs).select(

@@ -115,7 +115,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataF
         numbered = relabel(texts.select("digest", "doc_id", F.col("node").alias("number")), "number", components)
         numbered = materialize_narrow(numbered, texts.count())
         names = numbered.groupBy("number").agg(F.min("doc_id").alias("smallest_id"))
-        return keep(lookup(numbered, names, "number").select("digest", F.struct("number", "smallest_id").alias("class")))
+        named = lookup(numbered, names, "number")
+        return keep(named.select("digest", F.struct("number", "smallest_id").alias("class")))
 
 
 def near_duplicate_classes(

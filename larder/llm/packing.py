@@ -78,7 +78,7 @@ def _pairs(plan: DataFrame) -> DataFrame:
     nearby = Window.partitionBy(F.floor(F.col("partition") / _NEIGHBOURHOOD)).orderBy("partition")
     lined_up = gaps.withColumns({"next": F.lead("partition").over(nearby), "place": F.row_number().over(nearby)})
     leading = lined_up.where((F.col("place") % 2 == 1) & F.col("next").isNotNull())
-    return leading.select(F.xxhash64("partition").alias("pair"), F.explode(F.array("partition", "next")).alias("partition"))
+    return leading.select(F.xxhash64("partition"), F.explode(F.array("partition", "next"))).toDF("pair", "partition")
 
 
 def _plan(items: DataFrame, partitions: int, capacity: int, exchanges: int) -> DataFrame:
@@ -112,9 +112,9 @@ class Packing:
         """For pieces from `cut_into_pieces`: each sequence's `ids`, and the `doc_ids` and `offsets` of its pieces."""
         ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
         ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
-        return self.placements.groupBy("sequence_id").agg(ordered).select(
-            "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-        )
+        gathered = self.placements.groupBy("sequence_id").agg(ordered)
+        columns = {"ids": ids, "doc_ids": F.col("pieces.doc_id"), "offsets": F.col("pieces.offset")}
+        return gathered.withColumns(columns).drop("pieces")
 
 
 def pack(

@@ -36,7 +36,7 @@ class Sets(NamedTuple):
 
 
 class Parts(NamedTuple):
-    """Per part that is not empty: its set, band and key, its place among the `filled` ones, and how many may `differ`."""
+    """Per part that is not empty: its set, band and key, its place among the `filled`, and how many may `differ`."""
 
     owner: np.ndarray
     band: np.ndarray
@@ -95,7 +95,8 @@ class Similarity:
         # Zeros behind each text fill up the only shingle of a short one.
         starts = offsets_of(words.counts + gap)
         padded = np.zeros(starts[-1] + gap, np.uint64)
-        padded[np.arange(len(words.codes)) + gap * owners_of(words.counts)] = hash_strings(words.vocabulary)[words.codes]
+        hashes = hash_strings(words.vocabulary)[words.codes]
+        padded[np.arange(len(hashes)) + gap * owners_of(words.counts)] = hashes
         windows = np.zeros(starts[-1], np.uint64)
         for shift in range(self.words):
             windows = mix(windows + padded[shift : shift + len(windows)])

@@ -24,7 +24,7 @@ _SETTINGS = (
 
 @contextmanager
 def staged(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A block that leaves no shuffle files or scratch tables behind, but for those written with the yielded function."""
+    """A block that leaves no shuffle files behind, and no tables but those written with the yielded function."""
     results = scratch_path(spark)
     before = {name: spark.conf.get(name) for name in _SETTINGS}
     try:
@@ -38,5 +38,5 @@ def staged(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 
 def materialize_narrow(frame: DataFrame, rows: int) -> DataFrame:
-    """Write about so many short rows in as few files as they need, not in one per partition of a corpus-sized shuffle."""
+    """Write about so many short rows in as few files as they need, however wide the session's shuffles are."""
     return materialize(frame.coalesce(max(math.ceil(rows / _NARROW_ROWS_PER_FILE), 1)))

@@ -94,7 +94,8 @@ def _association(toxic_texts: int, clean_texts: int) -> Column:
     """The log-likelihood ratio of a term's `toxic` and `clean` counts against independence of the label."""
 
     def likelihood(toxic: Column, clean: Column) -> Column:
-        return sum(count * F.log(F.greatest(count, F.lit(1)) / F.greatest(toxic + clean, F.lit(1))) for count in (toxic, clean))
+        both = F.greatest(toxic + clean, F.lit(1))
+        return sum(count * F.log(F.greatest(count, F.lit(1)) / both) for count in (toxic, clean))
 
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = likelihood(toxic, clean) + likelihood(toxic_texts - toxic, clean_texts - clean)
@@ -111,7 +112,8 @@ def _choose_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     counts = map_slices(examples, lambda: _count_terms, "term long, toxic long, clean long")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     frequency = F.col("toxic") + F.col("clean")
-    counts = materialize(counts.where(frequency > 1).withColumn("association", _association(toxic_texts, texts - toxic_texts)))
+    counts = counts.where(frequency > 1).withColumn("association", _association(toxic_texts, texts - toxic_texts))
+    counts = materialize(counts)
     telling = counts.orderBy(F.desc("association"), "term").limit(_TELLING_TERMS).collect()
     frequent = counts.orderBy(frequency.desc(), "term").limit(_FREQUENT_TERMS).collect()
     chosen = sorted({*telling, *frequent})

@@ -100,8 +100,5 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         judged = lookup(lookup(grouped, ruled, ["host", "path"], "left"), blocked, "alias_group", "left")
         inherited = F.when(F.col("rule").isNull(), F.col("blocked_as"))
         verdict = F.coalesce("action", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
-        return keep(
-            judged.select(
-                "page_id", "host", "path", "rule", verdict.alias("verdict"), "alias_group", inherited.alias("blocked_as")
-            )
-        )
+        judged = judged.withColumns({"verdict": verdict, "blocked_as": inherited})
+        return keep(judged.select("page_id", "host", "path", "rule", "verdict", "alias_group", "blocked_as"))

@@ -25,6 +25,13 @@ def empty_corpus(tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("nothing"))
 
 
-@pytest.fixture(params=["mixed_corpus", "empty_corpus"])
+@pytest.fixture(scope="session")
+def blank_corpus(tmp_path_factory) -> str:
+    """Rows, but not a word in any of them."""
+    blanks = [(1, None), (2, ""), (3, " \n"), (3, " \n"), (None, None)]
+    return write_corpus(tmp_path_factory.mktemp("blank"), documents=blanks, pages=blanks, labels=[(1, 0, 1), (3, 1, 0)])
+
+
+@pytest.fixture(params=["mixed_corpus", "blank_corpus", "empty_corpus"])
 def corpus(request) -> str:
     return request.getfixturevalue(request.param)

@@ -29,8 +29,9 @@ CLASHING_NAMES = (
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     """Random words of three to eight letters."""
-    choices = random.Random(seed).choices(range(vocabulary), k=words)
-    return " ".join("".join("nuvrokimst"[int(digit)] for digit in str(number + 100)) + "ings"[: number % 5] for number in choices)
+    numbers = random.Random(seed).choices(range(vocabulary), k=words)
+    letters = str.maketrans("0123456789", "nuvrokimst")
+    return " ".join(str(number + 100).translate(letters) + "ings"[: number % 5] for number in numbers)
 
 
 def edited(text: str, edits: int, seed: int) -> str:

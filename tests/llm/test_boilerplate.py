@@ -49,7 +49,8 @@ def test_the_first_holder_may_keep_a_line(spark):
 
 def test_coarse_sketches_still_decide_exactly(spark):
     # Line n stands on n sites.
-    docs = frame(spark, [(site, "\n".join(f"line {n}" for n in range(site, 601)), "en", f"s{site}") for site in range(1, 601)])
+    texts = {site: "\n".join(f"line {n}" for n in range(site, 601)) for site in range(1, 601)}
+    docs = frame(spark, [(site, text, "en", f"s{site}") for site, text in texts.items()])
     found = widespread_lines(docs, min_sites=200, sketch_bits=7)
     lines = spark.range(1, 601).withColumn("line_hash", F.xxhash64(F.concat(F.lit("line "), "id")))
     rows = found.join(lines, "line_hash").collect()

@@ -23,7 +23,8 @@ def codec(spark) -> BytePairCodec:
 
 
 def library_encoder(codec: BytePairCodec):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks.value, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks.value, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def test_report_matches_the_library(spark, corpus, codec):
@@ -50,7 +51,8 @@ def test_ranks_need_not_follow_the_order_of_merges(spark, tmp_path):
     chance = random.Random(4)
     merged = dict.fromkeys(bytes(chance.choices(b"abc", k=chance.randint(2, 5))) for _ in range(90))
     tokens = [*(bytes([byte]) for byte in range(256)), *merged]
-    (tmp_path / "ranks").write_text("".join(f"{base64.b64encode(token).decode()} {rank}\n" for rank, token in enumerate(tokens)))
+    lines = (f"{base64.b64encode(token).decode()} {rank}\n" for rank, token in enumerate(tokens))
+    (tmp_path / "ranks").write_text("".join(lines))
     codec = BytePairCodec.load(spark, str(tmp_path / "ranks"))
     texts = [token.decode() for token in merged] + ["".join(chance.choices("abc", k=size)) for size in range(0, 400, 7)]
     encoded, encode = codec.round_trip(with_clashes(frame(spark, enumerate(texts)))), library_encoder(codec)

@@ -22,10 +22,12 @@ def test_report_matches_sql(spark, corpus):
 def test_the_longest_then_the_first_stays_whatever_the_filter_size(spark, filter_words):
     docs = with_clashes(frame(spark, SPACINGS))
     found = find_copies(docs, filter_words)
-    assert_rows(found.where("kept").select("doc_id", "keep_id", "group_size"), [(5, 5, 4), (8, 8, 1), (3, 3, 2), (2, 2, 2)])
+    kept = found.where("kept").select("doc_id", "keep_id", "group_size")
+    assert_rows(kept, [(5, 5, 4), (8, 8, 1), (3, 3, 2), (2, 2, 2)])
     assert found.count() == len(SPACINGS)
     extras = (None, None, None, *["mine"] * len(CLASHING_NAMES))
-    assert_rows(drop_copies(docs, filter_words), [(*row, *extras) for row in [(5, "a b"), (8, "a\xa0b"), (3, ""), (2, "z")]])
+    staying = [(5, "a b"), (8, "a\xa0b"), (3, ""), (2, "z")]
+    assert_rows(drop_copies(docs, filter_words), [(*row, *extras) for row in staying])
 
 
 def test_filter_of_repeats_misses_none_and_lets_few_others_through(spark):

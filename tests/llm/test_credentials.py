@@ -29,7 +29,10 @@ def made_up(seed: int, alphabet: str, size: int) -> str:
 
 
 def report_row(doc_id: int | None, text: str) -> tuple:
-    found = [[(kind, *m.span(1)) for m in re.finditer(rule, text) if len(m[1]) >= least] for kind, rule, least in PLAIN_RULES]
+    found = [
+        [(kind, *match.span(1)) for match in re.finditer(rule, text) if len(match[1]) >= least]
+        for kind, rule, least in PLAIN_RULES
+    ]
     spans = ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(sum(found, []), key=lambda span: span[1]))
     return doc_id, *map(len, found), sha256(spans.encode()).hexdigest(), spans
 
@@ -52,19 +55,22 @@ def test_formats_give_away_credentials_that_nothing_announces(spark):
         return "zq_" + made_up(seed, string.ascii_letters + string.digits, 22)
 
     announced = [f"{prose(seed, 30)} password={made_up(seed, HEX, 18)} internationalisation" for seed in range(200)]
-    known = spark.createDataFrame([*(("vendor", licence_key(seed)) for seed in range(200)), (None, None)], "kind string, value string")
+    examples = [("vendor", licence_key(seed)) for seed in range(200)]
+    known = spark.createDataFrame([*examples, (None, None)], "kind string, value string")
     scanner = SecretScanner.fit(frame(spark, enumerate(announced)), known)
 
     bare = [made_up(seed, HEX, 18) for seed in range(900, 950)] + [licence_key(seed) for seed in range(900, 950)]
-    harmless = ["4000123412341234", "counterrevolutionaries", "AbstractFactoryBuilder", "user/profile/settings", "2025-07-13T10-00-00"]
+    harmless = ["4000123412341234", "counterrevolutionaries", "AbstractFactoryBuilder", "user/profile/settings"]
+    harmless.append("2025-07-13T10-00-00")
     scanned = scanner.scan(with_clashes(frame(spark, enumerate(f"see {token} here" for token in bare + harmless))))
     found = {row.doc_id: row for row in scanned.select("doc_id", F.inline("secrets")).collect()}
     assert len(found) >= 0.95 * len(bare) and max(found) < len(bare)
-    assert all((row.kind, row.start, row.end) == ("inferred", 4, 4 + len(bare[doc_id])) for doc_id, row in found.items())
+    assert all(row[1:4] == ("inferred", 4, 4 + len(bare[doc_id])) for doc_id, row in found.items())
 
 
 def test_redaction_covers_overlapping_secrets_once(spark):
-    docs = with_clashes(frame(spark, [(1, f'é token = "x{made_up(1, HEX, 40)}" and {"AKIA" + "Z" * 16}.'), (2, None), (3, "clean")]))
+    text = f'é token = "x{made_up(1, HEX, 40)}" and {"AKIA" + "Z" * 16}.'
+    docs = with_clashes(frame(spark, [(1, text), (2, None), (3, "clean")]))
     redacted = SecretScanner.fit(docs).redact(docs)
     assert redacted.columns == docs.columns
     expected = [(1, 'é token = "[REDACTED]" and [REDACTED].', 38), (2, None, None), (3, "clean", 5)]
@@ -73,7 +79,8 @@ def test_redaction_covers_overlapping_secrets_once(spark):
 
 def test_merging_keeps_a_prefix_and_turns_repetition_into_a_loop():
     chance = random.Random(1)
-    automaton = infer_automaton("id-" + made_up(seed, string.digits, 1 + int(chance.expovariate(0.2))) for seed in range(1000))
+    sizes = [1 + int(chance.expovariate(0.2)) for _ in range(1000)]
+    automaton = infer_automaton("id-" + made_up(seed, string.digits, size) for seed, size in enumerate(sizes))
     assert len(automaton.states) == 5
     assert all(math.isclose(sum(2**bits for bits, _ in moves.values()), 1) for moves in automaton.states)
     assert automaton.log_likelihood("id-" + "7" * 200) > -math.inf == automaton.log_likelihood("id-7a")

@@ -34,7 +34,9 @@ def notices_in(text: str, templates, threshold: str) -> list[tuple]:
 def report_row(doc_id: int | None, text: str) -> tuple:
     words, notices = words_of(text), notices_in(text, TEMPLATES, "0.9")
     phrases = [(phrase.split(), label) for phrase, label in PHRASES.items()]
-    places = [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    places = [
+        (at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase
+    ]
     starts, named = [at for at, _ in places], {label for _, label in places}
     labels = ",".join(sorted(named | {notice[2] for notice in notices}))
     extremes = min(starts, default=None), max(starts, default=None)
@@ -53,7 +55,8 @@ def test_the_filters_lose_no_match(spark, threshold):
     chance = random.Random(5)
     templates = [(f"t{number}", prose(number, chance.randint(1, 14), vocabulary=30)) for number in range(12)]
     docs = [(number, prose(100 + number, chance.randint(0, 90), vocabulary=34)) for number in range(150)]
-    found = scan_licenses(frame(spark, docs), templates, threshold=float(threshold)).select("doc_id", F.inline("notices"))
+    scanned = scan_licenses(frame(spark, docs), templates, threshold=float(threshold))
+    found = scanned.select("doc_id", F.inline("notices"))
     expected = [(doc_id, *notice) for doc_id, text in docs for notice in notices_in(text, templates, threshold)]
     assert len(expected) > 50
     assert_rows(found, expected)
@@ -62,6 +65,7 @@ def test_the_filters_lose_no_match(spark, threshold):
 def test_a_rewrapped_and_edited_notice_is_found_deep_in_a_text(spark):
     notice = """/* REDISTRIBUTION and use in source and object forms, with or without
      * modification, are permitted provided that the following conditions are met: */"""
-    docs = [(1, f"{prose(1, 5000)} {notice} {prose(2, 50)}"), (2, "CC-BY, cc by; MIT licensed. İMIT license"), (3, None)]
+    docs = enumerate([f"{prose(1, 5000)} {notice} {prose(2, 50)}", "CC-BY, cc by; MIT licensed. İMIT license", None], 1)
     scanned = scan_licenses(with_clashes(frame(spark, docs)))
-    assert_rows(scanned.select("doc_id", "labels", "mentions.word"), [(1, ["bsd"], []), (2, ["cc-by"], [0, 2]), (3, [], [])])
+    expected = [(1, ["bsd"], []), (2, ["cc-by"], [0, 2]), (3, [], [])]
+    assert_rows(scanned.select("doc_id", "labels", "mentions.word"), expected)

@@ -45,7 +45,8 @@ def borderline_texts() -> list[str]:
     chance, texts = random.Random(7), []
     for family, size in enumerate([7, 8, 12, 20, 36, 37, 68, 70, 132, 140, 260]):
         words = prose(family, size * 2).split()
-        texts += [" ".join(words[:length]) for length in {size, size + 1, 4 + (size - 4) * 4 // 3, 5 + (size - 4) * 4 // 3}]
+        limit = 4 + (size - 4) * 4 // 3
+        texts += [" ".join(words[:length]) for length in {size, size + 1, limit, limit + 1}]
         texts += [edited(" ".join(words[:size]), 1 + size // 40, seed) for seed in range(family * 10, family * 10 + 3)]
     texts += [edited(prose(50, 150), chance.randint(1, 4), 1000 + seed) for seed in range(90)]
     texts += [" ".join(prose(51, 400).split()[start : start + 100]) for start in range(0, 300, 12)]
@@ -85,7 +86,8 @@ def test_one_row_of_each_class_stays(spark):
     docs = with_clashes(frame(spark, [*rows, (0, rows[0][1].upper() + " more")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "class"), [(doc_id, "mine") for doc_id in (0, 2, 3, 4, 5, 6, 7, 8, 9, 9, None, -10)])
+    staying = (0, 2, 3, 4, 5, 6, 7, 8, 9, 9, None, -10)
+    assert_rows(kept.select("doc_id", "class"), [(doc_id, "mine") for doc_id in staying])
 
 
 def test_a_huge_family_costs_few_rows_per_text(spark):

@@ -42,15 +42,16 @@ def count_sequences(placements: list, capacity: int) -> int:
 
 @cache
 def fewest_bins(lengths: tuple[int, ...], capacity: int, room: int = 0) -> int:
-    options = (
-        (length > room) + fewest_bins(lengths[:at] + lengths[at + 1 :], capacity, (capacity if length > room else room) - length)
-        for at, length in enumerate(lengths)
-    )
+    options = []
+    for at, length in enumerate(lengths):
+        left = (capacity if length > room else room) - length
+        options.append((length > room) + fewest_bins(lengths[:at] + lengths[at + 1 :], capacity, left))
     return min(options, default=0)
 
 
 def test_report_packs_the_librarys_ids_tightly(spark, corpus):
-    rows, pieces = queries.best_fit_packing(spark, corpus).collect(), pieces_of(texts_in(corpus), "word_bpe_49k.json", 2048)
+    rows = queries.best_fit_packing(spark, corpus).collect()
+    pieces = pieces_of(texts_in(corpus), "word_bpe_49k.json", 2048)
     assert_rows([row[:5] for row in rows], [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces])
     assert count_sequences(rows, 2048) <= 1.005 * sum(row.length for row in rows) / 2048 + 1
 

@@ -24,9 +24,10 @@ def test_every_stage_takes_effect(spark, mixed_corpus, output):
     results = [read_output(spark, f"{output}/{name}", "result") for name, _ in corpus_pipeline.STAGES]
     assert all(result.columns == SCHEMAS["documents"].names for result in results[:-1])
     harmless, trimmed, distinct, redacted = (
-        [tuple(row) for row in result.select("doc_id", F.coalesce("text", F.lit(""))).collect()] for result in results[:-1]
+        [(row.doc_id, row.text or "") for row in result.collect()] for result in results[:-1]
     )
-    kept, labels = {doc_id for doc_id, _ in harmless}, [row for row in stored(mixed_corpus, "labels") if row[0] in range(1000)]
+    kept = {doc_id for doc_id, _ in harmless}
+    labels = [row for row in stored(mixed_corpus, "labels") if row[0] in range(1000)]
     assert sum((doc_id in kept) == toxic for doc_id, _, toxic in labels) <= 0.03 * len(labels)
     assert sum(len(text) for _, text in trimmed) < sum(len(text) for _, text in harmless)
     firsts = {doc_id for doc_id, _, first in all_classes(trimmed) if doc_id == first}
@@ -51,5 +52,6 @@ def test_extra_columns_pass_through_unchanged(spark, empty_corpus):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, empty_corpus))
         assert docs.dtypes == given.dtypes
-    assert docs.drop(*SCHEMAS["documents"].names).distinct().collect() == [given.drop(*SCHEMAS["documents"].names).first()]
+    own = SCHEMAS["documents"].names
+    assert docs.drop(*own).distinct().collect() == [given.drop(*own).first()]
     assert corpus_pipeline.pack_sequences(spark, docs, empty_corpus).where("piece = 0").count() == docs.count() == 12

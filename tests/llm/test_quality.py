@@ -35,7 +35,8 @@ def test_report_matches_brute_force(spark, corpus):
 
 
 def test_repeats_never_span_two_texts_and_no_labels_reject_nothing(spark):
-    texts = ["a b c", "a b c", "a a a a", "a", "a", "a a", "x\n \nx\n \nx ", prose(1, 49), prose(1, 50), "#$ " * 9 + prose(2, 50)]
+    texts = ["a b c", "a b c", "a a a a", "a", "a", "a a", "x\n \nx\n \nx "]
+    texts += [prose(1, 49), prose(1, 50), "#$ " * 9 + prose(2, 50)]
     judged = assess_quality(with_clashes(frame(spark, enumerate(texts))).coalesce(1), frame(spark, [], "labels"))
     expected = [counts_of(*row) for row in enumerate(texts)]
     assert_rows(judged.select(*COUNTS, "kept"), [(*row, not row[-1]) for row in expected])

@@ -73,4 +73,5 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, larger_dir, tmp_
     held_out = {row.doc_id: row.predicted for row in rows if row.held_out}
     assert np.mean([held_out[doc_id] == toxic for doc_id, _, toxic in labels if doc_id in held_out]) >= 0.93
     flipped = [(doc_id, quality, toxic ^ (doc_id in held_out)) for doc_id, quality, toxic in labels]
-    assert_rows(queries.toxicity_scores(spark, write_corpus(tmp_path, documents=stored(larger_dir), labels=flipped)), rows)
+    misleading = write_corpus(tmp_path, documents=stored(larger_dir), labels=flipped)
+    assert_rows(queries.toxicity_scores(spark, misleading), rows)

@@ -43,7 +43,8 @@ def test_report_matches_brute_force(spark, corpus):
 
 
 def test_blocks_reach_aliases_unless_one_is_allowed(spark):
-    rules = [("block", "bad.test", "/"), ("allow", "bad.test", "/help/"), ("block", "both.test", ""), ("allow", "Both.test", "")]
+    rules = [("block", "bad.test", "/"), ("allow", "bad.test", "/help/")]
+    rules += [("block", "both.test", ""), ("allow", "Both.test", "")]
     pages = {
         (1, "http://www.bad.test/a", None): "block",
         (2, "http://mirror.test/a", canonical("https://bad.test/a/")): "block",
@@ -65,7 +66,10 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
 
 
 def test_addresses_and_links(spark):
-    spellings = ["HTTPS://WWW.Site.test:443/a/./b/../c/index.html?z=1&utm_x=2&b=3#top", "http://m.site.test//a/c?b=3&z=1"]
+    spellings = [
+        "HTTPS://WWW.Site.test:443/a/./b/../c/index.html?z=1&utm_x=2&b=3#top",
+        "http://m.site.test//a/c?b=3&z=1",
+    ]
     pages = frame(spark, [(1, url, canonical("?p=1&amp;q=2") + refresh("#")) for url in spellings], "pages")
     assert_rows(pages.select(address_of(F.col("url"))).distinct(), [("site.test/a/c?b=3&z=1",)])
     assert pages.select(alias_links(F.col("html"), F.col("url"))).tail(1)[0][0] == ["https://m.site.test//a/c?p=1&q=2"]
