@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from larder.llm.batches import Words, bytes_of, map_column, offsets_of, owners_of
 from larder.llm.corpus import WHITESPACE, whole_text
 from larder.llm.isolation import IsolationForest
+from larder.llm.sampling import random_sample
 from larder.operators.joins import lookup
 from larder.sources.scratch import materialize
 
@@ -142,10 +143,10 @@ class QualityModel:
         `max_examples` of them, and the threshold is calibrated on all. Null labels are ignored, and contradictory
         ones count as bad. Without both good and bad examples the forest rejects nothing.
         """
-        verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good"))
-        labelled = lookup(statistics.where(~F.col("base_failed")), verdicts, "doc_id")
-        drawn = labelled.select(F.xxhash64("doc_id").alias("draw"), _features().alias("features"), "is_good")
-        sample = drawn.orderBy("draw", "features").limit(max_examples).collect()
+        given = labels.dropna(subset=["doc_id", "quality"])
+        verdicts = given.groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good"))
+        labelled = materialize(lookup(statistics.where(~F.col("base_failed")), verdicts, "doc_id").distinct())
+        sample = random_sample(labelled, max_examples).select(_features().alias("features"), "is_good").collect()
         points, is_good = np.array([row.features for row in sample]), np.array([row.is_good for row in sample], bool)
         model = cls(IsolationForest.fit(points, _split_odds(points, is_good)))
         return replace(model, threshold=_calibrate(model.judge(labelled), max_loss))
