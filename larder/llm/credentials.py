@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from larder.llm.automata import EDGE, Automaton, bigram_automaton, infer_automaton
 from larder.llm.batches import map_column, map_slices
 from larder.llm.corpus import whole_text, with_text
+from larder.llm.sampling import random_sample
 from larder.llm.staging import staged
-from larder.operators.ranking import top_per_group
 from larder.sources.scratch import materialize
 
 # Per kind, in order of precedence: a pattern whose only group is the secret.
@@ -127,12 +127,11 @@ class SecretScanner:
             labelled = tally.select("kind", "value")
             if known is not None:
                 labelled = labelled.union(known.select("kind", "value"))
-            usable = labelled.dropna().where(F.length("value").between(1, LONGEST_EXAMPLE)).distinct()
-            sample = top_per_group(usable, ["kind"], [F.xxhash64("value"), "value"], max_examples).collect()
-        examples = defaultdict(list)
-        for row in sample:
-            examples[row.kind].append(row.value)
-        formats = {kind: infer_automaton(values) for kind, values in sorted(examples.items())}
+            usable = materialize(labelled.dropna().where(F.length("value").between(1, LONGEST_EXAMPLE)).distinct())
+            formats = {}
+            for (kind,) in usable.select("kind").distinct().collect():
+                sample = random_sample(usable.where(F.col("kind") == kind), max_examples).collect()
+                formats[kind] = infer_automaton(row.value for row in sample)
         return cls(formats, bigram_automaton(dict(pairs), _ALPHABET), min_bits)
 
     def bits(self, value: str) -> float:
