@@ -31,6 +31,7 @@ from larder.llm.batches import (
 )
 from larder.llm.corpus import whole_text
 from larder.llm.factorization import FactorizationMachine, Training
+from larder.llm.sampling import random_sample
 from larder.llm.staging import staged
 from larder.operators.joins import lookup
 from larder.sources.scratch import materialize
@@ -85,8 +86,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     """A random sample of the distinct labelled texts. Only its own texts are shuffled."""
     marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     tagged = docs.select("doc_id", whole_text().alias("text")).withColumn("tag", F.xxhash64("text"))
-    marked = lookup(tagged.drop("text"), marks, "doc_id").groupBy("tag").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
-    chosen = materialize(marked.orderBy("tag").limit(max_examples))
+    is_toxic = (F.max("toxic") > 0).cast("int").alias("toxic")
+    marked = materialize(lookup(tagged.drop("text"), marks, "doc_id").groupBy("tag").agg(is_toxic))
+    chosen = random_sample(marked, max_examples)
     return materialize(tagged.join(F.broadcast(chosen), "tag").select("text", "toxic").distinct())
 
 
