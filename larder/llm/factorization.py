@@ -22,7 +22,8 @@ class Training:
     """The size of the factors, the course of the descent, and the penalties, each against the summed loss."""
 
     rank: int = 4
-    steps: int = 600
+    epochs: int = 12
+    min_steps: int = 600
     batch_texts: int = 128
     rate: float = 0.1
     weight_penalty: float = 0.05
@@ -57,10 +58,11 @@ class FactorizationMachine:
         parameters = (model.bias, model.weights, model.factors)
         penalties = (0, training.weight_penalty / leeway, training.factor_penalty)
         moments = [np.zeros((2, *values.shape)) for values in parameters]
-        for step in range(1, training.steps + 1 if size else 0):
+        steps = max(training.epochs * size // training.batch_texts, training.min_steps) if size else 0
+        for step in range(1, steps + 1):
             batch = random.integers(size, size=training.batch_texts)
             gradients = model._gradients(texts.take(batch), labels[batch])
-            rate = training.rate * min(1, 2 - 2 * step / training.steps)
+            rate = training.rate * min(1, 2 - 2 * step / steps)
             for values, of_loss, penalty, (mean, square) in zip(parameters, gradients, penalties, moments):
                 gradient = of_loss + penalty * values / size
                 mean += (1 - _MEAN_DECAY) * (gradient - mean)
