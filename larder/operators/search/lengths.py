@@ -10,6 +10,7 @@ search scans every band within reach. An approximate one visits only the nearest
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from larder.operators.joins import lookup, stack
 from larder.operators.ranking import top_per_group
 from larder.operators.search.tiles import best_in_cells, keep_best, with_floors
 from larder.operators.search.tree import CellTree, TreeShape
+from larder.parallel import concurrently
 from larder.sources.scratch import materialize
 
 # Each band holds items that are shorter than those of the band before by this factor; the last takes the rest.
@@ -43,16 +45,21 @@ class Rest:
 
     items: DataFrame
     edges: DataFrame
+    tree: CellTree | None = None
 
-    def meet(self, probes: DataFrame, min_length: Column, shape: TreeShape | None) -> tuple[DataFrame, DataFrame]:
-        """Probes and items in common cells: the bands that reach `min_length`, or given a `shape`, their leaves."""
+    def clustered(self, shape: TreeShape | None) -> Rest:
+        """Given a shape, the rest for an approximate search, with the items in the leaves of their bands."""
+        if shape is None:
+            return self
+        tree = CellTree.grow(self.items, shape)
+        return Rest(tree.items, self.edges, tree)
+
+    def route(self, probes: DataFrame, min_length: Column) -> DataFrame:
+        """A copy of each probe for every band that can hold items of `min_length`, or for its nearest leaves."""
         in_reach = lookup(probes, self.edges.drop("_edge_id"), "cell").where(min_length <= F.col("_edge_length"))
         bands = in_reach.withColumn("_band", F.explode(F.sequence(F.lit(0), _band(min_length))))
         routed = bands.withColumn("cell", _band_cell("_band")).drop("_edge_length", "_band")
-        if shape is None:
-            return routed, self.items
-        tree = CellTree.grow(self.items, shape)
-        return tree.to_nearest_leaves(routed), tree.items
+        return self.tree.to_nearest_leaves(materialize(routed)) if self.tree else routed
 
 
 def split_by_length(items: DataFrame, front_rows: int = FRONT_ROWS) -> tuple[DataFrame, Rest | None]:
@@ -91,7 +98,7 @@ def search_by_length(
     best = keep_best(hits(probes, front), count)
     if not rest:
         return best
-    best = materialize(best)
+    best, rest = concurrently(items.sparkSession, partial(materialize, best), partial(rest.clustered, shape))
     needed_length = or_zero(F.try_divide(F.col("floor") - SCORE_TOLERANCE, "length"))
-    further = hits(*rest.meet(with_floors(probes, best, count), needed_length, shape))
-    return keep_best(stack(best, further), count)
+    further = rest.route(with_floors(probes, best, count), needed_length)
+    return keep_best(stack(best, hits(further, rest.items)), count)
