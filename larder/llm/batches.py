@@ -19,11 +19,11 @@ ArrayFunction = Callable[[pa.Array], pa.Array]
 BatchFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
-def _cuts(values: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of texts or lists of about SLICE_BYTES. A longer value stays whole."""
+def _cuts(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of texts or lists of about that size. A longer value stays whole."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = measure(values).fill_null(0).to_numpy()
-    starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // SLICE_BYTES))
+    starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // slice_bytes))
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(values)]))
 
 
@@ -38,13 +38,15 @@ def map_column(column: Column, set_up: Callable[[], ArrayFunction], returns: str
     return F.arrow_udf(apply, returns)(column)
 
 
-def map_slices(rows: DataFrame, set_up: Callable[[], BatchFunction], schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, set_up: Callable[[], BatchFunction], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Like `map_column`, for functions that make any number of rows from rows with a `text`."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = set_up()
         for batch in batches:
-            yield from (function(batch[cut]) for cut in _cuts(batch["text"]))
+            yield from (function(batch[cut]) for cut in _cuts(batch["text"], slice_bytes))
 
     return rows.mapInArrow(apply, schema)
 
@@ -132,7 +134,7 @@ class Words(NamedTuple):
 
 
 class WordCache:
-    """Remembers a task's encoded words, and forgets the later half, the rarer ones, when it is full."""
+    """Remembers encoded words, and forgets the later half, the rarer ones, when it is full."""
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 400_000) -> None:
         self._encode, self._capacity = encode, capacity

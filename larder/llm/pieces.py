@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from larder.llm.batches import (
+    SLICE_BYTES,
     ArrayFunction,
+    BatchFunction,
     WordCache,
     Words,
     lists_of,
@@ -29,6 +31,7 @@ _ID = np.dtype("<u4")
 
 # Words are encoded this many at a time, with a rare character after each to tell their ids apart.
 _WORDS_PER_CALL, _MARK = 200, "^"
+_KNOWN_WORDS = 1_000_000
 
 
 def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
@@ -52,7 +55,7 @@ def _encoder(definition: str, by_word: bool) -> ArrayFunction:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if by_word:
-        cache = WordCache(partial(_encode_words, tokenizer))
+        cache = WordCache(partial(_encode_words, tokenizer), _KNOWN_WORDS)
         return lambda texts: cache.encode(Words.of_texts(texts))
     return lambda texts: pa.array(_ids(tokenizer, texts.to_pylist()), pa.list_(pa.int32()))
 
@@ -84,13 +87,17 @@ def cut_into_pieces(
     A document is its ids by a local `tokenizers` file, then `end_id`. Only one longer than `capacity` is cut, into
     full pieces and a rest. A null or empty text is the end id alone, every input row gets its own pieces whatever
     its id, and other columns are ignored. If the tokenizer splits at white space and drops it, `by_word` gives
-    the same ids several times faster, by encoding each distinct word of a task once.
+    the same ids several times faster, by encoding a word only when it is new.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    return map_slices(
-        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")),
-        lambda: partial(_cut, _encoder(definition.value, by_word), capacity, end_id),
-        "doc_id long, piece int, start long, length long, ids binary",
-    )
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+
+    def set_up() -> BatchFunction:
+        # A Python worker keeps its copy of a broadcast from task to task, and with it the words it knows.
+        if "encode" not in shared.value:
+            shared.value["encode"] = _encoder(shared.value["definition"], by_word)
+        return partial(_cut, shared.value["encode"], capacity, end_id)
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return map_slices(texts, set_up, "doc_id long, piece int, start long, length long, ids binary", 2 * SLICE_BYTES)
