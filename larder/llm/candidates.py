@@ -5,6 +5,8 @@ No step forms pairs, so the work stays linear however many texts share a key.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -14,7 +16,7 @@ from larder.llm.batches import map_slices, owners_of
 from larder.llm.bloom import BloomFilter
 from larder.llm.corpus import text_digest, whole_text
 from larder.llm.sketches import Similarity
-from larder.llm.staging import materialize_narrow
+from larder.llm.staging import materialize_narrow, switched_on
 from larder.operators.joins import lookup
 from larder.operators.ranking import top_per_group
 from larder.sources.scratch import materialize
@@ -22,6 +24,12 @@ from larder.sources.scratch import materialize
 # The first join sends one part more than the pigeonhole principle needs for every so many, and asks for more hits.
 _PARTS_PER_EXTRA = 5
 
+# Which rows of a hot key are settled depends on their order. These make Spark notice if a rerun task saw another.
+_VERIFIED_RERUNS = (
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
+
 
 def _leading_parts(similarity: Similarity, docs: pa.RecordBatch) -> pa.RecordBatch:
     """Sets that differ in k parts agree in n of their first k + n, so a set `needs` that many shared keys."""
@@ -46,16 +54,14 @@ def suspect_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     This is the only step that shuffles something for every document.
     """
     tagged = docs.select("doc_id", whole_text().alias("text")).withColumn("tag", F.xxhash64("text"))
-    parts = map_slices(
-        tagged.drop("doc_id"),
-        lambda: lambda rows: _leading_parts(similarity, rows),
-        "key long, tag long, needs long, settled boolean",
-    )
+    schema = "key long, tag long, needs long, settled boolean"
+    parts = map_slices(tagged.drop("doc_id"), lambda: partial(_leading_parts, similarity), schema)
     scattered = F.when(F.col("settled"), F.xxhash64(F.monotonically_increasing_id())).otherwise(F.col("key"))
     counted = parts.withColumn("key", scattered).withColumn("holders", F.count("*").over(Window.partitionBy("key")))
     is_hit = F.col("settled") | (F.col("holders") > 1) | (F.col("needs") <= 0)
     hits = counted.where(is_hit).groupBy("tag", "needs").count()
-    tags = materialize(hits.where(F.col("count") >= F.col("needs")).select("tag"))
+    with switched_on(docs.sparkSession, *_VERIFIED_RERUNS):
+        tags = materialize(hits.where(F.col("count") >= F.col("needs")).select("tag"))
 
     maybe, _ = BloomFilter.of(tags, "tag").split(tagged, "tag")
     distinct = top_per_group(maybe.withColumn("digest", text_digest()), ["digest"], [F.asc_nulls_last("doc_id")], 1)
@@ -92,7 +98,7 @@ def candidate_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     thousands of keys of one family of texts.
     """
     schema = "node long, band long, spare long, key long"
-    parts = map_slices(texts.select("node", "text"), lambda: lambda rows: _all_parts(similarity, rows), schema)
+    parts = map_slices(texts.select("node", "text"), lambda: partial(_all_parts, similarity), schema)
     frequencies = materialize(_shared_keys(parts).drop("leader"))
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("holders"), "key")
     ranked = parts.join(frequencies, "key").withColumn("rank", F.row_number().over(commonest_first))

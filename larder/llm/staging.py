@@ -11,32 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.scratch import materialize, scratch_path, scratch_scope
 
-_NARROW_ROWS_PER_FILE = 500_000
+_NARROW_ROWS_PER_FILE = 100_000
 
-_SETTINGS = (
-    # Once a step's table is written, its shuffle files would only wait for a garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
-    # A task that is rerun after a lost executor may see its rows in another order and deal them out differently.
-    "spark.sql.shuffle.orderIndependentChecksum.enabled",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
-)
+# Once a step's table is written, its shuffle files would only wait for a garbage collection.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def staged(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A block that leaves no shuffle files behind, and no tables but those written with the yielded function."""
-    results = scratch_path(spark)
-    before = {name: spark.conf.get(name) for name in _SETTINGS}
+def switched_on(spark: SparkSession, *settings: str) -> Iterator[None]:
+    """A block in which these settings of the session are true."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
-        for name in _SETTINGS:
+        for name in settings:
             spark.conf.set(name, "true")
-        with scratch_scope(spark):
-            yield lambda frame: materialize(frame, f"{results}/{uuid.uuid4().hex}")
+        yield
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
 
 
+@contextmanager
+def staged(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block that leaves no shuffle files behind, and no tables but those written with the yielded function."""
+    results = scratch_path(spark)
+    with switched_on(spark, _SHUFFLE_CLEANUP), scratch_scope(spark):
+        yield lambda frame: materialize(frame, f"{results}/{uuid.uuid4().hex}")
+
+
 def materialize_narrow(frame: DataFrame, rows: int) -> DataFrame:
     """Write about so many short rows in as few files as they need, however wide the session's shuffles are."""
     return materialize(frame.coalesce(max(math.ceil(rows / _NARROW_ROWS_PER_FILE), 1)))
