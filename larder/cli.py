@@ -76,6 +76,7 @@ _OPTIONS = {
     "exact_tastes": {"action": "store_true", "help": "search suggestions by taste exactly"},
     "min_urgency": {"type": float, "help": "the least urgency of a reported price change"},
     "limit": {"type": int, "help": "price changes to report"},
+    "describe_discount": {"action": "store_true", "help": "name the discount band in a product's text"},
     "reprice": {"action": "store_true", "help": "let prices react to every sale"},
     "product_id": {},
     "category": {},

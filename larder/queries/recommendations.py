@@ -80,9 +80,11 @@ def neighbour_offers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
     return campaigns.neighbour_offers(Store(spark, data_dir), scratch_path(spark), as_of)
 
 
-def product_content_features(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def product_content_features(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, describe_discount: bool = False
+) -> DataFrame:
     """A text and six standardised numbers per live product."""
-    return content.content_features(Store(spark, data_dir).products.where(is_live(as_of)))
+    return content.content_features(Store(spark, data_dir).products.where(is_live(as_of)), describe_discount)
 
 
 def product_term_weights(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
