@@ -120,7 +120,9 @@ SELECT product_id, place // 20 + 1 AS page, (place % 20 + 1)::INT AS page_positi
     shelf_life_days, packaging_date, expiry_date, days_until_expiry, weight_grams, price_mrp, cost_price,
     coalesce(current_discount_percent, 0) AS current_discount_percent, inventory_quantity, initial_inventory_quantity,
     total_cost, coalesce(revenue_generated, 0) AS revenue_generated, store_location_lat, store_location_lon,
-    flagged::INT AS is_dead_stock_risk, urgency_score, recommended_discount, discount_increase, current_price,
+    flagged::INT AS is_dead_stock_risk, urgency_score, recommended_discount,
+    recommended_discount - current_discount AS discount_increase,
+    (price_mrp * (100 - current_discount))::DOUBLE / 100 AS current_price,
     recommended_price, potential_savings, reasoning
 FROM (
     SELECT *, row_number() OVER (ORDER BY product_id) - 1 AS place, count(*) OVER () AS total_items
