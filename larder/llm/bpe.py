@@ -20,6 +20,8 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from larder.llm.batches import WordCache, Words, bytes_of, lists_of, map_column, owners_of, places_of
 from larder.llm.corpus import unused_name, whole_text
@@ -27,6 +29,9 @@ from larder.llm.corpus import unused_name, whole_text
 # The split pattern that goes with GPT-2 style rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A character too new for Arrow's Unicode tables. Pattern engines disagree on whether it is a letter or a digit.
+_RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
+
 # The query's work grows with the square of a word's length, so longer words make the same merges on a heap.
 LONGEST_QUERIED_WORD = 256
 
@@ -103,6 +108,7 @@ class _TaskCodec:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
         self._ranks, self._pattern = ranks, regex.compile(pattern)
+        self._splitter = Split(Regex(pattern), "removed", invert=True)
         self._tokens, self._ids = pa.array(list(ranks), pa.binary()), pa.array(list(ranks.values()), pa.int32())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._cache = WordCache(self._encode_words)
@@ -139,9 +145,14 @@ class _TaskCodec:
         sources = np.concatenate([np.flatnonzero(chosen) for chosen in (whole, usual, long)])
         return pa.concat_arrays(encoded).take(np.argsort(sources))
 
+    def _split(self, text: str, is_recent: bool) -> list[str]:
+        """`regex` is the faster engine, but it knows letters that the tokenizer libraries take for symbols."""
+        return [word for word, _ in self._splitter.pre_tokenize_str(text)] if is_recent else self._pattern.findall(text)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        split = pa.array(map(self._pattern.findall, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
+        recent = pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist()
+        split = pa.array(map(self._split, texts.to_pylist(), recent), pa.list_(pa.string()), size=len(texts))
         return self._cache.encode(Words.of_lists(split))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import random
+import unicodedata
 from hashlib import sha256
 
 import pytest
+import regex
 import tiktoken
 from pyspark.errors import PythonException
 
@@ -47,6 +49,14 @@ def test_any_text_survives_encoding_and_decoding(spark, codec):
     assert_rows(both.select("doc_id", "ids", "decoded", "words"), expected)
 
 
+def test_the_newest_letters_and_digits_are_split_as_the_library_splits_them(spark, codec):
+    unknown = "".join(each for each in map(chr, range(0x40000)) if unicodedata.category(each) == "Cn")
+    texts = [f"it{each}'s  1{each}2 {each}...\n" for each in regex.findall(r"[\p{L}\p{N}]", unknown)]
+    encode = library_encoder(codec)
+    encoded = codec.encode(frame(spark, enumerate(texts)))
+    assert_rows(encoded.select("doc_id", "ids"), [(number, encode(text)) for number, text in enumerate(texts)])
+
+
 def test_ranks_need_not_follow_the_order_of_merges(spark, tmp_path):
     chance = random.Random(4)
     merged = dict.fromkeys(bytes(chance.choices(b"abc", k=chance.randint(2, 5))) for _ in range(90))
