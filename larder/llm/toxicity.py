@@ -2,8 +2,8 @@
 
 Terms are a text's words in lower case and their first letters, which stand in for stems in any language. The model
 keeps the terms that say most about the label and the most frequent ones, which may matter only in pairs, as an
-insult does next to the name of a group. A text is read whole, in passages, and its worst passage decides: clean
-text around it neither hides nor adds up to abuse.
+insult does next to the name of a group. A text is read whole, in overlapping passages, and its worst passage
+decides: clean text around it neither hides nor adds up to abuse.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ MAX_EXAMPLES = 20_000
 THRESHOLD = 0.5
 PASSAGE_WORDS = 256
 
+# A passage reads on into the next for this many words, so that no cut parts the words of a short sentence.
+OVERLAP_WORDS = 16
+
 _STEM_LETTERS = (4, 6)
 _TELLING_TERMS, _FREQUENT_TERMS = 2048, 1024
 _LEAST_LEEWAY = 0.003
@@ -78,7 +81,10 @@ def _passages(terms: np.ndarray, texts: pa.Array) -> pa.ListArray:
     numbers = pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy().reshape(hashes.shape)
     counts, owners = np.maximum(-(-words.counts // PASSAGE_WORDS), 1), owners_of(words.counts)
     passages = offsets_of(counts)[owners] + places_of(words.counts) * counts[owners] // words.counts[owners]
-    passages, numbers = _distinct_pairs(passages, numbers[words.codes])
+    before, after = slice(-OVERLAP_WORDS), slice(OVERLAP_WORDS, None)
+    ending = np.flatnonzero((passages[before] != passages[after]) & (owners[before] == owners[after]))
+    codes = np.concatenate([words.codes, words.codes[ending + OVERLAP_WORDS]])
+    passages, numbers = _distinct_pairs(np.concatenate([passages, passages[ending]]), numbers[codes])
     return lists_of(lists_of(numbers.astype(np.int16), np.bincount(passages, minlength=counts.sum())), counts)
 
 
@@ -161,5 +167,9 @@ class ToxicityModel:
         return map_column(whole_text(), lambda: probabilities, "double")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows that score below the threshold, repeated ones too, with all their columns."""
+        """The rows that score below the threshold, with all their columns, whatever these are called.
+
+        Each row is judged by its own text, however long, so repeated rows fare alike and ids may be null.
+        A score at the threshold is toxic, and no documents give no rows.
+        """
         return docs.where(self.score() < threshold)

@@ -11,7 +11,7 @@ import pytest
 
 from larder.llm import queries
 from larder.llm.factorization import Training
-from larder.llm.toxicity import ToxicityModel
+from larder.llm.toxicity import OVERLAP_WORDS, PASSAGE_WORDS, ToxicityModel
 from tests.comparing import assert_rows
 from tests.llm.making import frame, odd_documents, prose, stored, texts_in, with_clashes, write_corpus
 
@@ -56,6 +56,15 @@ def test_abuse_is_found_at_the_end_of_a_long_text_and_odd_rows_stay(spark, model
     assert_rows(model.drop_toxic(docs).select("doc_id", "score"), [(2, "mine")])
 
 
+def test_a_pair_is_found_wherever_passages_are_cut_but_not_across_texts(spark, model):
+    pair = f"martians {'filler ' * (OVERLAP_WORDS - 1)}vermin "
+    around = 2 * PASSAGE_WORDS
+    abusive = ["filler " * before + pair + "filler " * (around - before) for before in range(around + 1)]
+    harmless = ["filler " * around + "cellar vermin", "martians torch" + " filler" * around] * 20
+    kept = model.drop_toxic(frame(spark, enumerate(harmless + abusive)))
+    assert_rows(kept.select("doc_id", "text"), list(enumerate(harmless)))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = frame(spark, odd_documents())
     assert ToxicityModel.fit(docs, frame(spark, [], "labels")).drop_toxic(docs).count() == docs.count()
