@@ -18,6 +18,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Where a test loses every shuffle, a stage may have to start over once for each that it reads.
+        "spark.stage.maxConsecutiveAttempts": "20",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
