@@ -41,7 +41,10 @@ def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Texts are given as lists of passages, at least one each, and passages as lists of distinct term numbers."""
+    """Texts are given as lists of passages, at least one each, and passages as lists of term numbers.
+
+    A term that is listed twice weighs twice, and forms a pair with itself.
+    """
 
     bias: np.ndarray
     weights: np.ndarray

@@ -18,17 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.batches import (
-    Words,
-    hash_strings,
-    lists_of,
-    map_column,
-    map_slices,
-    offsets_of,
-    owners_of,
-    places_of,
-    run_starts,
-)
+from larder.llm.batches import Words, hash_strings, lists_of, map_column, map_slices, offsets_of, owners_of, places_of
 from larder.llm.corpus import whole_text
 from larder.llm.factorization import FactorizationMachine, Training
 from larder.llm.sampling import random_sample
@@ -47,6 +37,9 @@ _STEM_LETTERS = (4, 6)
 _TELLING_TERMS, _FREQUENT_TERMS = 2048, 1024
 _LEAST_LEEWAY = 0.003
 
+# One rude word may be chance where several are not, so a term with this much leeway counts up to so many times.
+_REPEATED_LEEWAY, _REPEATS = 0.5, 3
+
 
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The texts' runs of letters and digits, and for each entry of their vocabulary a row of term hashes."""
@@ -59,32 +52,34 @@ def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.column_stack([hash_strings(vocabulary), *stems]).view(np.int64)
 
 
-def _distinct_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's owner with each number in the word's row that is not negative, sorted and without repeats."""
-    pairs = np.sort((owners[:, None] << 32 | numbers)[numbers >= 0])
-    pairs = pairs[run_starts(pairs)]
+def _pairs(owners: np.ndarray, numbers: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's owner with each number in its row that is not negative, sorted, up to that number's `repeats`."""
+    pairs, times = np.unique((owners[:, None] << 32 | numbers)[numbers >= 0], return_counts=True)
+    pairs = np.repeat(pairs, np.minimum(times, repeats[pairs & 0xFFFFFFFF]))
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _count_terms(examples: pa.RecordBatch) -> pa.RecordBatch:
     words, hashes = _terms(examples["text"])
     terms, numbers = np.unique(hashes, return_inverse=True)
-    owners, numbers = _distinct_pairs(owners_of(words.counts), numbers[words.codes])
+    owners, numbers = _pairs(owners_of(words.counts), numbers[words.codes], np.ones(len(terms), int))
     is_toxic = examples["toxic"].to_numpy()[owners] == 1
     toxic, clean = (np.bincount(numbers[chosen], minlength=len(terms)) for chosen in (is_toxic, ~is_toxic))
     return pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
 
 
-def _passages(terms: np.ndarray, texts: pa.Array) -> pa.ListArray:
+def _passages(terms: np.ndarray, repeats: np.ndarray, texts: pa.Array) -> pa.ListArray:
     """Each text as passages of equal length, and each passage as the numbers of the `terms` in it."""
     words, hashes = _terms(texts)
-    numbers = pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy().reshape(hashes.shape)
+    numbers = pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy().reshape(hashes.shape).copy()
+    # A short word is its own stem, and counts only once.
+    numbers[:, 1:][hashes[:, 1:] == hashes[:, :1]] = -1
     counts, owners = np.maximum(-(-words.counts // PASSAGE_WORDS), 1), owners_of(words.counts)
     passages = offsets_of(counts)[owners] + places_of(words.counts) * counts[owners] // words.counts[owners]
     before, after = slice(-OVERLAP_WORDS), slice(OVERLAP_WORDS, None)
     ending = np.flatnonzero((passages[before] != passages[after]) & (owners[before] == owners[after]))
     codes = np.concatenate([words.codes, words.codes[ending + OVERLAP_WORDS]])
-    passages, numbers = _distinct_pairs(np.concatenate([passages, passages[ending]]), numbers[codes])
+    passages, numbers = _pairs(np.concatenate([passages, passages[ending]]), numbers[codes], repeats)
     return lists_of(lists_of(numbers.astype(np.int16), np.bincount(passages, minlength=counts.sum())), counts)
 
 
@@ -135,9 +130,10 @@ def _choose_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that count, and the machine that weighs them."""
+    """The hashes of the terms that count, how often each may in a passage, and the machine that weighs them."""
 
     terms: np.ndarray
+    repeats: np.ndarray
     machine: FactorizationMachine
 
     @classmethod
@@ -152,17 +148,18 @@ class ToxicityModel:
         with staged(docs.sparkSession):
             examples = _examples(docs, labels, max_examples)
             terms, leeway = _choose_terms(examples)
-            passages = map_column(F.col("text"), lambda: partial(_passages, terms), "array<array<short>>")
+            repeats = np.where(leeway > _REPEATED_LEEWAY, _REPEATS, 1)
+            passages = map_column(F.col("text"), lambda: partial(_passages, terms, repeats), "array<array<short>>")
             sample = examples.select(F.xxhash64("text").alias("draw"), passages.alias("passages"), "toxic").toArrow()
         sample = sample.sort_by("draw")
         texts, marks = sample["passages"].combine_chunks(), sample["toxic"].to_numpy()
-        return cls(terms, FactorizationMachine.fit(texts, marks, leeway, training))
+        return cls(terms, repeats, FactorizationMachine.fit(texts, marks, leeway, training))
 
     def score(self) -> Column:
         """From 0 to 1, for the whole `text` of each row and nothing else; a null text scores like an empty one."""
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            return pa.array(self.machine.probabilities(_passages(self.terms, texts)))
+            return pa.array(self.machine.probabilities(_passages(self.terms, self.repeats, texts)))
 
         return map_column(whole_text(), lambda: probabilities, "double")
 

@@ -65,6 +65,15 @@ def test_a_pair_is_found_wherever_passages_are_cut_but_not_across_texts(spark, m
     assert_rows(kept.select("doc_id", "text"), list(enumerate(harmless)))
 
 
+def test_a_word_that_is_harmless_once_can_be_abusive_when_piled_up(spark):
+    def rows(seeds: range) -> list[tuple[int, str]]:
+        return [(seed, prose(seed, 40, vocabulary=400) + " rat" * (3, 1, 0, 0, 0, 0)[seed % 6]) for seed in seeds]
+
+    labels = frame(spark, [(seed, None, int(seed % 6 == 0)) for seed in range(600)], "labels")
+    kept = ToxicityModel.fit(frame(spark, rows(range(600))), labels).drop_toxic(frame(spark, rows(range(900, 1200))))
+    assert_rows(kept.select("doc_id"), [(seed,) for seed in range(900, 1200) if seed % 6])
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = frame(spark, odd_documents())
     assert ToxicityModel.fit(docs, frame(spark, [], "labels")).drop_toxic(docs).count() == docs.count()
