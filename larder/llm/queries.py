@@ -34,10 +34,18 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
     return toxicity.ToxicityModel.fit(docs, labels.where(~_is_held_out()))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return cut_into_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), by_word=True)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = cut_into_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), by_word=True)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).placements
+    return packing.pack(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")).placements
+
+
+def packed_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences of a `packing_plan` themselves: their token `ids`, and the `doc_ids` and `offsets` of pieces."""
+    return packing.pack(_pieces(docs, tokenizer_dir)).sequences()
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
