@@ -1,11 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER [--with-ids]
 
 The input folder holds `documents.parquet` and `labels.parquet`. Each stage takes a session, the documents that the
 stage before it kept, and that folder. All but the last return the columns they were given, extra ones included.
-Null texts count as empty and pass through, rows with a null or repeated id are judged by their own text, and no
-documents give no rows.
+Null texts count as empty and pass through, long ones are read whole, rows with a null or repeated id are judged by
+their own text, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.boilerplate import remove_boilerplate
-from larder.llm.corpus import is_blank, read_table, unused_name
+from larder.llm.corpus import is_blank, read_table, table_stamp, unused_name
 from larder.llm.credentials import SecretScanner
 from larder.llm.near_duplicates import drop_near_duplicates
-from larder.llm.queries import packing_plan, toxicity_model
+from larder.llm.queries import packed_sequences, packing_plan, toxicity_model
 from larder.session import build_session
+from larder.sources import folders
 from larder.sources.outputs import is_published, publish, read_output
 from larder.sources.scratch import scratch_path, scratch_scope
 
@@ -52,6 +53,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return packing_plan(docs)
 
 
+def assemble_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Like `pack_sequences`, but shuffle the token ids too, and return one row per sequence, ready for training."""
+    return packed_sequences(docs)
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("line_dedup", dedup_lines),
@@ -61,14 +67,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages and return the last one's result.
+def _claim(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Note in the output which input it is made from, or fail if it was begun for another."""
+    stamp = "-".join(table_stamp(spark, data_dir, name) for name in ("documents", "labels"))
+    if not (noted := folders.child_names(spark, f"{output}/_input")):
+        folders.create_marker(spark, f"{output}/_input/{stamp}")
+    elif noted != [stamp]:
+        raise ValueError(f"{output} was begun for other documents or labels; choose a new output folder")
+
+
+def run(spark: SparkSession, data_dir: str, output: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Apply all stages and return the last one's result; `with_ids`, the last is `assemble_sequences`.
 
     Each stage commits the Parquet table `result` to `<output>/<stage>`, by default in scratch space, which is read
     back as the next one's input. Given the same output, a stopped run continues after its last committed stage.
+    It refuses to if the input's files have changed since.
     """
+    if output:
+        _claim(spark, data_dir, output)
+    stages = [*STAGES[:-1], ("sequences", assemble_sequences)] if with_ids else STAGES
     output, docs = output or scratch_path(spark), read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         folder = f"{output}/{name}"
         if not is_published(spark, folder):
             with scratch_scope(spark), publish(spark, folder) as release:
@@ -81,8 +100,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="the folder for the stages' results")
+    parser.add_argument("--with-ids", action="store_true", help="write the sequences' token ids, not just their plan")
     arguments = parser.parse_args()
-    run(build_session(), arguments.input, arguments.output)
+    run(build_session(), arguments.input, arguments.output, arguments.with_ids)
 
 
 if __name__ == "__main__":
