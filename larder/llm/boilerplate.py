@@ -94,7 +94,8 @@ def remove_boilerplate(
     With `keep_first` a line stays in the rows with the smallest `doc_id` that hold it, so that an article which
     many sites mirror survives once. A null text stays null, a text that loses all lines becomes empty, and repeated
     rows are treated alike. `n_chars` is recounted, a column named `count_as` is replaced, and all others are left
-    alone. Only documents that may lose a line are shuffled. No documents give no rows.
+    alone. Texts of any length are read whole, and only those that may lose a line are shuffled. No documents give
+    no rows.
     """
     with staged(docs.sparkSession) as keep:
         found = materialize(_lines(docs, site))

@@ -34,7 +34,7 @@ def _preference() -> Column:
 def find_copies(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> DataFrame:
     """One row per input row: doc_id, keep_id, group_size, kept and text_sha256. Other columns are ignored.
 
-    The texts are read once. No documents give no rows.
+    The texts are read once, and whole however long they are. No documents give no rows.
     """
     claim = F.struct(_preference().alias("preference"), F.monotonically_increasing_id().alias("row"))
     prints = materialize(docs.select("doc_id", fingerprint().alias("text_sha256"), claim.alias("claim")))

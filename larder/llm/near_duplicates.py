@@ -124,9 +124,10 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row per input row: doc_id, n_shingles and component_id, the smallest id that links lead to.
 
-    A text that is null or has no words links with nothing. Links join texts, not ids: rows with a repeated or
-    null id are each placed by their own text, and a null id is never the smallest. Other columns are ignored,
-    no documents give no rows, and `block_texts` only changes the size of the tasks.
+    A text that is null or has no words links with nothing, a long one is compared whole, and a pair exactly at the
+    threshold links. Links join texts, not ids: rows with a repeated or null id are each placed by their own text,
+    and a null id is never the smallest. Other columns are ignored, no documents give no rows, and `block_texts`
+    only changes the size of the tasks.
     """
     sizes = map_column(whole_text(), lambda: lambda texts: pa.array(similarity.sets(texts).sizes), "long")
     measured = docs.select("doc_id", text_digest().alias("digest"), sizes.alias("n_shingles"))
