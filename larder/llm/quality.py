@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.batches import Words, bytes_of, map_column, offsets_of, owners_of
-from larder.llm.corpus import WHITESPACE, whole_text
+from larder.llm.corpus import WHITESPACE, unused_name, whole_text
 from larder.llm.isolation import IsolationForest
 from larder.llm.sampling import random_sample
 from larder.operators.joins import lookup
@@ -77,6 +77,15 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, _STATISTICS)
 
 
+def _measured() -> Column:
+    return map_column(whole_text(), lambda: _measure, ", ".join(f"{name} long" for name in _STATISTICS))
+
+
+def _fails_rules(counts: Column) -> Column:
+    words = counts["n_words"]
+    return (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * words)
+
+
 def rule_statistics(docs: DataFrame) -> DataFrame:
     """One row per input row: its `doc_id`, exact counts over its whole text, and `base_failed`.
 
@@ -84,13 +93,11 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     those equal to an earlier one. `n_repeat_words` counts the words in three-word windows that occur more than once.
     `base_failed` marks texts of under MIN_WORDS words, or with over MAX_REPEATED_PERCENT of them in such windows.
     """
-    measured = map_column(whole_text(), lambda: _measure, ", ".join(f"{name} long" for name in _STATISTICS))
-    words = F.col("n_words")
-    failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
-    return docs.select("doc_id", measured.alias("all")).select("doc_id", "all.*").withColumn("base_failed", failed)
+    measured = docs.select("doc_id", _measured().alias("counts"))
+    return measured.select("doc_id", "counts.*", _fails_rules(F.col("counts")).alias("base_failed"))
 
 
-def _features() -> Column:
+def _features(counts: Column) -> Column:
     """Ratios only, since length as such is no fault."""
     ratios = [
         ("word_chars", "n_words"),
@@ -100,8 +107,9 @@ def _features() -> Column:
         ("n_dup_lines", "n_lines"),
         ("n_repeat_words", "n_words"),
     ]
-    variety = F.try_divide(F.log1p("n_distinct_words"), F.log1p("n_words"))
-    return F.array(*(F.coalesce(value, F.lit(0.0)) for value in [variety, *(F.try_divide(*pair) for pair in ratios)]))
+    variety = F.try_divide(F.log1p(counts["n_distinct_words"]), F.log1p(counts["n_words"]))
+    shares = [F.try_divide(counts[part], counts[whole]) for part, whole in ratios]
+    return F.array(*(F.coalesce(value, F.lit(0.0)) for value in [variety, *shares]))
 
 
 def _split_odds(points: np.ndarray, is_good: np.ndarray) -> np.ndarray:
@@ -146,20 +154,33 @@ class QualityModel:
         given = labels.dropna(subset=["doc_id", "quality"])
         verdicts = given.groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good"))
         labelled = materialize(lookup(statistics.where(~F.col("base_failed")), verdicts, "doc_id").distinct())
-        sample = random_sample(labelled, max_examples).select(_features().alias("features"), "is_good").collect()
+        features = _features(F.struct(*_STATISTICS)).alias("features")
+        sample = random_sample(labelled, max_examples).select(features, "is_good").collect()
         points, is_good = np.array([row.features for row in sample]), np.array([row.is_good for row in sample], bool)
         model = cls(IsolationForest.fit(points, _split_odds(points, is_good)))
         return replace(model, threshold=_calibrate(model.judge(labelled), max_loss))
 
-    def judge(self, statistics: DataFrame) -> DataFrame:
-        """The `rule_statistics` with their `anomaly`, and whether they are `kept` by the fixed rules and the forest."""
-
+    def _anomaly(self, counts: Column) -> Column:
         def anomaly(features: pa.Array) -> pa.Array:
             return pa.array(self.forest.anomaly(features.flatten().to_numpy().reshape(len(features), -1)))
 
-        scored = statistics.withColumn("anomaly", map_column(_features(), lambda: anomaly, "double"))
+        return map_column(_features(counts), lambda: anomaly, "double")
+
+    def judge(self, statistics: DataFrame) -> DataFrame:
+        """The `rule_statistics` with their `anomaly`, and whether they are `kept` by the fixed rules and the forest."""
+        scored = statistics.withColumn("anomaly", self._anomaly(F.struct(*_STATISTICS)))
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < self.threshold))
 
+    def drop_junk(self, docs: DataFrame) -> DataFrame:
+        """The rows that `judge` would keep, with all their columns, whatever these are called. Nothing is shuffled.
+
+        Each row is judged by its own whole text, so repeated rows fare alike and ids may be null. Null and empty
+        texts go, as does an anomaly at the threshold, and no documents give no rows.
+        """
+        name = unused_name(docs, "counts")
+        is_kept = ~_fails_rules(F.col(name)) & (self._anomaly(F.col(name)) < self.threshold)
+        return docs.withColumn(name, _measured()).where(is_kept).drop(name)
+
 
 def assess_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Measure all documents, fit a model and judge them: one row per input row, and none for no documents.

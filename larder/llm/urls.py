@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.addresses import address_of, alias_links, host_of, path_of, server_of
+from larder.llm.bloom import attach
 from larder.llm.components import connected_components, relabel
+from larder.llm.corpus import unused_name
 from larder.llm.staging import staged
 from larder.operators.joins import lookup
 from larder.session import one_row
@@ -102,3 +104,16 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         verdict = F.coalesce("action", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
         judged = judged.withColumns({"verdict": verdict, "blocked_as": inherited})
         return keep(judged.select("page_id", "host", "path", "rule", "verdict", "alias_group", "blocked_as"))
+
+
+def drop_blocked(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+    """The pages that `filter_urls` allows, with all their columns, whatever these are called.
+
+    Verdicts are matched by URL, so pages need no id, repeated rows fare alike and a null URL stays. Only the pages
+    that may be blocked are shuffled, and no pages give no rows.
+    """
+    with staged(pages.sparkSession) as keep:
+        judged = filter_urls(pages.select(F.col("url").alias("page_id"), "url", "html"), rules, redirects)
+        blocked = keep(judged.where(F.col("verdict") == BLOCK).select("page_id", "verdict").distinct())
+    verdict = unused_name(pages, "verdict")
+    return attach(pages, F.col("url"), blocked, verdict).where(F.col(verdict).isNull()).drop(verdict)

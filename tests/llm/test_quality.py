@@ -10,7 +10,8 @@ import numpy as np
 from larder.llm import queries
 from larder.llm.corpus import read_table
 from larder.llm.isolation import IsolationForest
-from larder.llm.quality import assess_quality
+from larder.llm.quality import QualityModel, assess_quality, rule_statistics
+from larder.sources.scratch import materialize
 from tests.comparing import assert_rows
 from tests.llm.making import frame, prose, texts_in, with_clashes
 
@@ -50,6 +51,18 @@ def test_held_out_junk_goes_and_good_documents_stay(spark, larger_dir):
     assert kept[0] <= 0.1 and kept[1] >= 0.98
 
 
+def test_dropping_junk_keeps_the_rows_judged_good_and_reads_each_text_once(spark, corpus):
+    docs = with_clashes(read_table(spark, corpus, "documents")).withColumnRenamed("count", "counts")
+    statistics = materialize(rule_statistics(docs))
+    model = QualityModel.fit(statistics, read_table(spark, corpus, "labels"))
+    kept = model.drop_junk(docs)
+    assert kept.columns == docs.columns
+    expected = [(row.doc_id, "mine") for row in model.judge(statistics).where("kept").collect()]
+    assert_rows(kept.select("doc_id", "counts"), expected)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2 and "Exchange" not in plan
+
+
 def test_the_forest_isolates_outliers_sooner():
     points = np.random.default_rng(0).normal(size=(500, 3))
     forest = IsolationForest.fit(points, np.ones(3))

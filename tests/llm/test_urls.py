@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.llm import queries
 from larder.llm.addresses import address_of, alias_links
 from larder.llm.components import connected_components
-from larder.llm.urls import filter_urls, rule_table
+from larder.llm.urls import drop_blocked, filter_urls, rule_table
 from tests.comparing import assert_rows
 from tests.llm.making import frame, stored, with_clashes
 
@@ -65,6 +65,16 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     assert_rows(judged.where("blocked_as = 'bad.test/'").select("page_id"), [(2,), (3,), (4,), (8,)])
 
 
+def test_blocked_pages_go_whatever_their_ids(spark):
+    allowed = [(1, "http://good.test/", None)] * 2 + [(None, None, None), (2, "", "x" * 100_000)]
+    blocked = [(1, "http://bad.test/a", None)] * 2 + [(None, "http://mirror.test/a", canonical("http://bad.test/b"))]
+    pages = with_clashes(frame(spark, allowed + blocked, "pages")).withColumnRenamed("rule", "verdict")
+    rules = rule_table(spark, [("block", "bad.test", "/")])
+    assert_rows(drop_blocked(pages, rules), with_clashes(frame(spark, allowed, "pages")).collect())
+    nothing = drop_blocked(pages.limit(0), rules)
+    assert nothing.isEmpty() and nothing.columns == pages.columns
+
+
 def test_addresses_and_links(spark):
     spellings = [
         "HTTPS://WWW.Site.test:443/a/./b/../c/index.html?z=1&utm_x=2&b=3#top",
