@@ -120,6 +120,13 @@ class CellTree:
             items = descend(items, centres[-1], partial(_closeness, 1))
         return cls(items, centres, shape.beam)
 
+    def most_leaves(self) -> int:
+        """The largest number of leaves that one cell was cut into."""
+        if not self.centres:
+            return 1
+        root = F.regexp_replace("id", rf"(/\d+){{{len(self.centres)}}}$", "")
+        return self.centres[-1].groupBy(root).count().agg(F.max("count")).first()[0]
+
     def to_nearest_leaves(self, probes: DataFrame) -> DataFrame:
         """A copy of each probe for the `beam` leaves of its cell that lie nearest to it.
 
