@@ -120,6 +120,22 @@ def infer_automaton(values: Iterable[str], significance: float = 0.01) -> Automa
     return Automaton([_moves(state, numbers) for state in numbers])
 
 
+def length_corrections(automaton: Automaton, values: Iterable[str], limit: int) -> list[float]:
+    """Per length below the limit, the bits that turn the automaton's share of that length into the values' share.
+
+    Merged states forget how long the values were. The automaton's own share counts as one more value.
+    """
+    lengths, reached, corrections = Counter(map(len, values)), {0: 1.0}, []
+    for length in range(limit):
+        following = Counter()
+        for state, chance in reached.items():
+            for character, (bits, target) in automaton.states[state].items():
+                following[EDGE if character == EDGE else target] += chance * 2**bits
+        share, reached = following.pop(EDGE, 0.0), following
+        corrections.append(math.log2((lengths[length] / share + 1) / (lengths.total() + 1)) if share else 0.0)
+    return corrections
+
+
 def _prior(last: str, character: str, alphabet: str) -> float:
     if character == EDGE:
         return _PRIOR_END

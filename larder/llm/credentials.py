@@ -3,7 +3,8 @@
 Fixed rules find the credentials that announce themselves. These, or a table of known ones, are the labelled
 examples from which one probabilistic automaton per kind is inferred. Every long token of the corpus is then scored
 by how much likelier it is under the best of these formats than as an ordinary token, which finds the same kinds of
-credential where nothing announces them.
+credential where nothing announces them. If some examples are short, or hold *joiners* such as dots, which would
+otherwise end a token, then tokens as short and tokens so joined are scored too, against ordinary ones like them.
 """
 
 from __future__ import annotations
@@ -12,17 +13,18 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, replace
+from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.automata import EDGE, Automaton, bigram_automaton, infer_automaton
+from larder.llm.automata import EDGE, Automaton, bigram_automaton, infer_automaton, length_corrections
 from larder.llm.batches import map_column, map_slices
 from larder.llm.corpus import whole_text, with_text
 from larder.llm.sampling import random_sample
@@ -46,7 +48,8 @@ MAX_EXAMPLES = 1000
 LONGEST_EXAMPLE = 128
 
 _ALPHABET = string.ascii_letters + string.digits + "+/_-=."
-_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}"
+_PLAIN, _LONG = r"A-Za-z0-9+/_\-", 16
+_TOKEN = rf"(?<![{_PLAIN}])[{_PLAIN}]{{{_LONG},}}={{0,2}}"
 _SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "bits": pa.float64()}))
 
 
@@ -90,21 +93,109 @@ def _tally(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
 
-def _redacted(text: str, secrets: list[tuple]) -> str:
+def _joiners(value: Column) -> Column:
+    """The characters of a value at which a plain token would end, white space and closing padding aside."""
+    return F.regexp_extract_all(F.regexp_replace(value, "={1,2}$", ""), F.lit(rf"[^{_PLAIN}\s]"), 0)
+
+
+@dataclass(frozen=True)
+class Outline:
+    """Of some examples: the least length, all joiners, those that open or close one, and the most in any one."""
+
+    shortest: int
+    joiners: str
+    outer_joiners: str
+    most_joiners: int
+
+    @classmethod
+    def around(cls, outlines: Collection[Outline]) -> Outline | None:
+        """The outline that covers all these, or None if long plain tokens do."""
+        shortest = min([_LONG, *(outline.shortest for outline in outlines)])
+        joiners = "".join(sorted({joiner for outline in outlines for joiner in outline.joiners}))
+        if shortest == _LONG and not joiners:
+            return None
+        outer = "".join(sorted({joiner for outline in outlines for joiner in outline.outer_joiners}))
+        return cls(shortest, joiners, outer, max(outline.most_joiners for outline in outlines))
+
+    def runs(self, text: str) -> Iterator[re.Match]:
+        """The unbroken runs of plain characters, padding and joiners that are long enough to hold a token."""
+        return re.finditer(rf"[{_PLAIN}={re.escape(self.joiners)}]{{{self.shortest},}}", text)
+
+    def tokens(self, run: str) -> Iterator[tuple[int, int]]:
+        """The places of a run's short or joined tokens.
+
+        A joiner may as well be punctuation that ties a credential to the words around it, so each stretch between
+        two of them is a token, as is the whole run.
+        """
+        cuts = [match.start() for match in re.finditer(rf"[^{_PLAIN}]", run)]
+        starts, ends = [0, *(cut + 1 for cut in cuts)], [*cuts, len(run)]
+        places = {(0, len(run)), (len(run) - len(run.lstrip(self.joiners)), len(run.rstrip(self.joiners)))}
+        for first, start in enumerate(starts):
+            for end in ends[first : first + self.most_joiners + 1]:
+                padding = run.startswith("=", end) + run.startswith("==", end)
+                places |= {(start, end), (start, end + padding)}
+        inner = set(self.joiners) - set(self.outer_joiners)
+        for start, end in sorted(places):
+            if end - start < self.shortest or run[start] in inner or run[end - 1] in inner - {"="}:
+                continue
+            if not re.fullmatch(_TOKEN, run[start:end]):
+                yield start, end
+
+
+def _outlines(examples: DataFrame) -> dict[str, Outline]:
+    value, joiner = F.col("value"), F.col("joiner")
+    outer = F.when(value.startswith(joiner) | value.endswith(joiner), joiner)
+    listed = (F.array_join(F.sort_array(F.collect_set(characters)), "") for characters in (joiner, outer))
+    per_kind = examples.withColumn("joiner", F.explode_outer(_joiners(value))).groupBy("kind")
+    rows = per_kind.agg(F.min(F.length(value)), *listed, F.max(F.size(_joiners(value)))).collect()
+    return {kind: Outline(*fields) for kind, *fields in rows}
+
+
+def _tally_others(outline: Outline, docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Count the pairs of characters in the short or joined tokens that no rule covers."""
+    runs, pairs = Counter(), Counter()
+    for text, spans in _candidates(docs["text"]):
+        announced = sorted(((*span, None) for span in spans if span.kind != INFERRED), key=lambda span: span[1])
+        runs.update(run[0] for run in outline.runs(_redacted(text, announced, " ")))
+    for run, count in runs.items():
+        for start, end in outline.tokens(run):
+            for one, other in pairwise(EDGE + run[start:end] + EDGE):
+                pairs[one + other] += count
+    return pa.record_batch([list(pairs), list(pairs.values())], pa.schema({"value": pa.string(), "count": pa.int64()}))
+
+
+def _redacted(text: str, secrets: list[tuple], placeholder: str = PLACEHOLDER) -> str:
     parts, done = [], 0
     for _, start, end, _ in secrets:
         if start >= done:
-            parts += [text[done:start], PLACEHOLDER]
+            parts += [text[done:start], placeholder]
         done = max(done, end)
     return "".join(parts) + text[done:]
 
 
+def _outermost(secrets: list[tuple]) -> list[tuple]:
+    """The secrets by start, without the inferred ones that lie within another."""
+    inner, done = set(), 0
+    for secret in sorted(secrets, key=lambda secret: (secret[1], -secret[2])):
+        if secret[0] == INFERRED and secret[2] <= done:
+            inner.add(secret)
+        done = max(done, secret[2])
+    return sorted((secret for secret in secrets if secret not in inner), key=lambda secret: secret[1])
+
+
 @dataclass(frozen=True)
 class SecretScanner:
-    """The format of each kind of credential, and of the corpus's ordinary long tokens."""
+    """The format and outline of each kind of credential, and the formats of the corpus's ordinary tokens.
+
+    `ordinary` describes the long plain ones and `others` the short or joined ones, which as words would drown them.
+    A short token has few characters to stand out by, so `length_bits` adds per kind what its length says.
+    """
 
     formats: dict[str, Automaton]
+    outlines: dict[str, Outline]
+    length_bits: dict[str, list[float]]
     ordinary: Automaton
+    others: Automaton
     min_bits: float = MIN_BITS
 
     @classmethod
@@ -128,21 +219,47 @@ class SecretScanner:
             if known is not None:
                 labelled = labelled.union(known.select("kind", "value"))
             usable = materialize(labelled.dropna().where(F.length("value").between(1, LONGEST_EXAMPLE)).distinct())
-            formats = {}
-            for (kind,) in usable.select("kind").distinct().collect():
+            formats, length_bits, outlines = {}, {}, _outlines(usable)
+            for kind in outlines:
                 sample = random_sample(usable.where(F.col("kind") == kind), max_examples).collect()
                 formats[kind] = infer_automaton(row.value for row in sample)
-        return cls(formats, bigram_automaton(dict(pairs), _ALPHABET), min_bits)
+                length_bits[kind] = length_corrections(formats[kind], (row.value for row in sample), _LONG)
+            other_pairs, alphabet = [], _ALPHABET
+            if outline := Outline.around(outlines.values()):
+                # Few words are as long as most credentials, so shorter ones help to show what is ordinary.
+                words = replace(outline, shortest=min(outline.shortest, SHORTEST_SECRET))
+                counted = map_slices(texts, lambda: partial(_tally_others, words), "value string, count long")
+                other_pairs = counted.groupBy("value").sum("count").collect()
+                alphabet = "".join(dict.fromkeys(_ALPHABET + outline.joiners))
+        ordinary, others = bigram_automaton(dict(pairs), _ALPHABET), bigram_automaton(dict(other_pairs), alphabet)
+        return cls(formats, outlines, length_bits, ordinary, others, min_bits)
+
+    def _likelihood(self, kind: str, value: str) -> float:
+        by_length = self.length_bits[kind][len(value)] if len(value) < _LONG else 0.0
+        return self.formats[kind].log_likelihood(value) + by_length
 
     def bits(self, value: str) -> float:
         """The log2 of how much likelier the value is as a credential than as an ordinary token."""
-        best = max((automaton.log_likelihood(value) for automaton in self.formats.values()), default=-math.inf)
-        return best - self.ordinary.log_likelihood(value) if best > -math.inf else best
+        kinds = (kind for kind, outline in self.outlines.items() if len(value) >= min(outline.shortest, _LONG))
+        best = max((self._likelihood(kind, value) for kind in kinds), default=-math.inf)
+        if best == -math.inf:
+            return best
+        return best - (self.ordinary if re.fullmatch(_TOKEN, value) else self.others).log_likelihood(value)
+
+    def _secrets_in_run(self, outline: Outline, run: str) -> list[tuple]:
+        scored = ((start, end, self.bits(run[start:end])) for start, end in outline.tokens(run))
+        return [token for token in scored if token[-1] >= self.min_bits]
 
     def _secrets(self, texts: pa.Array) -> Iterator[tuple[str, list[tuple]]]:
+        outline = Outline.around(self.outlines.values())
+        in_run = cache(partial(self._secrets_in_run, outline))
         for text, spans in _candidates(texts):
-            scored = [(*span, self.bits(text[span.start : span.end])) for span in sorted(spans, key=lambda s: s.start)]
-            yield text, [secret for secret in scored if secret[0] != INFERRED or secret[-1] >= self.min_bits]
+            scored = [(*span, self.bits(text[span.start : span.end])) for span in spans]
+            secrets = [secret for secret in scored if secret[0] != INFERRED or secret[-1] >= self.min_bits]
+            for run in outline.runs(text) if outline else ():
+                for start, end, bits in in_run(run[0]):
+                    secrets.append((INFERRED, run.start() + start, run.start() + end, bits))
+            yield text, _outermost(secrets)
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Every row with all its columns and `secrets`, which replaces a column of that name.

@@ -8,11 +8,12 @@ import re
 import string
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import queries
 from larder.llm.automata import infer_automaton
-from larder.llm.credentials import SecretScanner
+from larder.llm.credentials import PLACEHOLDER, SecretScanner
 from tests.comparing import assert_rows
 from tests.llm.making import frame, prose, texts_in, with_clashes, write_corpus
 
@@ -68,6 +69,32 @@ def test_formats_give_away_credentials_that_nothing_announces(spark):
     assert all(row[1:4] == ("inferred", 4, 4 + len(bare[doc_id])) for doc_id, row in found.items())
 
 
+@pytest.mark.parametrize("layout", ["{:.12}", "eyJ{:.9}.{:.14}.{:.22}"], ids=["short", "dotted"])
+def test_short_and_dotted_credentials_are_redacted_whole_where_nothing_announces_them(spark, layout):
+    # The keys are made up for the test.
+    def key(seed: int) -> str:
+        return layout.format(*(made_up(3 * seed + part, string.ascii_letters + string.digits, 22) for part in range(3)))
+
+    announced = [f"{prose(seed, 60)}. Visit www.example.org, token={key(seed)}" for seed in range(300)]
+    scanner = SecretScanner.fit(frame(spark, enumerate(announced)))
+
+    settings = ["see {} here", "it is {}.", "see...{}", "id={}&page=2"] * 25
+    bare = [setting.format(key(1000 + seed)) for seed, setting in enumerate(settings)]
+    harmless = ["Yesterday neighbourhood shoppers waited.", "docs.example.com", "version 10.12.2025", "4000123412"]
+    texts = dict(scanner.redact(frame(spark, enumerate(bare + harmless))).select("doc_id", "text").collect())
+    assert sum(texts[place] == setting.format(PLACEHOLDER) for place, setting in enumerate(settings)) >= 95
+    assert [texts[len(bare) + place] for place in range(len(harmless))] == harmless
+
+
+def test_known_credentials_bring_their_own_joiners(spark):
+    # The keys are made up for the test.
+    keys = [f"zq:{made_up(seed, HEX, 6)}^{made_up(-seed, HEX, 4)}" for seed in range(1, 202)]
+    docs = frame(spark, [(1, f"use {keys[0]} here"), (2, prose(2, 200))])
+    known = spark.createDataFrame([("vendor", key) for key in keys[1:]], "kind string, value string")
+    found = SecretScanner.fit(docs.where("doc_id = 2"), known).scan(docs).select("doc_id", F.inline("secrets"))
+    assert_rows(found.drop("bits"), [(1, "inferred", 4, 18)])
+
+
 def test_redaction_covers_overlapping_secrets_once(spark):
     text = f'é token = "x{made_up(1, HEX, 40)}" and {"AKIA" + "Z" * 16}.'
     docs = with_clashes(frame(spark, [(1, text), (2, None), (3, "clean")]))
