@@ -52,14 +52,21 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, texts: pa.ListArray, labels: np.ndarray, leeway: np.ndarray, training: Training = Training()
+        cls,
+        texts: pa.ListArray,
+        labels: np.ndarray,
+        leeway: np.ndarray,
+        training: Training = Training(),
+        factor_leeway: np.ndarray | float = 1.0,
     ) -> FactorizationMachine:
-        """Minimise the logistic loss with Adam. Each term's `leeway` divides the penalty on its weight."""
+        """Minimise the logistic loss with Adam. Each term's leeways divide the penalties on its weight and factors."""
         random, size = np.random.default_rng(training.seed), len(labels)
         odds = (labels.sum() + 0.5) / (size - labels.sum() + 1)
         model = cls(np.log([odds]), np.zeros(len(leeway)), random.normal(0, 0.01, (training.rank, len(leeway))))
+        # A term that no text holds learns nothing, and must not keep its random start.
+        model.factors[:, ~np.isin(np.arange(len(leeway)), texts.flatten().flatten().unique())] = 0
         parameters = (model.bias, model.weights, model.factors)
-        penalties = (0, training.weight_penalty / leeway, training.factor_penalty)
+        penalties = (0, training.weight_penalty / leeway, training.factor_penalty / factor_leeway)
         moments = [np.zeros((2, *values.shape)) for values in parameters]
         steps = max(training.epochs * size // training.batch_texts, training.min_steps) if size else 0
         for step in range(1, steps + 1):

@@ -1,9 +1,10 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Terms are a text's words in lower case and their first letters, which stand in for stems in any language. The model
-keeps the terms that say most about the label and the most frequent ones, which may matter only in pairs, as an
-insult does next to the name of a group. A text is read whole, in overlapping passages, and its worst passage
-decides: clean text around it neither hides nor adds up to abuse.
+Terms are a text's words in lower case and their first letters, which stand in for stems in any language. The terms
+that say most about the label and the most frequent ones have parameters of their own. All others are hashed into
+shared buckets, since any term may matter, if only in a pair, as an insult does next to the name of a group. A text
+is read whole, in overlapping passages, and its worst passage decides: clean text around it neither hides nor adds
+up to abuse.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from larder.operators.joins import lookup
 from larder.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
+TELLING_TERMS, FREQUENT_TERMS = 2048, 1024
 THRESHOLD = 0.5
 PASSAGE_WORDS = 256
 
@@ -34,9 +36,11 @@ PASSAGE_WORDS = 256
 OVERLAP_WORDS = 16
 
 _STEM_LETTERS = (4, 6)
-_TELLING_TERMS, _FREQUENT_TERMS = 2048, 1024
 _LEAST_LEEWAY = 0.003
 
+# Buckets are numbered after the terms, and together they must fit a 16-bit integer.
+_BUCKETS = 1 << 14
+
 # One rude word may be chance where several are not, so a term with this much leeway counts up to so many times.
 _REPEATED_LEEWAY, _REPEATS = 0.5, 3
 
@@ -69,9 +73,10 @@ def _count_terms(examples: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _passages(terms: np.ndarray, repeats: np.ndarray, texts: pa.Array) -> pa.ListArray:
-    """Each text as passages of equal length, and each passage as the numbers of the `terms` in it."""
+    """Each text as passages of equal length, and each passage as the numbers of its `terms` and others' buckets."""
     words, hashes = _terms(texts)
-    numbers = pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy().reshape(hashes.shape).copy()
+    numbers = pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy().reshape(hashes.shape)
+    numbers = np.where(numbers >= 0, numbers, len(terms) + hashes % _BUCKETS)
     # A short word is its own stem, and counts only once.
     numbers[:, 1:][hashes[:, 1:] == hashes[:, :1]] = -1
     counts, owners = np.maximum(-(-words.counts // PASSAGE_WORDS), 1), owners_of(words.counts)
@@ -105,11 +110,11 @@ def _association(toxic_texts: int, clean_texts: int) -> Column:
     return apart - likelihood(F.lit(toxic_texts), F.lit(clean_texts))
 
 
-def _choose_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The model's term hashes, and the leeway of their weights.
+def _choose_terms(examples: DataFrame, telling_terms: int, frequent_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the terms with parameters of their own, and the leeway of their weights, then of the buckets'.
 
     A weight has the more leeway the more one-sided its term is, and hardly any if chance alone would make some
-    term of so many look as telling.
+    term of so many look as telling. A bucket has the leeway of its most telling term.
     """
     texts, toxic_texts = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     counts = map_slices(examples, lambda: _count_terms, "term long, toxic long, clean long")
@@ -117,20 +122,25 @@ def _choose_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     frequency = F.col("toxic") + F.col("clean")
     counts = counts.where(frequency > 1).withColumn("association", _association(toxic_texts, texts - toxic_texts))
     counts = materialize(counts)
-    telling = counts.orderBy(F.desc("association"), "term").limit(_TELLING_TERMS).collect()
-    frequent = counts.orderBy(frequency.desc(), "term").limit(_FREQUENT_TERMS).collect()
-    chosen = sorted({*telling, *frequent})
-    toxic, clean, association = (np.array([row[name] for row in chosen]) for name in ("toxic", "clean", "association"))
-
     share = (toxic_texts + 1) / (texts + 2)
-    one_sided = np.log((toxic / share + 1) / (clean / (1 - share) + 1))
-    certainty = np.minimum(association / math.log(counts.count() + 2), 1)
-    return np.array([row.term for row in chosen], np.int64), one_sided**2 * certainty**4 + _LEAST_LEEWAY
+    one_sided = F.log((F.col("toxic") / share + 1) / (F.col("clean") / (1 - share) + 1))
+    certainty = F.least(F.col("association") / math.log(counts.count() + 2), F.lit(1))
+    counts = counts.withColumn("leeway", one_sided**2 * certainty**4)
+
+    telling = counts.orderBy(F.desc("association"), "term").limit(telling_terms).collect()
+    frequent = counts.orderBy(frequency.desc(), "term").limit(frequent_terms).collect()
+    chosen = sorted({*telling, *frequent})
+    terms = np.array([row.term for row in chosen], np.int64)
+    own = examples.sparkSession.createDataFrame(pa.table({"term": terms}))
+    others = counts.join(F.broadcast(own), "term", "left_anti")
+    shared = dict(others.groupBy(F.pmod("term", _BUCKETS)).agg(F.max("leeway")).collect())
+    leeway = [row.leeway for row in chosen] + [shared.get(bucket, 0.0) for bucket in range(_BUCKETS)]
+    return terms, np.array(leeway) + _LEAST_LEEWAY
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that count, how often each may in a passage, and the machine that weighs them."""
+    """The hashes of the unshared terms, how often each term or bucket may count in a passage, and their machine."""
 
     terms: np.ndarray
     repeats: np.ndarray
@@ -138,22 +148,32 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, training: Training = Training()
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_examples: int = MAX_EXAMPLES,
+        training: Training = Training(),
+        telling_terms: int = TELLING_TERMS,
+        frequent_terms: int = FREQUENT_TERMS,
     ) -> ToxicityModel:
         """Learn from a random sample of at most `max_examples` distinct texts that have a `toxic` label of 0 or 1.
 
         Null labels and ids are ignored, and a text with both labels counts as toxic. Without any toxic example
-        every score stays below THRESHOLD.
+        every score stays below THRESHOLD. All but the `telling_terms` and `frequent_terms` share buckets, whose pairs
+        need far more evidence, so raise `frequent_terms` where rare words matter only in pairs.
         """
         with staged(docs.sparkSession):
             examples = _examples(docs, labels, max_examples)
-            terms, leeway = _choose_terms(examples)
+            terms, leeway = _choose_terms(examples, telling_terms, frequent_terms)
             repeats = np.where(leeway > _REPEATED_LEEWAY, _REPEATS, 1)
             passages = map_column(F.col("text"), lambda: partial(_passages, terms, repeats), "array<array<short>>")
             sample = examples.select(F.xxhash64("text").alias("draw"), passages.alias("passages"), "toxic").toArrow()
         sample = sample.sort_by("draw")
         texts, marks = sample["passages"].combine_chunks(), sample["toxic"].to_numpy()
-        return cls(terms, repeats, FactorizationMachine.fit(texts, marks, leeway, training))
+        # Buckets form so many chance pairs that they could learn texts by heart. The evidence for such pairs grows
+        # with the root of the number of texts, and so does the penalty on the buckets' factors.
+        factor_leeway = np.repeat([1.0, 1 / math.sqrt(len(marks) + 1)], [len(terms), _BUCKETS])
+        return cls(terms, repeats, FactorizationMachine.fit(texts, marks, leeway, training, factor_leeway))
 
     def score(self) -> Column:
         """From 0 to 1, for the whole `text` of each row and nothing else; a null text scores like an empty one."""

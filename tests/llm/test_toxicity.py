@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -74,6 +75,32 @@ def test_a_word_that_is_harmless_once_can_be_abusive_when_piled_up(spark):
     assert_rows(kept.select("doc_id"), [(seed,) for seed in range(900, 1200) if seed % 6])
 
 
+def test_abusive_words_count_however_many_there_are(spark):
+    # Each of 4,000 made-up insults stands alone in four texts, and each of 100 harmless words in many.
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=4)]
+    insults, harmless = words[:4000], words[4000:4100]
+    rows = [(word + "!" * copy, 1) for word in insults for copy in range(4)]
+    rows += [(word + "!" * copy, 0) for word in harmless for copy in range(640)]
+    # Texts without words are harmless, so an insult that the model ignored would pass.
+    rows += [(f"{number:b}".translate(str.maketrans("01", ".,")), 0) for number in range(16_000)]
+    docs = frame(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(rows)])
+    labels = frame(spark, [(doc_id, None, label) for doc_id, (_, label) in enumerate(rows)], "labels")
+    model = ToxicityModel.fit(docs, labels, max_examples=len(rows))
+
+    kept = {row.text for row in model.drop_toxic(frame(spark, enumerate(insults + harmless))).collect()}
+
+    assert kept >= set(harmless)
+    assert len(kept) - len(harmless) <= 0.02 * len(insults)
+
+
+@pytest.mark.xfail(raises=AssertionError, strict=True, reason="the penalty on the buckets' factors hides these pairs")
+def test_pairs_are_learned_among_terms_that_are_neither_telling_nor_the_most_frequent(spark):
+    rows = paired_texts(range(4000))
+    docs = frame(spark, [(doc_id, f"and the {text}") for doc_id, text, _ in rows])
+    labels = frame(spark, [(doc_id, None, label) for doc_id, _, label in rows], "labels")
+    assert accuracy(spark, ToxicityModel.fit(docs, labels, telling_terms=10, frequent_terms=2)) >= 0.98
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = frame(spark, odd_documents())
     assert ToxicityModel.fit(docs, frame(spark, [], "labels")).drop_toxic(docs).count() == docs.count()
