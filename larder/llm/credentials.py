@@ -59,17 +59,17 @@ class _Span(NamedTuple):
     end: int
 
 
+def _matches(kind: str, text: str) -> Iterator[re.Match]:
+    return (match for match in re.finditer(RULES[kind], text, re.ASCII) if len(match[1]) >= SHORTEST_SECRET)
+
+
 def _candidates(texts: pa.Array) -> Iterator[tuple[str, list[_Span]]]:
     """Each text with the spans of the rules, then those of the long tokens that no rule covers."""
     # Arrow's matcher tells quickly which few texts need Python's, which reports places in code points.
     may_match = [pc.match_substring_regex(texts, pattern).to_pylist() for pattern in RULES.values()]
     for text, *flags in zip(texts.to_pylist(), *may_match):
         spans = [
-            _Span(kind, *match.span(1))
-            for (kind, pattern), flag in zip(RULES.items(), flags)
-            if flag
-            for match in re.finditer(pattern, text, re.ASCII)
-            if match.end(1) - match.start(1) >= SHORTEST_SECRET
+            _Span(kind, *match.span(1)) for kind, flag in zip(RULES, flags) if flag for match in _matches(kind, text)
         ]
         covered = bytearray(len(text))
         for span in spans:
@@ -183,6 +183,14 @@ def _outermost(secrets: list[tuple]) -> list[tuple]:
     return sorted((secret for secret in secrets if secret not in inner), key=lambda secret: secret[1])
 
 
+def _with_keywords(text: str, secrets: list[tuple]) -> list[tuple]:
+    """The secrets by start, once those that a rule found begin where its whole match does."""
+    kinds, precedence = RULES.keys() & {secret[0] for secret in secrets}, [*RULES, INFERRED]
+    starts = {(kind, match.start(1)): match.start() for kind in kinds for match in _matches(kind, text)}
+    widened = ((kind, starts.get((kind, start), start), *rest) for kind, start, *rest in secrets)
+    return sorted(widened, key=lambda secret: (secret[1], precedence.index(secret[0])))
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """The format and outline of each kind of credential, and the formats of the corpus's ordinary tokens.
@@ -261,15 +269,17 @@ class SecretScanner:
                     secrets.append((INFERRED, run.start() + start, run.start() + end, bits))
             yield text, _outermost(secrets)
 
-    def scan(self, docs: DataFrame) -> DataFrame:
+    def scan(self, docs: DataFrame, with_keywords: bool = False) -> DataFrame:
         """Every row with all its columns and `secrets`, which replaces a column of that name.
 
         It lists `kind`, `start`, `end` and `bits` by start, then by the order of RULES; places count code points and
-        the end is exclusive. A null or empty text has none, and texts of any length are scanned whole.
+        the end is exclusive. A null or empty text has none, and texts of any length are scanned whole. The span of an
+        assignment is its value or, `with_keywords`, the whole match from the keyword on.
         """
 
         def find(texts: pa.Array) -> pa.Array:
-            return pa.array([secrets for _, secrets in self._secrets(texts)], _SECRETS)
+            found = self._secrets(texts)
+            return pa.array([_with_keywords(text, each) if with_keywords else each for text, each in found], _SECRETS)
 
         returns = "array<struct<kind: string, start: long, end: long, bits: double>>"
         return docs.withColumn("secrets", map_column(whole_text(), lambda: find, returns))

@@ -31,7 +31,7 @@ def made_up(seed: int, alphabet: str, size: int) -> str:
 
 def report_row(doc_id: int | None, text: str) -> tuple:
     found = [
-        [(kind, *match.span(1)) for match in re.finditer(rule, text) if len(match[1]) >= least]
+        [(kind, *match.span()) for match in re.finditer(rule, text) if len(match[1]) >= least]
         for kind, rule, least in PLAIN_RULES
     ]
     spans = ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(sum(found, []), key=lambda span: span[1]))
@@ -51,6 +51,15 @@ def test_rules_at_their_limits(spark, tmp_path):
     assert_rows(report.drop("spans"), [report_row(*row)[:-1] for row in enumerate(texts)])
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    # The keys are made up for the test. In the second text the keyword begins inside a run of hex digits.
+    texts = ["é token = 'abcdef'", f"{'0' * 23}apikey={'f' * 24}"]
+    spans = ["assign:2:17", "hex:0:24,assign:23:54,hex:30:54"]
+    report = queries.secret_scan(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    expected = [(doc_id, sha256(listed.encode()).hexdigest()) for doc_id, listed in enumerate(spans)]
+    assert_rows(report.select("doc_id", "base_sha256"), expected)
+
+
 def test_formats_give_away_credentials_that_nothing_announces(spark):
     def licence_key(seed: int) -> str:
         return "zq_" + made_up(seed, string.ascii_letters + string.digits, 22)
