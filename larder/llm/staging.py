@@ -9,13 +9,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources.scratch import materialize, scratch_path, scratch_scope
+from larder.sources.scratch import SHUFFLE_CLEANUP, materialize, scratch_path, scratch_scope
 
 _NARROW_ROWS_PER_FILE = 100_000
 
-# Once a step's table is written, its shuffle files would only wait for a garbage collection.
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 @contextmanager
 def switched_on(spark: SparkSession, *settings: str) -> Iterator[None]:
@@ -34,7 +31,7 @@ def switched_on(spark: SparkSession, *settings: str) -> Iterator[None]:
 def staged(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A block that leaves no shuffle files behind, and no tables but those written with the yielded function."""
     results = scratch_path(spark)
-    with switched_on(spark, _SHUFFLE_CLEANUP), scratch_scope(spark):
+    with switched_on(spark, SHUFFLE_CLEANUP), scratch_scope(spark):
         yield lambda frame: materialize(frame, f"{results}/{uuid.uuid4().hex}")
 
 

@@ -53,6 +53,18 @@ def test_decomposition_of_odd_matrices(spark, matrix, rank, tile_entries):
     assert result.singular_values == pytest.approx(np.linalg.norm(rows, axis=0), abs=1e-3)
 
 
+def test_a_fit_keeps_only_the_tiles_and_its_last_step_on_disk(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    matrix = sparse_with_full_row_and_column()
+    entries = [(str(row), str(column), float(value)) for (row, column), value in np.ndenumerate(matrix) if value >= 0]
+
+    truncated_svd(session.createDataFrame(entries, "row string, column string, value double"), 2)
+
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 2
+
+
 def test_factors_of_the_purchases(spark, larger_dir):
     factors = {(row.side, row.entity_id): row.factors for row in collaborative_factors(spark, larger_dir).collect()}
 
