@@ -27,13 +27,21 @@ def _cuts(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(values)]))
 
 
+def _give_back_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep all that the largest batch once needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_column(column: Column, set_up: Callable[[], ArrayFunction], returns: str) -> Column:
     """A column computed slice by slice, by the function that `set_up` makes once in each task."""
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _give_back_memory()
         function = set_up()
         for values in arrays:
             yield from (function(values[cut]) for cut in _cuts(values))
+            _give_back_memory()
 
     return F.arrow_udf(apply, returns)(column)
 
@@ -44,9 +52,11 @@ def map_slices(
     """Like `map_column`, for functions that make any number of rows from rows with a `text`."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _give_back_memory()
         function = set_up()
         for batch in batches:
             yield from (function(batch[cut]) for cut in _cuts(batch["text"], slice_bytes))
+            _give_back_memory()
 
     return rows.mapInArrow(apply, schema)
 
