@@ -7,7 +7,7 @@ import pytest
 
 from larder.operators.behaviour import interaction_matrix
 from larder.operators.linalg.svd import truncated_svd
-from larder.operators.linalg.tiled import TILE_ENTRIES
+from larder.operators.linalg.tiled import TILE_ENTRIES, TiledMatrix
 from larder.operators.recommend.collaborative import TasteModel
 from larder.queries.recommendations import collaborative_factors
 from larder.sources.scratch import materialize
@@ -53,6 +53,31 @@ def test_decomposition_of_odd_matrices(spark, matrix, rank, tile_entries):
     assert result.singular_values == pytest.approx(np.linalg.norm(rows, axis=0), abs=1e-3)
 
 
+def with_one_bulk_order(quantity: float) -> np.ndarray:
+    rng = np.random.default_rng(1)
+    matrix = np.where(rng.random((200, 300)) < 0.06, rng.integers(1, 6, (200, 300)), np.nan)
+    matrix[0, 0] = quantity
+    return matrix
+
+
+@pytest.mark.parametrize(
+    ("matrix", "rank", "last_precision"),
+    [(with_one_bulk_order(9000), 12, np.float32), (np.outer(np.arange(1.0, 9), np.arange(1.0, 500)), 8, np.float64)],
+    ids=["single precision is enough", "rounding would invent components"],
+)
+def test_steps_on_many_tiles_use_the_least_precision_that_serves(spark, monkeypatch, matrix, rank, last_precision):
+    precisions, gram_times = [], TiledMatrix.gram_times
+
+    def watching(tiled, columns):
+        precisions.append(tiled.precision)
+        return gram_times(tiled, columns)
+
+    monkeypatch.setattr(TiledMatrix, "gram_times", watching)
+    test_decomposition_of_odd_matrices(spark, matrix, rank, tile_entries=3000)
+
+    assert (precisions[0], precisions[-1]) == (np.float32, last_precision)
+
+
 def test_a_fit_keeps_only_the_tiles_and_its_last_step_on_disk(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
