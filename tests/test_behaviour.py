@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from larder import parallel
+from larder.operators import behaviour
 from larder.queries import shoppers, shoppers_sql
+from larder.session import with_settings
 from tests.comparing import assert_matches_sql
 
 
@@ -12,3 +14,13 @@ def test_totals_by_category_are_made_in_tasks_of_bounded_size(spark, awkward, mo
     assert shoppers.category_preferences(spark, awkward.location).rdd.getNumPartitions() >= 20
     patterns = shoppers.shopper_purchase_patterns(spark, awkward.location)
     assert_matches_sql(patterns, shoppers_sql.SHOPPER_PURCHASE_PATTERNS, awkward.location)
+
+
+def test_sales_are_not_sorted_to_meet_a_catalog_too_large_to_broadcast(spark, awkward, monkeypatch):
+    monkeypatch.setattr(behaviour, "TASK_ROWS", 10, raising=False)
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        preferences = shoppers.category_preferences(spark, awkward.location)
+        assert "SortMergeJoin" not in preferences._jdf.queryExecution().executedPlan().toString()
+        assert_matches_sql(preferences, shoppers_sql.CATEGORY_PREFERENCES, awkward.location)
+        patterns = shoppers.shopper_purchase_patterns(spark, awkward.location)
+        assert_matches_sql(patterns, shoppers_sql.SHOPPER_PURCHASE_PATTERNS, awkward.location)
